@@ -60,7 +60,7 @@ FROM range(2002, 2026) t(y), range(1, 13) s(m)
 
 FIRE_COMPOSITE_SQL = """
 SELECT x, y, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
-       CAST(MAX(CASE WHEN t21 > 325e0 AND NOT isnan(t21) THEN 1 ELSE 0 END) AS INT) AS fire
+       CAST(MAX(CASE WHEN t21 > 325e0 AND lower(CAST(t21 AS VARCHAR)) NOT IN ('nan', '-nan') THEN 1 ELSE 0 END) AS INT) AS fire
 FROM fire_obs GROUP BY 1, 2, 3, 4
 """
 
@@ -70,7 +70,7 @@ SELECT x, y, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) A
 FROM (SELECT DISTINCT x, y, obs_date, ndvi_raw FROM veg_obs) v GROUP BY 1, 2, 3, 4
 """
 
-_NN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+_NN = "CASE WHEN lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {c} END AS {c}"
 
 WEATHER_COMPOSITE_SQL = f"""
 SELECT x, y, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
