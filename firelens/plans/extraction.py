@@ -215,6 +215,27 @@ SELECT p.period, COUNT(s.x) AS rows, CAST(COALESCE(SUM(s.fire), 0) AS BIGINT) AS
 FROM pend p LEFT JOIN s ON s.period = p.period GROUP BY p.period
 """
 
+_LAYER_COLUMNS = {
+    "veg_obs": (("x", "y", "obs_date"), ("ndvi_raw",), ()),
+    "weather_obs": (("x", "y", "obs_date"), ("temperature", "precipitation", "wind_u", "wind_v"),
+                    ("temperature", "precipitation", "wind_u", "wind_v")),
+    "elevation_px": (("x", "y"), ("elevation",), ()),
+    "landcover_px": (("x", "y", "edition"), ("land_cover",), ()),
+}
+
+
+def _layer_scan_part(name: str) -> str:
+    keys, values, doubles = _LAYER_COLUMNS[name]
+    cols = ", ".join(list(keys) + [
+        f"CASE WHEN lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {c} END AS {c}"
+        if c in doubles else c for c in values])
+    nulls = " + ".join(f"CAST({c} IS NULL AS INT)" for c in values)
+    return (f"SELECT '{name}' AS layer, (SELECT COUNT(*) FROM {name}) AS rows_read, COUNT(*) AS rows_kept, "
+            f"CAST(COALESCE(SUM({nulls}), 0) AS BIGINT) AS null_values FROM (SELECT DISTINCT {cols} FROM {name}) k")
+
+
+LAYER_SCAN_SQL = "\nUNION ALL\n".join(_layer_scan_part(n) for n in _LAYER_COLUMNS)
+
 # ----------------------------------------------------------------------------------------------
 # Jobs.
 

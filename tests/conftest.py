@@ -81,8 +81,19 @@ def _norm(v):
 
 
 def _key(t):
-    return tuple((0, "") if x is None else (1, repr(x) if not isinstance(x, (int, float)) else x)
-                 for x in t)
+    def one(x):
+        if x is None:
+            return (0, 0.0, "")
+        if isinstance(x, bool):
+            return (1, float(x), "")
+        if isinstance(x, (int, float)):
+            return (1, float(x), "")
+        if x == ("nan",):
+            return (2, 0.0, "")
+        if isinstance(x, str):
+            return (3, 0.0, x)
+        return (4, 0.0, repr(x))
+    return tuple(one(x) for x in t)
 
 
 def _close(a, b) -> bool:
