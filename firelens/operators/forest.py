@@ -5,6 +5,8 @@ split (seeded, by row values), positives of the training side are repeated
 towards a 1:5 ratio, and the rows are laid out in seeded-hash order in a fixed
 number of partitions. MLlib's bootstrap sampling depends on partition contents,
 so a fixed layout makes a seed give the same forest on any cluster size.
+The partition count comes from the session's shuffle setting, so it grows
+with the cluster configuration instead of funnelling training into a few tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from firelens.operators.samples import FEATURES, LABEL
 from firelens.operators.sampling import SEED, oversample, shuffle_key, train_test_split
 
 MAX_DEPTH = 12
-TRAINING_PARTITIONS = 8
 
 
 @dataclass
@@ -33,13 +34,16 @@ class PreparedData:
     test: DataFrame
 
 
-def prepare(clean: DataFrame, seed: int = SEED, partitions: int = TRAINING_PARTITIONS,
+def prepare(clean: DataFrame, seed: int = SEED, partitions: int | None = None,
             split=train_test_split) -> PreparedData:
     """Split, then rebalance the training side only, then lay it out in seeded order.
 
     Splitting happens before oversampling, so no test row (or copy of one) can
-    reach training.
+    reach training. The layout uses ``partitions`` hash partitions of the
+    seeded key (default: the session's shuffle partition count), so one
+    configuration always yields the same forest, whatever the cluster size.
     """
+    partitions = partitions or int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     split_df = split(clean, seed=seed)
     train = oversample(split_df.where(~F.col("is_test")).drop("is_test"))
     train = (shuffle_key(train, seed).repartition(partitions, "shuffle_key")

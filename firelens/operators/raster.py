@@ -121,18 +121,30 @@ def _in_months(df: DataFrame, months: list[tuple[int, int]], date_col: str = "ob
 
 
 def band_stack(static: DataFrame, fire_obs: DataFrame, veg_obs: DataFrame, weather_obs: DataFrame,
-               months: list[tuple[int, int]]) -> DataFrame:
+               months: list[tuple[int, int]], bounded_pixels: bool = False) -> DataFrame:
     """All bands on one row per pixel and month, before any row is dropped.
 
     Empty months and pixels without data get fire 0 and -9999 for NDVI and the
     weather bands (the left joins from the dense spine supply them). The fire
     and NDVI composites join on the same keys, so the spine is shuffled once
     for both.
+
+    ``bounded_pixels`` says the pixel set has a size bound set by parameters
+    (tiles x points per tile for sampled pixels). The dated layers are then
+    semi-joined with the broadcast pixel set before aggregating, so
+    observations of unsampled pixels never reach a shuffle.
     """
-    fire = fire_composite(_in_months(fire_obs, months))
-    ndvi = ndvi_composite(_in_months(veg_obs, months)).drop("n_images")
-    weather = weather_composite(_in_months(weather_obs, months)).withColumnsRenamed(
-        {"x": "weather_x", "y": "weather_y"})
+    fire_obs, veg_obs = _in_months(fire_obs, months), _in_months(veg_obs, months)
+    weather_obs = _in_months(weather_obs, months)
+    if bounded_pixels:
+        px = F.broadcast(static.select("x", "y"))
+        cells = F.broadcast(static.select(F.col("weather_x").alias("x"), F.col("weather_y").alias("y")).distinct())
+        fire_obs = fire_obs.join(px, ["x", "y"], "left_semi")
+        veg_obs = veg_obs.join(px, ["x", "y"], "left_semi")
+        weather_obs = weather_obs.join(cells, ["x", "y"], "left_semi")
+    fire = fire_composite(fire_obs)
+    ndvi = ndvi_composite(veg_obs).drop("n_images")
+    weather = weather_composite(weather_obs).withColumnsRenamed({"x": "weather_x", "y": "weather_y"})
     spine = month_spine(static, months)
     stacked = (spine.join(fire, ["x", "y", "year", "month"], "left")
                .join(ndvi, ["x", "y", "year", "month"], "left")

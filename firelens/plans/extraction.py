@@ -291,9 +291,9 @@ def grid_align(spark: SparkSession, data_dir: str) -> DataFrame:
     return raster.grid_align(layers.elevation_px, layers.weather_obs, layers.landcover_px)
 
 
-def _stack(layers: Layers, pixels: DataFrame, months) -> DataFrame:
+def _stack(layers: Layers, pixels: DataFrame, months, bounded_pixels: bool = False) -> DataFrame:
     static = raster.static_pixels(pixels, layers.elevation_px, layers.landcover_px)
-    return raster.band_stack(static, layers.fire_obs, layers.veg_obs, layers.weather_obs, months)
+    return raster.band_stack(static, layers.fire_obs, layers.veg_obs, layers.weather_obs, months, bounded_pixels)
 
 
 def band_stack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,14 +308,26 @@ def drop_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     return raster.drop_masked(_stack(layers, _pixels(layers), calendar_months()))
 
 
-def sample_rows(layers: Layers, months, n: int = POINTS_PER_TILE, seed: int = SEED) -> DataFrame:
-    """The sample table for some months: sample tile positions first, then stack, drop and label.
+def sampled_static(layers: Layers, n: int = POINTS_PER_TILE, seed: int = SEED) -> DataFrame:
+    """Static bands of the sampled pixels: the part of a build that is the same for every month.
 
     Sampling comes first because its choice depends on position only, so at
     most ``tiles x n`` pixels (a bound set by the parameters) reach the joins.
     """
     sampled = raster.tile_sample(_pixels(layers), n=n, seed=seed).select("x", "y")
-    return raster.finish_samples(raster.drop_masked(_stack(layers, sampled, months)))
+    return raster.static_pixels(sampled, layers.elevation_px, layers.landcover_px)
+
+
+def rows_from_static(layers: Layers, static: DataFrame, months) -> DataFrame:
+    """Sample rows of some months from precomputed static bands: stack, drop masked rows, label."""
+    stacked = raster.band_stack(static, layers.fire_obs, layers.veg_obs, layers.weather_obs, months,
+                                bounded_pixels=True)
+    return raster.finish_samples(raster.drop_masked(stacked))
+
+
+def sample_rows(layers: Layers, months, n: int = POINTS_PER_TILE, seed: int = SEED) -> DataFrame:
+    """The sample table for some months: sample tile positions, stack the bands, drop and label."""
+    return rows_from_static(layers, sampled_static(layers, n, seed), months)
 
 
 def build_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -402,9 +414,16 @@ def incremental_build(spark: SparkSession, layers: Layers, base_ledger: DataFram
     pending = [(r["year"], r["month"]) for r in
                ledger_ops.pending_months(calendar, ledger).orderBy("year", "month").select("year", "month").collect()]
     built = []
+    static = None
+    if pending:
+        # The static bands are computed once per run and kept as a table, so every
+        # batch reads them instead of recomputing slope, land cover and sampling.
+        static_path = f"{store}/static"
+        sampled_static(layers, n, seed).write.mode("overwrite").parquet(static_path)
+        static = spark.read.parquet(static_path)
     for i in range(0, len(pending), batch_months):
         batch = pending[i:i + batch_months]
-        write_month_partitions(sample_rows(layers, batch, n=n, seed=seed), data_path)
+        write_month_partitions(rows_from_static(layers, static, batch), data_path)
         if stop_after_write is not None and i // batch_months == stop_after_write:
             raise StopAfterWrite(f"stopped after writing batch {i // batch_months}")
         labels = [f"{y:04d}-{m:02d}" for y, m in batch]

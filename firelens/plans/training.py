@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firelens.functions import heat_band
 from firelens.operators import forest, risk
 from firelens.operators.samples import clean_samples
 from firelens.session import new_output_dir
@@ -127,5 +128,20 @@ def scenario_risk_map(clean: DataFrame, scenario: dict, num_trees: int = DEFAULT
 
 def scenario_risk(spark: SparkSession, data_dir: str, name: str = SCENARIO_NAME) -> DataFrame:
     """Flagship: places whose fire probability exceeds 0.1 under the dry-season scenario."""
+    return _scenario_map(spark, data_dir, name).points
+
+
+def _scenario_map(spark: SparkSession, data_dir: str, name: str = SCENARIO_NAME) -> ScenarioRisk:
     scenarios = load_table(spark, data_dir, "risk_scenarios", nan_as_null=True)
-    return scenario_risk_map(clean_rows(spark, data_dir), scenario_values(scenarios, name)).points
+    return scenario_risk_map(clean_rows(spark, data_dir), scenario_values(scenarios, name))
+
+
+def scenario_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and maximum fire probability of the forest's dry-season risk places."""
+    return _scenario_map(spark, data_dir).summary
+
+
+def scenario_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat-map cells (0.05 degree, radius 1) of the forest's dry-season risk places, with colour bands."""
+    heat = _scenario_map(spark, data_dir).heat
+    return heat.withColumn("band", heat_band("intensity"))
