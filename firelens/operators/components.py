@@ -11,7 +11,7 @@ and a lost executor only replays one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firelens.functions import fire_flag
@@ -113,18 +113,27 @@ def fire_events(fire_obs: DataFrame) -> DataFrame:
 
     A vertex is a distinct hot ``(x, y, obs_date)`` identified by its smallest
     detection id, so an event's id is the smallest detection id in it.
+
+    A persistent hot spot burns on thousands of consecutive days, which would
+    make a long chain and many component rounds. Each pixel's consecutive hot
+    days are therefore first contracted into one run (a window per pixel, whose
+    size is bounded by the days in the record), and only the links between runs
+    of neighbouring pixels go through the component rounds.
     """
     hot = fire_obs.where(fire_flag("t21") == 1)
     v = (hot.groupBy("x", "y", "obs_date").agg(F.min("detection_id").alias("id"))
          .withColumn("d", F.unix_date("obs_date")))
+    v = v.withColumn("run", F.col("d") - F.row_number().over(Window.partitionBy("x", "y").orderBy("d")))
+    runs = v.groupBy("x", "y", "run").agg(F.min("id").alias("rid"))
+    v = v.join(runs, ["x", "y", "run"])
     offsets = F.array(*[F.struct(F.lit(dt).alias("dt"), F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dt, dx, dy in _SPACETIME_FORWARD])
-    probes = v.select("id", "x", "y", "d", F.inline(offsets)).select(
-        F.col("id").alias("a"), (F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"),
+                        for dt, dx, dy in _SPACETIME_FORWARD if (dx, dy) != (0, 0)])
+    probes = v.select("rid", "x", "y", "d", F.inline(offsets)).select(
+        F.col("rid").alias("a"), (F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"),
         (F.col("d") + F.col("dt")).alias("d"))
-    edges = probes.join(v.select("x", "y", "d", F.col("id").alias("b")), ["x", "y", "d"])
-    comp = connected_components(v, edges.select("a", "b"))
-    return (v.join(comp, "id").groupBy("component")
+    edges = probes.join(v.select("x", "y", "d", F.col("rid").alias("b")), ["x", "y", "d"])
+    comp = connected_components(runs.select(F.col("rid").alias("id")), edges.select("a", "b"))
+    return (v.join(comp, v["rid"] == comp["id"]).drop(comp["id"]).groupBy("component")
             .agg(F.min("obs_date").alias("start_date"), F.max("obs_date").alias("end_date"),
                  F.count_distinct("x", "y").cast("long").alias("pixels"),
                  F.count(F.lit(1)).cast("long").alias("detections"))
