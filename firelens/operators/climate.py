@@ -56,3 +56,30 @@ def dry_spells(weather_obs: DataFrame, threshold: float = DRY_DAY_METRES) -> Dat
     return (cell_years.join(best, ["x", "y", "year"], "left")
             .select("x", "y", "year", F.coalesce("len", F.lit(0)).cast("int").alias("longest_dry_run"),
                     F.col("start").alias("run_start")))
+
+
+def fire_season_profile(fire_monthly: DataFrame, pixel_classes: DataFrame, years: range) -> DataFrame:
+    """Per land-cover class and calendar month: pixel-months, pixel-months with fire and their share.
+
+    ``fire_monthly`` is the monthly fire composite ``(x, y, year, month, fire)``
+    and ``pixel_classes`` holds one ``(x, y, land_cover)`` row per target pixel
+    (NULL land cover is its own group). Every pixel counts once for each year
+    of ``years``, so the denominator is a per-class pixel count times the number
+    of years; the dense pixel-month table is never built. Both sides are
+    reduced to ``(land_cover, month)`` partial counts in the same aggregation,
+    which combines on the map side before the shuffle.
+    """
+    n_years = len(years)
+    months = F.array(*[F.lit(m) for m in range(1, 13)])
+    denominators = pixel_classes.select(
+        "land_cover", F.explode(months).alias("month"),
+        F.lit(n_years).cast("long").alias("_pixel_months"), F.lit(0).cast("long").alias("_fire_months"))
+    burning = (fire_monthly.where((F.col("fire") == 1) & F.col("year").between(years.start, years.stop - 1))
+               .join(pixel_classes, ["x", "y"])
+               .select("land_cover", "month", F.lit(0).cast("long").alias("_pixel_months"),
+                       F.lit(1).cast("long").alias("_fire_months")))
+    return (denominators.unionByName(burning)
+            .groupBy("land_cover", "month")
+            .agg(F.sum("_pixel_months").alias("pixel_months"), F.sum("_fire_months").alias("fire_months"))
+            .select("land_cover", F.col("month").cast("int"), "pixel_months", "fire_months",
+                    (F.col("fire_months") / F.col("pixel_months")).alias("fire_share")))

@@ -84,6 +84,13 @@ def tree_summary(model: PipelineModel) -> list[tuple[int, int, int]]:
     return [(i, t.depth, t.numNodes) for i, t in enumerate(forest.trees)]
 
 
+def feature_importance(model: PipelineModel, features=FEATURES) -> list[tuple[str, float, int]]:
+    """``(feature, importance, rank)`` from the forest's impurity importances, largest first."""
+    weights = model.stages[-1].featureImportances.toArray()
+    order = sorted(range(len(features)), key=lambda i: (-weights[i], i))
+    return [(features[i], float(weights[i]), rank) for rank, i in enumerate(order, start=1)]
+
+
 def _drop_model_columns(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_f_")], "_features", "rawPrediction", "probability")
 

@@ -83,6 +83,13 @@ def grid_align(pixels: DataFrame, weather_obs: DataFrame, landcover_px: DataFram
                     F.coalesce("has_weather", F.lit(False)).alias("has_weather"), "land_cover"))
 
 
+def pixel_land_cover(pixels: DataFrame, landcover_px: DataFrame) -> DataFrame:
+    """First-edition land cover read at each target pixel centre (NULL where masked or absent)."""
+    lc = first_edition(landcover_px).select(F.col("x").alias("lc_x"), F.col("y").alias("lc_y"), "land_cover")
+    base = pixels.select("x", "y", landcover_index("x").alias("lc_x"), landcover_index("y").alias("lc_y"))
+    return base.join(lc, ["lc_x", "lc_y"], "left").select("x", "y", "land_cover")
+
+
 def static_pixels(pixels: DataFrame, elevation_px: DataFrame, landcover_px: DataFrame) -> DataFrame:
     """Per target pixel: elevation, slope, first-edition land cover and its weather cell.
 

@@ -11,10 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firelens.operators import climate, components, composite
+from firelens.grid import FIRST_YEAR, LAST_YEAR
+from firelens.operators import climate, components, composite, raster
 from firelens.operators import detections as det
-from firelens.plans.extraction import (NDVI_COMPOSITE_SQL, WEATHER_COMPOSITE_SQL, _WCELL, load_layers,
-                                       sample_rows)
+from firelens.plans.extraction import (CALENDAR_SQL, FIRE_COMPOSITE_SQL, FIRST_EDITION_SQL, NDVI_COMPOSITE_SQL,
+                                       WEATHER_COMPOSITE_SQL, _WCELL, _pixels, load_layers, sample_rows)
 from firelens.session import new_output_dir
 from firelens.sources import responses as resp
 from firelens.sources.layers import load_table
@@ -117,6 +118,20 @@ SELECT cy.x, cy.y, cy.year, CAST(COALESCE(s.m, 0) AS INT) AS longest_dry_run, s.
 FROM cy LEFT JOIN s USING (x, y, year)
 """
 
+# Brute force over the dense pixel-month table: every target pixel in every calendar month.
+FIRE_SEASON_PROFILE_SQL = f"""
+WITH cal AS ({CALENDAR_SQL}),
+px AS (SELECT DISTINCT x, y FROM elevation_px),
+lc AS ({FIRST_EDITION_SQL}),
+pc AS (SELECT px.x, px.y, lc.land_cover FROM px LEFT JOIN lc ON lc.x = 2 * px.x + 1 AND lc.y = 2 * px.y + 1),
+f AS ({FIRE_COMPOSITE_SQL})
+SELECT pc.land_cover, cal.month, COUNT(*) AS pixel_months, CAST(SUM(COALESCE(f.fire, 0)) AS BIGINT) AS fire_months,
+       SUM(COALESCE(f.fire, 0)) / COUNT(*) AS fire_share
+FROM pc CROSS JOIN cal
+LEFT JOIN f ON f.x = pc.x AND f.y = pc.y AND f.year = cal.year AND f.month = cal.month
+GROUP BY pc.land_cover, cal.month
+"""
+
 _USABLE = ("status = 200 AND body IS NOT NULL AND json_valid(body) "
            "AND json_extract_string(body, '$.type') = 'FeatureCollection' "
            "AND json_type(json_extract(body, '$.features')) = 'ARRAY'")
@@ -228,6 +243,20 @@ def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.dry_spells(load_table(spark, data_dir, "weather_obs"))
 
 
+def fire_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of pixel-months with fire per land-cover class and calendar month, 2002..2025.
+
+    The seasonality check for the sample table: the same label the samples
+    carry (any detection above 325 K in the month), counted over every target
+    pixel rather than the sampled ones.
+    """
+    layers = load_layers(spark, data_dir)
+    classes = raster.pixel_land_cover(_pixels(layers), layers.landcover_px)
+    detections = composite.date_filter(layers.fire_obs, f"{FIRST_YEAR}-01-01", f"{LAST_YEAR + 1}-01-01")
+    return climate.fire_season_profile(composite.fire_composite(detections), classes,
+                                       range(FIRST_YEAR, LAST_YEAR + 1))
+
+
 def burned_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """8-connected clusters of fire pixels per month."""
     return components.burned_clusters(_fire_obs(spark, data_dir))

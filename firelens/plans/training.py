@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from firelens.functions import heat_band
 from firelens.operators import forest, risk
 from firelens.operators.samples import clean_samples
+from firelens.operators.sampling import spatial_holdout_split
 from firelens.session import new_output_dir
 from firelens.sources.csv_io import write_csv
 from firelens.sources.layers import load_table
@@ -60,9 +61,13 @@ def forest_probability(spark: SparkSession, data_dir: str, num_trees: int = DEFA
     return forest.forest_predict(model, clean).select(*ROW_ID, "fire_probability")
 
 
-def train_evaluate(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
-    """One row: tree count, training rows after rebalancing, test rows, held-out F1 and hard-prediction AUC."""
-    data = prepared(spark, data_dir)
+_EVALUATION_SCHEMA = T.StructType([
+    T.StructField("num_trees", T.IntegerType()), T.StructField("train_rows", T.LongType()),
+    T.StructField("test_rows", T.LongType()), T.StructField("f1", T.DoubleType()),
+    T.StructField("auc", T.DoubleType())])
+
+
+def _train_and_evaluate(spark: SparkSession, data: forest.PreparedData, num_trees: int) -> DataFrame:
     train = data.train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_rows = train.count()
@@ -70,11 +75,41 @@ def train_evaluate(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_
         ev = forest.evaluate(model, data.test)
     finally:
         train.unpersist()
-    schema = T.StructType([T.StructField("num_trees", T.IntegerType()), T.StructField("train_rows", T.LongType()),
-                           T.StructField("test_rows", T.LongType()), T.StructField("f1", T.DoubleType()),
-                           T.StructField("auc", T.DoubleType())])
     return spark.createDataFrame([(num_trees, train_rows, ev["test_rows"], float(ev["f1"]),
-                                   None if ev["auc"] is None else float(ev["auc"]))], schema)
+                                   None if ev["auc"] is None else float(ev["auc"]))], _EVALUATION_SCHEMA)
+
+
+def train_evaluate(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
+    """One row: tree count, training rows after rebalancing, test rows, held-out F1 and hard-prediction AUC."""
+    return _train_and_evaluate(spark, prepared(spark, data_dir), num_trees)
+
+
+def spatial_train_evaluate(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
+    """Like ``train_evaluate``, but test places never appear in training.
+
+    The same pixels are sampled every month, so a row-level split lets the
+    forest see other months of every test place. Splitting by place (all
+    months of a pixel on one side) measures how well the model carries over to
+    places it has not seen, which is what a risk map over the region needs.
+    """
+    data = forest.prepare(clean_rows(spark, data_dir), split=spatial_holdout_split)
+    return _train_and_evaluate(spark, data, num_trees)
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
+    """Impurity-based importance of each feature in the trained forest, largest first.
+
+    Importances are normalised to sum to 1 over the features. The table has
+    one row per feature, so building it on the driver from the fitted model
+    is bounded by the feature list, not by the data.
+    """
+    model = forest.forest_train(prepared(spark, data_dir).train, num_trees)
+    return spark.createDataFrame(forest.feature_importance(model), _IMPORTANCE_SCHEMA)
+
+
+_IMPORTANCE_SCHEMA = T.StructType([T.StructField("feature", T.StringType()),
+                                   T.StructField("importance", T.DoubleType()),
+                                   T.StructField("rank", T.IntegerType())])
 
 
 def forest_sweep(spark: SparkSession, data_dir: str, tree_counts=SWEEP_TREE_COUNTS,
@@ -145,3 +180,27 @@ def scenario_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat-map cells (0.05 degree, radius 1) of the forest's dry-season risk places, with colour bands."""
     heat = _scenario_map(spark, data_dir).heat
     return heat.withColumn("band", heat_band("intensity"))
+
+
+def scenario_risk_by_scenario(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES,
+                              threshold: float = risk.RISK_THRESHOLD) -> DataFrame:
+    """Risk-map place count and maximum probability for every what-if scenario, from one trained forest.
+
+    One forest is trained; every scenario of ``risk_scenarios`` is imposed on
+    every clean row (NULL values keep the observed weather) and scored in the
+    same pass. Each scenario is one aggregation group holding as many rows as
+    the clean table, so the per-scenario counts and maxima are combined on the
+    map side before the shuffle. Scenarios without any place above the
+    threshold report 0 and a NULL maximum.
+    """
+    scenarios = load_table(spark, data_dir, "risk_scenarios", nan_as_null=True)
+    clean = clean_rows(spark, data_dir)
+    model = forest.forest_train(forest.prepare(clean).train, num_trees)
+    scored = forest.forest_predict(model, risk.expand_scenarios(clean, scenarios))
+    above = F.col("fire_probability") > F.lit(threshold)
+    per = scored.groupBy("scenario_id").agg(
+        F.count_if(above).cast("long").alias("points"),
+        F.max(F.when(above, F.col("fire_probability"))).alias("max_probability"))
+    return (scenarios.select("scenario_id", "name").join(per, "scenario_id", "left")
+            .select("scenario_id", "name", F.coalesce("points", F.lit(0)).cast("long").alias("points"),
+                    "max_probability"))

@@ -76,6 +76,40 @@ def test_scenario_risk_law(spark, sf001):
     assert s[2] > 0 and s[0] > 0.1 and s[1] <= 1.0
 
 
+def test_spatial_train_evaluate_keeps_places_apart(spark, sf001):
+    r = tr.spatial_train_evaluate(spark, sf001).first()
+    data = forest.prepare(sp.clean(spark, sf001), split=sp.spatial_split)
+    place = ["longitude", "latitude"]
+    assert data.train.join(data.test, place, "left_semi").count() == 0
+    assert r.test_rows == data.test.count() > 0
+    assert r.train_rows == data.train.count()
+    assert 0.0 <= r.f1 <= 1.0 and 0.0 <= r.auc <= 1.0
+
+
+def test_feature_importance_is_a_ranked_distribution(spark, sf001):
+    rows = tr.forest_feature_importance(spark, sf001).collect()
+    assert sorted(r.feature for r in rows) == sorted(forest.FEATURES)
+    assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+    weights = [r.importance for r in rows]
+    assert all(w >= 0 for w in weights) and weights == sorted(weights, reverse=True)
+    assert abs(sum(weights) - 1.0) < 1e-9
+
+
+def test_risk_by_scenario_agrees_with_single_scenario_map(spark, sf001):
+    rows = {r.name: r for r in tr.scenario_risk_by_scenario(spark, sf001).collect()}
+    scenarios = load_table(spark, sf001, "risk_scenarios")
+    assert len(rows) == scenarios.count()
+    summary = tr.scenario_risk_summary(spark, sf001).first()
+    dry = rows["dry_season"]
+    assert (dry.points, dry.max_probability) == (summary.points, summary.max_probability)
+    # Two scenarios with equal values under different names score the same.
+    copy = rows["Dry Season (copy)"]
+    assert (copy.points, copy.max_probability) == (dry.points, dry.max_probability)
+    clean_rows = sp.clean(spark, sf001).count()
+    assert all(0 <= r.points <= clean_rows for r in rows.values())
+    assert all(r.max_probability is None or 0.1 < r.max_probability <= 1.0 for r in rows.values())
+
+
 def test_forest_sweep_writes_csv(spark, sf001, tmp_path):
     out = str(tmp_path / "sweep")
     rows = tr.forest_sweep(spark, sf001, tree_counts=(5, 10), out_dir=out).collect()
