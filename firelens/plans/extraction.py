@@ -291,9 +291,9 @@ def grid_align(spark: SparkSession, data_dir: str) -> DataFrame:
     return raster.grid_align(layers.elevation_px, layers.weather_obs, layers.landcover_px)
 
 
-def _stack(layers: Layers, pixels: DataFrame, months, bounded_pixels: bool = False) -> DataFrame:
+def _stack(layers: Layers, pixels: DataFrame, months) -> DataFrame:
     static = raster.static_pixels(pixels, layers.elevation_px, layers.landcover_px)
-    return raster.band_stack(static, layers.fire_obs, layers.veg_obs, layers.weather_obs, months, bounded_pixels)
+    return raster.band_stack(static, layers.fire_obs, layers.veg_obs, layers.weather_obs, months)
 
 
 def band_stack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,16 +318,22 @@ def sampled_static(layers: Layers, n: int = POINTS_PER_TILE, seed: int = SEED) -
     return raster.static_pixels(sampled, layers.elevation_px, layers.landcover_px)
 
 
-def rows_from_static(layers: Layers, static: DataFrame, months) -> DataFrame:
+def sampled_pixel_bound(n: int = POINTS_PER_TILE) -> int:
+    """Most pixels a tile sample can hold: tiles in the box times points per tile."""
+    nx, ny = grid.tile_counts(BOX)
+    return nx * ny * n
+
+
+def rows_from_static(layers: Layers, static: DataFrame, months, n: int = POINTS_PER_TILE) -> DataFrame:
     """Sample rows of some months from precomputed static bands: stack, drop masked rows, label."""
     stacked = raster.band_stack(static, layers.fire_obs, layers.veg_obs, layers.weather_obs, months,
-                                bounded_pixels=True)
+                                pixel_bound=sampled_pixel_bound(n))
     return raster.finish_samples(raster.drop_masked(stacked))
 
 
 def sample_rows(layers: Layers, months, n: int = POINTS_PER_TILE, seed: int = SEED) -> DataFrame:
     """The sample table for some months: sample tile positions, stack the bands, drop and label."""
-    return rows_from_static(layers, sampled_static(layers, n, seed), months)
+    return rows_from_static(layers, sampled_static(layers, n, seed), months, n)
 
 
 def build_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -423,7 +429,7 @@ def incremental_build(spark: SparkSession, layers: Layers, base_ledger: DataFram
         static = spark.read.parquet(static_path)
     for i in range(0, len(pending), batch_months):
         batch = pending[i:i + batch_months]
-        write_month_partitions(rows_from_static(layers, static, batch), data_path)
+        write_month_partitions(rows_from_static(layers, static, batch, n), data_path)
         if stop_after_write is not None and i // batch_months == stop_after_write:
             raise StopAfterWrite(f"stopped after writing batch {i // batch_months}")
         labels = [f"{y:04d}-{m:02d}" for y, m in batch]

@@ -78,3 +78,17 @@ def test_month_spine_is_generated_without_a_join(spark, sf001):
     spine = plan_text(raster.month_spine(static, calendar_months()))
     assert "CartesianProduct" not in spine and "BroadcastNestedLoopJoin" not in spine
     assert "Generate" in spine
+
+
+def test_pixel_prefilter_same_rows_either_side_of_broadcast_bound(spark, sf001):
+    layers = ex.load_layers(spark, sf001)
+    static = ex.sampled_static(layers)
+    months = [(2010, m) for m in range(1, 13)]
+
+    def stack(bound):
+        return raster.band_stack(static, layers.fire_obs, layers.veg_obs, layers.weather_obs, months,
+                                 pixel_bound=bound)
+
+    small, large = stack(1_000), stack(raster.BROADCAST_PIXELS_MAX + 1)
+    assert "BroadcastExchange" in plan_text(small)
+    assert sorted(small.collect()) == sorted(large.collect()) == sorted(stack(None).collect())
