@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firelens.functions import heat_band
-from firelens.operators import forest, risk
+from firelens.operators import forest, metrics, risk
 from firelens.operators.samples import clean_samples
 from firelens.operators.sampling import spatial_holdout_split
 from firelens.session import new_output_dir
@@ -96,6 +96,33 @@ def spatial_train_evaluate(spark: SparkSession, data_dir: str, num_trees: int =
     return _train_and_evaluate(spark, data, num_trees)
 
 
+def _held_out_predictions(spark: SparkSession, data_dir: str, num_trees: int) -> DataFrame:
+    data = prepared(spark, data_dir)
+    return forest.forest_predict(forest.forest_train(data.train, num_trees), data.test)
+
+
+def forest_class_report(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the forest's held-out predictions, with averages.
+
+    The notebook's report cell: the same table as ``class_report``, but for
+    the trained forest on the test side of the split.
+    """
+    return metrics.class_report(_held_out_predictions(spark, data_dir, num_trees))
+
+
+def forest_roc_auc(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
+    """Held-out ROC AUC of the forest's class-1 probability, and of its hard predictions.
+
+    ``auc`` ranks by probability (ties count half); ``auc_hard`` is the value
+    the notebook reports, which passes hard 0/1 predictions and so equals
+    balanced accuracy.
+    """
+    scored = _held_out_predictions(spark, data_dir, num_trees)
+    k = metrics.confusion(scored)
+    hard = k.select(metrics.balanced_accuracy(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))).scalar()
+    return metrics.roc_auc(scored, score="fire_probability").select("auc", hard.alias("auc_hard"))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
     """Impurity-based importance of each feature in the trained forest, largest first.
 

@@ -110,6 +110,21 @@ def test_risk_by_scenario_agrees_with_single_scenario_map(spark, sf001):
     assert all(r.max_probability is None or 0.1 < r.max_probability <= 1.0 for r in rows.values())
 
 
+def test_forest_class_report_and_auc_agree_with_evaluation(spark, sf001):
+    ev = tr.train_evaluate(spark, sf001).first()
+    report = {r.class_name: r for r in tr.forest_class_report(spark, sf001).collect()}
+    assert report["no_fire"].support + report["fire"].support == report["accuracy"].support == ev.test_rows
+    assert abs(report["fire"].f1 - ev.f1) < 1e-12
+    auc = tr.forest_roc_auc(spark, sf001).first()
+    assert abs(auc.auc_hard - ev.auc) < 1e-12
+    # Brute force over every positive-negative pair of held-out rows, ties counting half.
+    scored = tr._held_out_predictions(spark, sf001, tr.DEFAULT_TREES).select("fire", "fire_probability").collect()
+    pos = np.array([r.fire_probability for r in scored if r.fire == 1])
+    neg = np.array([r.fire_probability for r in scored if r.fire == 0])
+    wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+    assert abs(auc.auc - wins / (len(pos) * len(neg))) < 1e-9
+
+
 def test_forest_sweep_writes_csv(spark, sf001, tmp_path):
     out = str(tmp_path / "sweep")
     rows = tr.forest_sweep(spark, sf001, tree_counts=(5, 10), out_dir=out).collect()
