@@ -19,6 +19,8 @@ from firelens.operators.composite import WEATHER_BANDS, fire_composite, ndvi_com
 STACK_COLUMNS = ("x", "y", "year", "month", "fire", "ndvi", "temperature", "precipitation", "wind_u",
                  "wind_v", "elevation", "slope", "land_cover")
 STATIC_BANDS = ("elevation", "slope", "land_cover")
+# Fill values of the dated layers where a pixel-month has no value: no fire, and -9999 for the rest.
+LAYER_FILLS = {"fire": 0, "ndvi": SENTINEL, **{b: SENTINEL for b in WEATHER_BANDS}}
 # Largest pixel set broadcast to prefilter the dated layers: two ints per pixel, about 32 MB at this size.
 BROADCAST_PIXELS_MAX = 2_000_000
 
@@ -129,6 +131,11 @@ def _in_months(df: DataFrame, months: list[tuple[int, int]], date_col: str = "ob
                     & keep.isin([y * 100 + m for y, m in months]))
 
 
+def fill_masked(df: DataFrame, fills: dict) -> DataFrame:
+    """Replaces NULL (masked or never observed) values per band with that band's fill value, keeping its type."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in fills.items()})
+
+
 def band_stack(static: DataFrame, fire_obs: DataFrame, veg_obs: DataFrame, weather_obs: DataFrame,
                months: list[tuple[int, int]], pixel_bound: int | None = None) -> DataFrame:
     """All bands on one row per pixel and month, before any row is dropped.
@@ -162,9 +169,7 @@ def band_stack(static: DataFrame, fire_obs: DataFrame, veg_obs: DataFrame, weath
     stacked = (spine.join(fire, ["x", "y", "year", "month"], "left")
                .join(ndvi, ["x", "y", "year", "month"], "left")
                .join(weather, ["weather_x", "weather_y", "year", "month"], "left"))
-    fills = {"fire": F.coalesce("fire", F.lit(0)).cast("int"), "ndvi": F.coalesce("ndvi", F.lit(SENTINEL))}
-    fills.update({b: F.coalesce(b, F.lit(SENTINEL)) for b in WEATHER_BANDS})
-    return stacked.withColumns(fills).select(*[F.col(c) for c in STACK_COLUMNS])
+    return fill_masked(stacked, LAYER_FILLS).select(*[F.col(c) for c in STACK_COLUMNS])
 
 
 def empty_month_fill(pixels: DataFrame, fire_obs: DataFrame, veg_obs: DataFrame,
@@ -173,11 +178,10 @@ def empty_month_fill(pixels: DataFrame, fire_obs: DataFrame, veg_obs: DataFrame,
     fire = fire_composite(_in_months(fire_obs, months))
     ndvi = ndvi_composite(_in_months(veg_obs, months)).drop("n_images")
     spine = month_spine(pixels.select("x", "y"), months)
-    return (spine.join(fire, ["x", "y", "year", "month"], "left")
-            .join(ndvi, ["x", "y", "year", "month"], "left")
-            .select("x", "y", "year", "month",
-                    F.coalesce("fire", F.lit(0)).cast("int").alias("fire"),
-                    F.coalesce("ndvi", F.lit(SENTINEL)).alias("ndvi")))
+    stacked = (spine.join(fire, ["x", "y", "year", "month"], "left")
+               .join(ndvi, ["x", "y", "year", "month"], "left"))
+    return fill_masked(stacked, {"fire": LAYER_FILLS["fire"], "ndvi": LAYER_FILLS["ndvi"]}).select(
+        "x", "y", "year", "month", "fire", "ndvi")
 
 
 def drop_masked(stacked: DataFrame, bands=STATIC_BANDS) -> DataFrame:

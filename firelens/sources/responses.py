@@ -58,6 +58,23 @@ def latest_usable(meta: DataFrame) -> DataFrame:
             .agg(F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")))
 
 
+def features_flatten(df: DataFrame, body: str = "body", keep=(), properties=PROPERTY_COLUMNS) -> DataFrame:
+    """One row per GeoJSON point of a FeatureCollection body: kept columns, position, coordinates, properties.
+
+    Longitude is coordinate 0 and latitude coordinate 1. A collection without
+    features gives no rows, a feature without geometry gives NULL coordinates,
+    and a missing or null property is NULL. Properties are renamed to their
+    sample-table columns; integer columns are cast.
+    """
+    feats = df.select(*keep, F.posexplode(parsed_body(body)["features"]).alias("feature_index", "f"))
+    props = {c: F.col(f"f.properties.{p}") for p, c in properties}
+    return feats.select(
+        *keep, F.col("feature_index").cast("int"),
+        F.get(F.col("f.geometry.coordinates"), 0).alias("longitude"),
+        F.get(F.col("f.geometry.coordinates"), 1).alias("latitude"),
+        *[(v.cast("int") if c in INTEGER_COLUMNS else v).alias(c) for c, v in props.items()])
+
+
 def responses_to_samples(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Flattens the winning responses into sample rows; returns ``(rows, quarantine)``.
 
@@ -68,16 +85,12 @@ def responses_to_samples(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     meta = with_validity(responses)
     winners = latest_usable(meta)
     chosen = responses.join(winners.select("response_id"), "response_id", "left_semi")
-    feats = chosen.select("tile_id", "period", F.posexplode(parsed_body()["features"]).alias("feature_index", "f"))
-    props = {c: F.col(f"f.properties.{p}") for p, c in PROPERTY_COLUMNS}
-    rows = feats.select(
+    points = features_flatten(chosen, keep=("tile_id", "period"))
+    rows = points.select(
         "tile_id", "period",
         F.substring("period", 1, 4).cast("int").alias("year"),
         F.substring("period", 6, 2).cast("int").alias("month"),
-        F.col("feature_index").cast("int"),
-        F.get(F.col("f.geometry.coordinates"), 0).alias("longitude"),
-        F.get(F.col("f.geometry.coordinates"), 1).alias("latitude"),
-        *[(v.cast("int") if c in INTEGER_COLUMNS else v).alias(c) for c, v in props.items()])
+        *[c for c in SAMPLE_COLUMNS if c not in ("tile_id", "period", "year", "month")])
     bad = meta.where((F.col("status") == 200) & ~F.col("usable")).select("response_id")
     quarantine = (responses.join(bad, "response_id", "left_semi")
                   .withColumn("reason", F.lit("body is not a FeatureCollection")))
