@@ -111,9 +111,17 @@ def static_pixels(pixels: DataFrame, elevation_px: DataFrame, landcover_px: Data
 
 
 def month_spine(pixels: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
-    """Every pixel in every listed month, generated in place with ``explode`` (no join, no shuffle)."""
-    arr = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in months])
-    return pixels.select("*", F.inline(arr))
+    """Every pixel in every listed month, generated in place with ``explode`` (no join, no shuffle).
+
+    The months travel as one array of integer month indices
+    (``year * 12 + month - 1``) and year and month are derived from the index:
+    an array of a few hundred structs would cost seconds of plan analysis on
+    the driver, a flat integer array almost none.
+    """
+    indices = F.array(*[F.lit(y * 12 + m - 1) for y, m in months])
+    return (pixels.select("*", F.explode(indices).alias("_mi"))
+            .withColumns({"year": F.expr("CAST(_mi DIV 12 AS INT)"), "month": F.expr("CAST(_mi % 12 + 1 AS INT)")})
+            .drop("_mi"))
 
 
 def _month_range(months: list[tuple[int, int]]):
@@ -124,11 +132,18 @@ def _month_range(months: list[tuple[int, int]]):
 
 
 def _in_months(df: DataFrame, months: list[tuple[int, int]], date_col: str = "obs_date") -> DataFrame:
-    """Restricts a dated layer to the listed months; the date range reaches the Parquet scan."""
+    """Restricts a dated layer to the listed months; the date range reaches the Parquet scan.
+
+    A list with gaps also gets a month-membership test; a contiguous run of
+    months is exactly the date range.
+    """
     start, end = _month_range(months)
-    keep = F.year(date_col) * 100 + F.month(date_col)
-    return df.where((F.col(date_col) >= F.lit(start).cast("date")) & (F.col(date_col) < F.lit(end).cast("date"))
-                    & keep.isin([y * 100 + m for y, m in months]))
+    cond = (F.col(date_col) >= F.lit(start).cast("date")) & (F.col(date_col) < F.lit(end).cast("date"))
+    indices = {y * 12 + m - 1 for y, m in months}
+    if len(indices) < max(indices) - min(indices) + 1:
+        keep = F.year(date_col) * 100 + F.month(date_col)
+        cond = cond & keep.isin(sorted(y * 100 + m for y, m in months))
+    return df.where(cond)
 
 
 def fill_masked(df: DataFrame, fills: dict) -> DataFrame:

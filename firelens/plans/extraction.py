@@ -19,7 +19,7 @@ from firelens import grid
 from firelens.grid import (BOX, FIRST_YEAR, LAST_YEAR, POINTS_PER_TILE, calendar_months, month_calendar,
                            with_pixel_coords)
 from firelens.operators import composite, raster
-from firelens.session import new_output_dir
+from firelens.session import ensure_checkpoint_dir, new_output_dir
 from firelens.sources import ledger as ledger_ops
 from firelens.sources.layers import layer_scan_report, load_table
 from firelens.sources.samples_store import read_sample_table, write_month_partitions
@@ -332,8 +332,15 @@ def rows_from_static(layers: Layers, static: DataFrame, months, n: int = POINTS_
 
 
 def sample_rows(layers: Layers, months, n: int = POINTS_PER_TILE, seed: int = SEED) -> DataFrame:
-    """The sample table for some months: sample tile positions, stack the bands, drop and label."""
-    return rows_from_static(layers, sampled_static(layers, n, seed), months, n)
+    """The sample table for some months: sample tile positions, stack the bands, drop and label.
+
+    The sampled static bands feed the month spine and both layer prefilters,
+    so they are computed once and kept as a reliable checkpoint in the shared
+    checkpoint folder instead of being planned three times.
+    """
+    ensure_checkpoint_dir(layers.elevation_px.sparkSession)
+    static = sampled_static(layers, n, seed).checkpoint(eager=True)
+    return rows_from_static(layers, static, months, n)
 
 
 def build_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None,

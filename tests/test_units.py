@@ -293,3 +293,17 @@ def test_utc_date_ignores_session_zone(spark):
 def test_seeded_unit_is_in_unit_interval(spark):
     vals = [r[0] for r in spark.range(1000).select(fx.seeded_unit(42, "id")).collect()]
     assert all(0.0 <= v < 1.0 for v in vals) and not any(math.isnan(v) for v in vals)
+
+
+def test_month_restriction_respects_gaps_and_contiguous_runs(spark):
+    days = spark.createDataFrame([(D(2010, m, 15),) for m in range(1, 6)] + [(D(2009, 12, 31),)], "obs_date date")
+
+    def kept(months):
+        return sorted(r.obs_date.month for r in raster._in_months(days, months).collect())
+
+    assert kept([(2010, 1), (2010, 3), (2010, 5)]) == [1, 3, 5]
+    assert kept([(2010, 2), (2010, 3), (2010, 4)]) == [2, 3, 4]
+    assert kept([(2009, 12), (2010, 1)]) == [1, 12]
+    spine = raster.month_spine(spark.createDataFrame([(7, 8)], "x int, y int"), [(2009, 12), (2010, 1)])
+    assert spine.columns == ["x", "y", "year", "month"]
+    assert sorted((r.year, r.month) for r in spine.collect()) == [(2009, 12), (2010, 1)]
