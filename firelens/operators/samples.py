@@ -153,3 +153,29 @@ def feature_drift(clean: DataFrame, by: str = "year", features=FEATURES) -> Data
 def feature_vector(df: DataFrame, features=FEATURES, out: str = "features") -> DataFrame:
     """Adds the ordered float32 feature array consumed by the model."""
     return df.withColumn(out, F.array(*[F.col(f).cast("float") for f in features]))
+
+
+def sample_yield(samples: DataFrame, points_per_tile: int, tile_of: Column) -> DataFrame:
+    """Per tile and period: rows delivered, fire rows and their share of the per-tile point ceiling.
+
+    Masked terrain makes a tile yield fewer rows than requested, and a month
+    delivered twice yields more, so the share shows both at a glance.
+    ``tile_of`` maps a row to its tile (NULL when it has no usable position).
+    """
+    return (samples.withColumn("tile_id", tile_of)
+            .groupBy("tile_id", "period")
+            .agg(F.count(F.lit(1)).cast("long").alias("rows"), F.sum(LABEL).cast("long").alias("fires"))
+            .withColumn("yield_share", F.col("rows") / F.lit(float(points_per_tile))))
+
+
+def fire_weather_profile(clean: DataFrame, label: str = LABEL) -> DataFrame:
+    """Per fire class and calendar month: rows and the mean NDVI, temperature, precipitation and wind speed.
+
+    Wind speed is the length of the (u, v) wind vector of each row. One
+    aggregation with map-side partial sums; at most 24 groups.
+    """
+    speed = F.sqrt(F.col("wind_u") * F.col("wind_u") + F.col("wind_v") * F.col("wind_v"))
+    return (clean.groupBy(label, "month")
+            .agg(F.count(F.lit(1)).cast("long").alias("rows"), F.avg("ndvi").alias("ndvi"),
+                 F.avg("temperature").alias("temperature"), F.avg("precipitation").alias("precipitation"),
+                 F.avg(speed).alias("wind_speed")))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firelens.grid import POINTS_PER_TILE, inside_box, tile_id_of
 from firelens.operators import metrics, risk
 from firelens.operators import samples as ops
 from firelens.operators.sampling import oversample as oversample_rows
@@ -210,6 +211,20 @@ FROM ({HEAT_GRID_SQL}) h
 
 EXPORT_DATASET_SQL = CLEAN_SAMPLES_SQL
 
+SAMPLE_YIELD_BY_TILE_SQL = """
+SELECT CASE WHEN longitude BETWEEN -92.5e0 AND -77e0 AND latitude BETWEEN 7e0 AND 18.5e0
+            THEN CAST(LEAST(floor((longitude + 92.5e0) / 2e0), 7) * 6 + LEAST(floor((latitude - 7e0) / 2e0), 5) AS INT)
+       END AS tile_id,
+       period, COUNT(*) AS rows, CAST(SUM(fire) AS BIGINT) AS fires, COUNT(*) / 4500e0 AS yield_share
+FROM fire_samples GROUP BY 1, 2
+"""
+
+FIRE_WEATHER_PROFILE_SQL = f"""
+SELECT fire, month, COUNT(*) AS rows, AVG(ndvi) AS ndvi, AVG(temperature) AS temperature,
+       AVG(precipitation) AS precipitation, AVG(sqrt(wind_u * wind_u + wind_v * wind_v)) AS wind_speed
+FROM ({CLEAN_SAMPLES_SQL}) c GROUP BY fire, month
+"""
+
 # ----------------------------------------------------------------------------------------------
 # Jobs.
 
@@ -353,3 +368,25 @@ def export_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     rows = clean(spark, data_dir)
     write_csv(rows, out_dir)
     return read_csv(spark, out_dir, rows.schema)
+
+
+def sample_yield_by_tile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered per tile and month against the 4,500-point ceiling, as extracted (repeats counted).
+
+    The extraction's own expected-count check: a tile whose terrain is
+    partly masked yields fewer rows, and a month delivered twice shows a
+    share above what its tile can hold. Rows without coordinates, or outside
+    the study box, report a NULL tile.
+    """
+    tile = F.when(inside_box("longitude", "latitude"), tile_id_of("longitude", "latitude"))
+    return ops.sample_yield(raw_samples(spark, data_dir), POINTS_PER_TILE, tile)
+
+
+def fire_weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean vegetation and weather at fire and non-fire pixel-months, per calendar month.
+
+    Shows the conditions under which the samples burned, so the what-if
+    scenarios imposed on the risk map can be compared with observed fire
+    weather.
+    """
+    return ops.fire_weather_profile(clean(spark, data_dir))

@@ -26,6 +26,8 @@ CASES = [
     (sp.heat_grid, sp.HEAT_GRID_SQL),
     (sp.heat_band, sp.HEAT_BAND_SQL),
     (sp.export_dataset, sp.EXPORT_DATASET_SQL),
+    (sp.sample_yield_by_tile, sp.SAMPLE_YIELD_BY_TILE_SQL),
+    (sp.fire_weather_profile, sp.FIRE_WEATHER_PROFILE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
