@@ -22,7 +22,7 @@ from firelens.operators import composite, raster
 from firelens.session import ensure_checkpoint_dir, new_output_dir
 from firelens.sources import ledger as ledger_ops
 from firelens.sources.layers import layer_scan_report, load_table
-from firelens.sources.samples_store import read_sample_table, write_month_partitions
+from firelens.sources.samples_store import read_months, read_sample_table, write_month_partitions
 
 # Query rectangle of the bbox_pixels report: lon -92.2..-90.5, lat 7.5..9.0, bounds inclusive.
 BBOX_QUERY = (-92.2, 7.5, -90.5, 9.0)
@@ -447,7 +447,7 @@ def incremental_build(spark: SparkSession, layers: Layers, base_ledger: DataFram
     months = calendar.where(F.col("period").isin(built)).select("period")
     if not built:
         return months.select("period", F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("fires"))
-    stored = read_sample_table(spark, data_path).where(F.col("period").isin(built))
+    stored = read_months(spark, data_path, [(int(p[:4]), int(p[5:])) for p in built])
     counts = stored.groupBy("period").agg(F.count(F.lit(1)).alias("rows"), F.sum("fire").alias("fires"))
     return (months.join(counts, "period", "left")
             .select("period", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),

@@ -92,3 +92,15 @@ def test_pixel_prefilter_same_rows_either_side_of_broadcast_bound(spark, sf001):
     small, large = stack(1_000), stack(raster.BROADCAST_PIXELS_MAX + 1)
     assert "BroadcastExchange" in plan_text(small)
     assert sorted(small.collect()) == sorted(large.collect()) == sorted(stack(None).collect())
+
+
+def test_reading_some_months_prunes_partitions(spark, sf001, tmp_path):
+    from firelens.sources.samples_store import read_months, write_month_partitions
+    layers = ex.load_layers(spark, sf001)
+    write_month_partitions(ex.sample_rows(layers, [(2010, m) for m in range(1, 13)]), str(tmp_path))
+    some = read_months(spark, str(tmp_path), [(2010, 2), (2010, 7)])
+    plan = plan_text(some)
+    (scan,) = [b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Scan parquet")]
+    pruned = re.search(r"PartitionFilters: \[(.*)\]", scan).group(1)
+    assert "year" in pruned and "month" in pruned and "201002" in pruned and "201007" in pruned
+    assert sorted({r.month for r in some.collect()}) == [2, 7]
