@@ -47,11 +47,15 @@ def forest_train(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TR
     return spark.createDataFrame(forest.tree_summary(model), schema)
 
 
+def held_out_predictions(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
+    """Test-side rows of the split with the trained forest's hard prediction and class-1 probability."""
+    data = prepared(spark, data_dir)
+    return forest.forest_predict(forest.forest_train(data.train, num_trees), data.test)
+
+
 def forest_predict(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
     """Hard predictions of the trained forest for every held-out row."""
-    data = prepared(spark, data_dir)
-    model = forest.forest_train(data.train, num_trees)
-    return forest.forest_predict(model, data.test).select(*ROW_ID, "prediction")
+    return held_out_predictions(spark, data_dir, num_trees).select(*ROW_ID, "prediction")
 
 
 def forest_probability(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
@@ -96,18 +100,13 @@ def spatial_train_evaluate(spark: SparkSession, data_dir: str, num_trees: int =
     return _train_and_evaluate(spark, data, num_trees)
 
 
-def _held_out_predictions(spark: SparkSession, data_dir: str, num_trees: int) -> DataFrame:
-    data = prepared(spark, data_dir)
-    return forest.forest_predict(forest.forest_train(data.train, num_trees), data.test)
-
-
 def forest_class_report(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
     """Per-class precision, recall, F1 and support of the forest's held-out predictions, with averages.
 
     The notebook's report cell: the same table as ``class_report``, but for
     the trained forest on the test side of the split.
     """
-    return metrics.class_report(_held_out_predictions(spark, data_dir, num_trees))
+    return metrics.class_report(held_out_predictions(spark, data_dir, num_trees))
 
 
 def forest_roc_auc(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
@@ -117,7 +116,7 @@ def forest_roc_auc(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_
     the notebook reports, which passes hard 0/1 predictions and so equals
     balanced accuracy.
     """
-    scored = _held_out_predictions(spark, data_dir, num_trees)
+    scored = held_out_predictions(spark, data_dir, num_trees)
     k = metrics.confusion(scored)
     hard = k.select(metrics.balanced_accuracy(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))).scalar()
     return metrics.roc_auc(scored, score="fire_probability").select("auc", hard.alias("auc_hard"))

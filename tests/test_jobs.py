@@ -118,7 +118,7 @@ def test_forest_class_report_and_auc_agree_with_evaluation(spark, sf001):
     auc = tr.forest_roc_auc(spark, sf001).first()
     assert abs(auc.auc_hard - ev.auc) < 1e-12
     # Brute force over every positive-negative pair of held-out rows, ties counting half.
-    scored = tr._held_out_predictions(spark, sf001, tr.DEFAULT_TREES).select("fire", "fire_probability").collect()
+    scored = tr.held_out_predictions(spark, sf001, tr.DEFAULT_TREES).select("fire", "fire_probability").collect()
     pos = np.array([r.fire_probability for r in scored if r.fire == 1])
     neg = np.array([r.fire_probability for r in scored if r.fire == 0])
     wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
