@@ -307,3 +307,22 @@ def test_month_restriction_respects_gaps_and_contiguous_runs(spark):
     spine = raster.month_spine(spark.createDataFrame([(7, 8)], "x int, y int"), [(2009, 12), (2010, 1)])
     assert spine.columns == ["x", "y", "year", "month"]
     assert sorted((r.year, r.month) for r in spine.collect()) == [(2009, 12), (2010, 1)]
+
+
+def test_first_line_reads_only_the_header(tmp_path):
+    cases = {"crlf.csv": b"a,b\r\n1,2\r\n", "bom.csv": b"\xef\xbb\xbfa,b\n1,2\n", "bare.csv": b"a,b",
+             "empty.csv": b"", "wide.csv": (",".join(f"c{i}" for i in range(20000)) + "\n1\n").encode()}
+    for name, data in cases.items():
+        (tmp_path / name).write_bytes(data)
+    got = {name: csv_io.first_line((tmp_path / name).as_uri()) for name in cases}
+    assert got["crlf.csv"] == got["bom.csv"] == got["bare.csv"] == "a,b"
+    assert got["empty.csv"] is None
+    assert got["wide.csv"].split(",")[-1] == "c19999"
+
+
+def test_part_headers_skip_empty_parts(spark, tmp_path):
+    (tmp_path / "p1.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "p2.csv").write_text("")
+    (tmp_path / "notes.txt").write_text("not a part\n")
+    rows = csv_io.part_headers(spark, str(tmp_path)).collect()
+    assert [(r.file.rsplit("/", 1)[-1], r.header) for r in rows] == [("p1.csv", "x,y")]
