@@ -16,20 +16,28 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+# Shuffle partitions of a local session when none is given: a few per core of a laptop or test machine.
+LOCAL_SHUFFLE_PARTITIONS = 8
+
+
 def build_session(master: str = "local[*]", app_name: str = "firelens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or get) a session tuned for these jobs.
 
     Adaptive execution re-plans joins and partition counts from runtime sizes
     (small sides are broadcast only after their measured size is known), skew
     handling splits hot partitions, and the window group limit is raised so that
     per-tile top-n sampling stays a partial top-k before the shuffle.
+
+    ``shuffle_partitions`` is the starting number of shuffle partitions, which
+    adaptive execution only ever merges. A local session without one gets a
+    small default; a cluster session keeps the cluster's own setting, which
+    should be sized to the largest shuffle (about its bytes / 128 MB).
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -37,6 +45,10 @@ def build_session(master: str = "local[*]", app_name: str = "firelens",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = LOCAL_SHUFFLE_PARTITIONS
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
