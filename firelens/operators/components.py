@@ -91,10 +91,14 @@ def burned_clusters(fire_obs: DataFrame) -> DataFrame:
     ``cluster_id`` is the smallest ``x * 100000 + y`` in the cluster and
     ``cluster_size`` its pixel count.
     """
+    ensure_checkpoint_dir(fire_obs.sparkSession)
     fire = fire_composite(fire_obs).where(F.col("fire") == 1)
+    # The fire pixel-months feed both the edges and the final labels; keeping them as a checkpoint
+    # means the detection table is scanned and aggregated once, not once per use.
     v = fire.select("x", "y", "year", "month",
                     (F.col("year") * 12 + F.col("month") - 1).cast("long").alias("mi")).withColumn(
-        "id", F.col("mi") * F.lit(_MONTH_SPAN) + F.col("x").cast("long") * F.lit(_PIXEL_KEY) + F.col("y"))
+        "id", F.col("mi") * F.lit(_MONTH_SPAN) + F.col("x").cast("long") * F.lit(_PIXEL_KEY) + F.col("y")
+    ).checkpoint(eager=True)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _GRID_FORWARD])
     probes = v.select("id", "mi", "x", "y", F.inline(offsets)).select(
         F.col("id").alias("a"), "mi", (F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"))
@@ -120,12 +124,16 @@ def fire_events(fire_obs: DataFrame) -> DataFrame:
     size is bounded by the days in the record), and only the links between runs
     of neighbouring pixels go through the component rounds.
     """
+    ensure_checkpoint_dir(fire_obs.sparkSession)
     hot = fire_obs.where(fire_flag("t21") == 1)
     v = (hot.groupBy("x", "y", "obs_date").agg(F.min("detection_id").alias("id"))
          .withColumn("d", F.unix_date("obs_date")))
     v = v.withColumn("run", F.col("d") - F.row_number().over(Window.partitionBy("x", "y").orderBy("d")))
     runs = v.groupBy("x", "y", "run").agg(F.min("id").alias("rid"))
-    v = v.join(runs, ["x", "y", "run"])
+    # The hot pixel-days feed the edges, the vertex list and the final event summary; keeping them as
+    # a checkpoint means the detection table is scanned and aggregated once, not once per use.
+    v = v.join(runs, ["x", "y", "run"]).checkpoint(eager=True)
+    runs = v.select("rid").distinct()
     offsets = F.array(*[F.struct(F.lit(dt).alias("dt"), F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dt, dx, dy in _SPACETIME_FORWARD if (dx, dy) != (0, 0)])
     probes = v.select("rid", "x", "y", "d", F.inline(offsets)).select(
