@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,7 +67,8 @@ def class_counts(clean: DataFrame, label: str = LABEL, classes=(0, 1)) -> DataFr
 def class_weights(clean: DataFrame, label: str = LABEL) -> DataFrame:
     """Balanced weights ``n / (2 * n_class)`` for each class present; weights times rows sum to n."""
     per_class = clean.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    total = clean.select(F.count(F.lit(1))).scalar()
+    # The total is summed over the per-class counts (one row per class), not by a second scan.
+    total = F.sum("rows").over(Window.partitionBy())
     return per_class.select(F.col(label).cast("int"), F.col("rows").cast("long"),
                             (total.cast("double") / (F.lit(2.0) * F.col("rows"))).alias("weight"))
 
@@ -97,7 +98,6 @@ def monthly_totals(samples: DataFrame) -> DataFrame:
     bounded by the calendar (twelve rows a year), so one ordered partition is
     enough.
     """
-    from pyspark.sql import Window
     per = samples.groupBy("period").agg(F.count(F.lit(1)).cast("long").alias("rows"),
                                         F.sum("fire").cast("long").alias("fires"))
     w = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)

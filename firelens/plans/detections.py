@@ -16,7 +16,7 @@ from firelens.operators import climate, components, composite, raster
 from firelens.operators import detections as det
 from firelens.plans.extraction import (CALENDAR_SQL, FIRE_COMPOSITE_SQL, FIRST_EDITION_SQL, NDVI_COMPOSITE_SQL,
                                        WEATHER_COMPOSITE_SQL, _WCELL, _pixels, load_layers, sample_rows)
-from firelens.session import new_output_dir
+from firelens.session import ensure_checkpoint_dir, new_output_dir
 from firelens.sources import responses as resp
 from firelens.sources.layers import load_table
 from firelens.sources.samples_store import write_month_partitions
@@ -219,7 +219,10 @@ def late_fire_months(spark: SparkSession, data_dir: str, store: str | None = Non
     other months of an existing sample table are left untouched.
     """
     layers = load_layers(spark, data_dir)
-    report = det.late_fire_months(layers.fire_obs, _micros(cutoff))
+    # The report is tiny (at most one row per month) and is both read here and returned; the checkpoint
+    # keeps the detection table from being aggregated a second time.
+    ensure_checkpoint_dir(spark)
+    report = det.late_fire_months(layers.fire_obs, _micros(cutoff)).checkpoint(eager=True)
     # The changed months are a calendar-bounded list; it schedules the rebuild.
     months = [(r["year"], r["month"]) for r in report.select("year", "month").collect()]
     if months:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firelens.session import ensure_checkpoint_dir
+
 # Property names in the responses and the sample-table columns they become.
 PROPERTY_COLUMNS = (("fuego", "fire"), ("ndvi", "ndvi"), ("temperatura", "temperature"),
                     ("precipitacion", "precipitation"), ("viento_u", "wind_u"), ("viento_v", "wind_v"),
@@ -82,7 +84,11 @@ def responses_to_samples(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     coordinates); missing or null properties are NULL and -9999 stays. The
     quarantine holds status-200 responses whose body is not a FeatureCollection.
     """
-    meta = with_validity(responses)
+    # Parsing the bodies is the expensive step. The narrow validity table (no bodies) is kept as a
+    # checkpoint, so the rows and the quarantine both reuse one parse of every body; only the winning
+    # bodies are parsed again, to explode their features.
+    ensure_checkpoint_dir(responses.sparkSession)
+    meta = with_validity(responses).checkpoint(eager=True)
     winners = latest_usable(meta)
     chosen = responses.join(winners.select("response_id"), "response_id", "left_semi")
     points = features_flatten(chosen, keep=("tile_id", "period"))
