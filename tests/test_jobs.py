@@ -15,7 +15,7 @@ from firelens.plans import training as tr
 from firelens.sources.layers import load_table
 from firelens.sources.samples_store import read_sample_table
 from firelens.streaming.fire_feed import read_fire_state, start_fire_stream, run_fire_stream
-from tests.conftest import assert_same_bag, duck_rows
+from tests.conftest import assert_same_bag, data_root, duck_rows
 
 
 def _duck(sql, data_dir):
@@ -269,3 +269,19 @@ def test_stream_restart_does_not_double_count(spark, sf001, tmp_path):
            "MAX(ingested_at) AS last_ingested_at FROM fire_obs GROUP BY 1, 2, 3")
     assert_same_bag(result, sql, sf001)
 
+
+
+def test_split_shares_are_near_one_fifth(spark):
+    clean = sp.clean(spark, f"{data_root()}/sf0.1")
+    row = sp.split_rows(clean).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("is_test").cast("double")).alias("s")).first()
+    assert row.n >= 10_000 and abs(row.s - 0.2) <= 0.01
+    # Made-up places on a grid, each with three months.
+    places = spark.range(5000).select((F.col("id") % 100 * 0.01).alias("longitude"),
+                                      (F.floor(F.col("id") / 100) * 0.01).alias("latitude"),
+                                      F.explode(F.array(F.lit("2010-01"), F.lit("2010-02"), F.lit("2010-03")))
+                                      .alias("period"))
+    split = sp.spatial_split(places)
+    per_place = split.groupBy("longitude", "latitude").agg(F.countDistinct("is_test").alias("sides"),
+                                                           F.max(F.col("is_test").cast("int")).alias("t"))
+    stats = per_place.agg(F.count(F.lit(1)).alias("n"), F.avg("t").alias("s"), F.max("sides").alias("m")).first()
+    assert stats.n == 5000 and stats.m == 1 and abs(stats.s - 0.2) <= 0.02
