@@ -116,6 +116,11 @@ def test_tile_sample_caps_each_tile(spark):
     got = raster.tile_sample(_px(spark, rows), n=5).groupBy("tile_id").count().collect()
     assert {r.tile_id: r["count"] for r in got} == {0: 3, 1: 5}
 
+    def chosen(parts):
+        return sorted(tuple(r) for r in raster.tile_sample(_px(spark, rows).repartition(parts), n=5).collect())
+
+    assert chosen(1) == chosen(7)
+
 
 def test_pending_months_trims_labels(spark):
     led = spark.createDataFrame([(1, "2002-01", None), (2, "2002-01 ", "done"), (3, "\t2002-02\r", "failed")],
