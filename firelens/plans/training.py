@@ -103,8 +103,8 @@ def spatial_train_evaluate(spark: SparkSession, data_dir: str, num_trees: int =
 def forest_class_report(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
     """Per-class precision, recall, F1 and support of the forest's held-out predictions, with averages.
 
-    The notebook's report cell: the same table as ``class_report``, but for
-    the trained forest on the test side of the split.
+    The same table as ``class_report``, for the trained forest's predictions
+    on the test side of the split.
     """
     return metrics.class_report(held_out_predictions(spark, data_dir, num_trees))
 
@@ -112,9 +112,8 @@ def forest_class_report(spark: SparkSession, data_dir: str, num_trees: int = DEF
 def forest_roc_auc(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
     """Held-out ROC AUC of the forest's class-1 probability, and of its hard predictions.
 
-    ``auc`` ranks by probability (ties count half); ``auc_hard`` is the value
-    the notebook reports, which passes hard 0/1 predictions and so equals
-    balanced accuracy.
+    ``auc`` ranks by probability (ties count half); ``auc_hard`` ranks by the
+    hard 0/1 predictions, which makes it equal to balanced accuracy.
     """
     scored = held_out_predictions(spark, data_dir, num_trees)
     k = metrics.confusion(scored)
@@ -122,6 +121,11 @@ def forest_roc_auc(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_
     return metrics.roc_auc(scored, score="fire_probability").select("auc", hard.alias("auc_hard"))
 
 
+_IMPORTANCE_SCHEMA = T.StructType([T.StructField("feature", T.StringType()),
+                                   T.StructField("importance", T.DoubleType()),
+                                   T.StructField("rank", T.IntegerType())])
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
     """Impurity-based importance of each feature in the trained forest, largest first.
 
@@ -133,11 +137,6 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, num_trees: int
     return spark.createDataFrame(forest.feature_importance(model), _IMPORTANCE_SCHEMA)
 
 
-_IMPORTANCE_SCHEMA = T.StructType([T.StructField("feature", T.StringType()),
-                                   T.StructField("importance", T.DoubleType()),
-                                   T.StructField("rank", T.IntegerType())])
-
-
 def forest_sweep(spark: SparkSession, data_dir: str, tree_counts=SWEEP_TREE_COUNTS,
                  out_dir: str | None = None) -> DataFrame:
     """Times, F1 and AUC per tree count on one shared split; the table is also written as headed CSV."""
