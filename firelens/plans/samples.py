@@ -6,7 +6,7 @@ tables (as views under their names) where the result is fully determined.
 
 The "baseline" jobs score rows with the climatological fire share of their
 land-cover class and calendar month (see ``metrics.climatology_score``): a
-model-free reference that every metric and map can be checked against.
+model-free baseline that every metric and map can be checked against.
 """
 
 from __future__ import annotations
