@@ -58,11 +58,20 @@ def balanced_accuracy(tp, fp, fn, tn):
     return (tpr + tnr) / F.lit(2.0)
 
 
+def label_counts(df: DataFrame, keys: list[str], label: str = "fire") -> DataFrame:
+    """Positive and negative rows per distinct value of ``keys``."""
+    return (df.groupBy(*keys)
+            .agg(F.count_if(F.col(label) == 1).cast("long").alias("pos"),
+                 F.count_if(F.col(label) == 0).cast("long").alias("neg")))
+
+
 def roc_auc(df: DataFrame, label: str = "fire", score: str = "score") -> DataFrame:
     """One row ``auc``: P(score of a positive > score of a negative), ties counting half; NULL if a class is absent."""
-    per = (df.groupBy(score)
-           .agg(F.count_if(F.col(label) == 1).cast("long").alias("pos"),
-                F.count_if(F.col(label) == 0).cast("long").alias("neg")))
+    return roc_auc_from_counts(label_counts(df, [score], label), score)
+
+
+def roc_auc_from_counts(per: DataFrame, score: str = "score") -> DataFrame:
+    """``roc_auc`` from per-score ``pos`` and ``neg`` counts (one row per distinct score)."""
     cum = running_sum(per, [score], "neg", "neg_upto")
     below = F.col("neg_upto") - F.col("neg")
     return cum.agg(

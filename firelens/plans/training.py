@@ -19,7 +19,7 @@ from firelens.functions import heat_band
 from firelens.operators import forest, metrics, risk
 from firelens.operators.samples import clean_samples
 from firelens.operators.sampling import spatial_holdout_split
-from firelens.session import new_output_dir
+from firelens.session import ensure_checkpoint_dir, new_output_dir
 from firelens.sources.csv_io import write_csv
 from firelens.sources.layers import load_table
 
@@ -114,11 +114,22 @@ def forest_roc_auc(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_
 
     ``auc`` ranks by probability (ties count half); ``auc_hard`` ranks by the
     hard 0/1 predictions, which makes it equal to balanced accuracy.
+
+    The scored test rows are aggregated once, by probability and hard
+    prediction, and kept as a checkpoint; both values are computed from that
+    table, so the forest scores each test row once.
     """
     scored = held_out_predictions(spark, data_dir, num_trees)
-    k = metrics.confusion(scored)
-    hard = k.select(metrics.balanced_accuracy(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))).scalar()
-    return metrics.roc_auc(scored, score="fire_probability").select("auc", hard.alias("auc_hard"))
+    ensure_checkpoint_dir(spark)
+    per = metrics.label_counts(scored, ["fire_probability", "prediction"]).checkpoint(eager=True)
+    by_score = per.groupBy("fire_probability").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+
+    def total(column, predicted):
+        return F.coalesce(F.sum(F.when(F.col("prediction") == predicted, F.col(column))), F.lit(0))
+
+    hard = per.select(metrics.balanced_accuracy(total("pos", 1), total("neg", 1), total("pos", 0),
+                                                total("neg", 0))).scalar()
+    return metrics.roc_auc_from_counts(by_score, "fire_probability").select("auc", hard.alias("auc_hard"))
 
 
 _IMPORTANCE_SCHEMA = T.StructType([T.StructField("feature", T.StringType()),
