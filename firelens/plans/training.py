@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firelens.functions import heat_band
+from firelens.grid import inside_box, tile_id_of
 from firelens.operators import forest, metrics, risk
 from firelens.operators.samples import clean_samples
 from firelens.operators.sampling import spatial_holdout_split
@@ -240,3 +241,17 @@ def scenario_risk_by_scenario(spark: SparkSession, data_dir: str, num_trees: int
     return (scenarios.select("scenario_id", "name").join(per, "scenario_id", "left")
             .select("scenario_id", "name", F.coalesce("points", F.lit(0)).cast("long").alias("points"),
                     "max_probability"))
+
+
+def risk_map_by_tile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's dry-season risk places per sampling tile: count, mean and maximum probability.
+
+    Ranks tiles for monitoring. Places without coordinates, or outside the
+    study box, report a NULL tile. One aggregation over the kept places, at
+    most one group per tile.
+    """
+    points = _scenario_map(spark, data_dir).points
+    tile = F.when(inside_box("longitude", "latitude"), tile_id_of("longitude", "latitude"))
+    return (points.withColumn("tile_id", tile).groupBy("tile_id")
+            .agg(F.count(F.lit(1)).cast("long").alias("points"), F.avg("fire_probability").alias("mean_probability"),
+                 F.max("fire_probability").alias("max_probability")))

@@ -125,6 +125,15 @@ def test_forest_class_report_and_auc_agree_with_evaluation(spark, sf001):
     assert abs(auc.auc - wins / (len(pos) * len(neg))) < 1e-9
 
 
+def test_risk_map_by_tile_adds_up_to_the_map(spark, sf001):
+    tiles = tr.risk_map_by_tile(spark, sf001).collect()
+    summary = tr.scenario_risk_summary(spark, sf001).first()
+    assert sum(r.points for r in tiles) == summary.points
+    assert max(r.max_probability for r in tiles) == summary.max_probability
+    assert len({r.tile_id for r in tiles}) == len(tiles)
+    assert all(0.1 < r.mean_probability <= r.max_probability for r in tiles)
+
+
 def test_forest_sweep_writes_csv(spark, sf001, tmp_path):
     out = str(tmp_path / "sweep")
     rows = tr.forest_sweep(spark, sf001, tree_counts=(5, 10), out_dir=out).collect()
