@@ -37,10 +37,19 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    return b"".join(c.tobytes() for c in columns)
+    """Columns as compressed bytes; the first one as differences, which are small where it is sorted."""
+    first = np.diff(columns[0], prepend=columns[0].dtype.type(0))
+    raw = b"".join(c.tobytes() for c in (first, *columns[1:]))
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes, *dtypes) -> list[np.ndarray]:
+    raw = pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    columns = _columns_of(raw, dtypes)
+    return [np.cumsum(columns[0], dtype=columns[0].dtype), *columns[1:]]
+
+
+def _columns_of(data, dtypes) -> list[np.ndarray]:
     n = len(data) // sum(np.dtype(t).itemsize for t in dtypes)
     out, at = [], 0
     for t in dtypes:
@@ -49,11 +58,10 @@ def unpack(data: bytes, *dtypes) -> list[np.ndarray]:
     return out
 
 
-def blocks(keys: np.ndarray, columns: list[np.ndarray], shards: int) -> Iterator[tuple[int, bytes]]:
-    """Cut columns that are sorted by ``keys`` into one packed block per shard."""
-    owner = shard_of(keys, shards)
+def blocks(owner: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple[int, bytes]]:
+    """Cut columns that are sorted by the shard that owns each entry into one packed block per shard."""
     cuts = np.flatnonzero(np.diff(owner)) + 1
-    for a, b in zip([0, *cuts], [*cuts, len(keys)]):
+    for a, b in zip([0, *cuts], [*cuts, len(owner)]):
         if b > a:
             yield int(owner[a]), pack(*(c[a:b] for c in columns))
 
@@ -105,7 +113,7 @@ class HashTable:
                 return None
             with filesystem.open_input_file(path) as file:
                 data = np.frombuffer(file.read(), np.uint8)
-        return unpack(data, np.uint64, *self.dtypes) if len(data) else None
+        return _columns_of(data, (np.uint64, *self.dtypes)) if len(data) else None
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """For sorted keys: whether each is in the table, and its values (0 where it is not)."""

@@ -1,12 +1,13 @@
 """Interpolated modified Kneser-Ney bigram model, counted in Spark and scored from memory-mapped tables.
 
-Training makes two tables of sorted hash arrays on shared storage:
+Training makes tables of sorted hash arrays on shared storage:
 
-* ``pairs``: every distinct pair of neighbouring tokens with its count;
+* ``pairs``: every distinct pair of neighbouring tokens with its count (in one
+  byte; the few counts that need more are in ``frequent``);
 * ``words``: every distinct token with its count, the number of different
   tokens before it, and how many of its followers were seen once, twice or more.
 
-Both hold counts of the whole training corpus and grow with it. Workers map the
+They hold counts of the whole training corpus and grow with it. Workers map the
 files while scoring, so no table passes through the driver or into the memory
 of a task. A text is scored as its tokens followed by one end token; the first
 token follows a start marker. The probability of token ``w`` after ``u`` is
@@ -30,14 +31,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firelens.llm.hash_tables import BLOCK_SCHEMA, HashTable, block_batch, blocks, shard_count, summed, unpack
+from firelens.llm.hash_tables import BLOCK_SCHEMA, HashTable, block_batch, blocks, shard_count, shard_of, summed, unpack
 from firelens.llm.tokens import mix, slices, word_hashes
 from firelens.session import new_output_dir
 
 START, END = np.uint64(1), np.uint64(xxhash.xxh64_intdigest(b" end "))
 _FLUSH = 6_000_000
-_HIGH, _MIDDLE = np.uint64(0xFFF << 52), np.uint64(0xFFFF << 36)
-_PAIR = (np.uint64, np.uint64, np.uint64, np.uint32)
+_PAIR = (np.uint64, np.uint64, np.uint32)
+_BYTE = 255
 _WORD = (np.uint64, np.int64, np.uint32, np.uint32, np.uint32, np.uint32)
 
 
@@ -46,6 +47,7 @@ class Model:
     """Tables and totals of a trained model."""
 
     pairs: HashTable
+    frequent: HashTable
     words: HashTable
     tokens: int
     vocabulary: int
@@ -70,10 +72,8 @@ def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Key of a pair. Its high bits vary with the second token, so a frequent first token fills no shard;
-    the next bits come from the first token, so that its pairs lie close together and compress well."""
-    both = mix(before * np.uint64(0x9E3779B97F4A7C15) + after)
-    return (both & ~_MIDDLE) | ((before >> np.uint64(12)) & _MIDDLE)
+    """Key of a pair; it varies with both tokens, so that the pairs of a frequent one lie in all shards."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after)
 
 
 def _discounts(n: list[int]) -> tuple[float, float, float]:
@@ -86,7 +86,8 @@ def train(docs: DataFrame, trained_on: Column | None = None) -> Model:
     """Count the texts of ``docs`` for which ``trained_on`` holds (all by default); a null text is an empty one."""
     spark = docs.sparkSession
     shards, folder = shard_count(spark), new_output_dir(spark, "language-model")
-    pairs = HashTable(f"{folder}/pairs", shards, ("<u4",))
+    pairs = HashTable(f"{folder}/pairs", shards, ("<u1",))
+    frequent = HashTable(f"{folder}/frequent", shards, ("<i8",))
     words = HashTable(f"{folder}/words", shards, ("<i8", "<u4", "<u4", "<u4", "<u4"))
     chosen = docs if trained_on is None else docs.where(trained_on)
 
@@ -98,8 +99,11 @@ def train(docs: DataFrame, trained_on: Column | None = None) -> Model:
             real = np.flatnonzero(tokens[1:] != START)
             keys = _pair_keys(tokens[:-1][real], tokens[1:][real])
             keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-            at = real[first]
-            return block_batch(list(blocks(keys, [keys, tokens[at], tokens[at + 1], n.astype(np.uint32)], shards)))
+            at, owner = real[first], shard_of(keys, shards)
+            # Within a shard, pairs with the same first token stand together and compress well.
+            order = np.argsort((owner.astype(np.uint64) << np.uint64(40)) | (tokens[at] >> np.uint64(24)))
+            at = at[order]
+            return block_batch(list(blocks(owner[order], [tokens[at], tokens[at + 1], n[order].astype(np.uint32)])))
 
         for part in slices(batches):
             held.append(_tokens(part.column("text").to_pylist())[0])
@@ -112,19 +116,22 @@ def train(docs: DataFrame, trained_on: Column | None = None) -> Model:
 
     def merge_pairs(group: pa.Table) -> pa.Table:
         parts = [unpack(d, *_PAIR) for d in group.column("data").to_pylist()]
-        keys, before, after, n = (np.concatenate([p[i] for p in parts]) for i in range(4))
+        before, after, n = (np.concatenate([p[i] for p in parts]) for i in range(3))
+        keys = _pair_keys(before, after)
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         n = np.add.reduceat(n[order].astype(np.int64), first)
         before, after, keys = before[order[first]], after[order[first]], keys[first]
-        pairs.write(group.column("shard")[0].as_py(), keys, np.minimum(n, 0xFFFFFFFF))
+        shard, many = group.column("shard")[0].as_py(), n >= _BYTE
+        pairs.write(shard, keys, np.minimum(n, _BYTE))
+        frequent.write(shard, keys[many], n[many])
         # Per token: count and predecessors as the second of a pair, kinds of followers as the first.
         none = np.zeros(len(n), np.int64)
         one = none + 1
         tokens, columns = summed(np.concatenate([after, before]), [
             np.concatenate(c) for c in ((n, none), (one, none), (none, n == 1), (none, n == 2), (none, n > 2))])
-        rows = list(blocks(tokens, [tokens, *(c.astype(t) for c, t in zip(columns, _WORD[1:]))], shards))
+        rows = list(blocks(shard_of(tokens, shards), [tokens, *(c.astype(t) for c, t in zip(columns, _WORD[1:]))]))
         kinds = [[int((n == k).sum()) for k in (1, 2, 3, 4)]] + [[0] * 4] * (len(rows) - 1)
         return pa.table({"shard": pa.array([r[0] for r in rows], pa.int32()),
                          "data": pa.array([r[1] for r in rows], pa.binary()),
@@ -150,7 +157,7 @@ def train(docs: DataFrame, trained_on: Column | None = None) -> Model:
     d = _discounts(lower)
     more = vocabulary - lower[0] - lower[1]
     rest = (d[0] * lower[0] + d[1] * lower[1] + d[2] * more) / distinct if distinct else 1.0
-    return Model(pairs, words, tokens, vocabulary, distinct, texts, _discounts(kinds), d, rest)
+    return Model(pairs, frequent, words, tokens, vocabulary, distinct, texts, _discounts(kinds), d, rest)
 
 
 def _by_count(n: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarray:
@@ -171,6 +178,9 @@ def _token_scores(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndar
     gamma = np.where(once + twice + more > 0, (d[0] * once + d[1] * twice + d[2] * more) / np.maximum(total, 1), 1.0)
     keys, pair_back = np.unique(_pair_keys(tokens[:-1], tokens[1:]), return_inverse=True)
     _, (seen,) = model.pairs.find(keys)
+    seen = seen.astype(np.int64)
+    many = np.flatnonzero(seen == _BYTE)
+    seen[many] = model.frequent.find(keys[many])[1][0]
     seen = seen[pair_back]
     u, w = back[:-1], back[1:]
     p = np.maximum(seen - _by_count(seen, d), 0) / np.maximum(total[u], 1) + gamma[u] * lower[w]

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firelens.llm.hash_tables import BLOCK_SCHEMA, HashTable, block_batch, blocks, shard_count, summed, unpack
+from firelens.llm.hash_tables import BLOCK_SCHEMA, HashTable, block_batch, blocks, shard_count, shard_of, summed, unpack
 from firelens.llm.tokens import slices, window_hashes, word_hashes
 from firelens.session import new_output_dir
 
@@ -84,7 +84,7 @@ def _repeated(texts: DataFrame, hashes_of, folder: str, shards: int) -> HashTabl
 
         def flush():
             keys, n = np.unique(np.concatenate(held), return_counts=True)
-            return block_batch(list(blocks(keys, [keys, np.minimum(n, 2).astype(np.uint8)], shards)))
+            return block_batch(list(blocks(shard_of(keys, shards), [keys, np.minimum(n, 2).astype(np.uint8)])))
 
         for part in slices(batches):
             held += hashes_of(part.column("text").to_pylist())
