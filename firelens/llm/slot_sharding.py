@@ -33,8 +33,8 @@ def assign_slots(slot_bytes: DataFrame, shards: int, current: DataFrame | None =
     """Map every slot to a shard: ``(virtual_slot, shard)``.
 
     ``slot_bytes`` has ``virtual_slot`` and ``bytes``. With a ``current`` map, every
-    shard keeps its slots up to its fair share of the bytes. All other slots are
-    placed from the largest down, each on the shard that is the emptiest by then.
+    shard keeps its slots, the smallest first, up to its fair share of the bytes, so
+    that few slots move. All other slots are placed from the largest down, each on the shard that is the emptiest by then.
     """
     fair = (slot_bytes.agg(F.sum("bytes")).collect()[0][0] or 0) / shards
     sized = slot_bytes.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("virtual_slot")).join(
@@ -42,7 +42,7 @@ def assign_slots(slot_bytes: DataFrame, shards: int, current: DataFrame | None =
     if current is None:
         sized = sized.withColumn("home", F.lit(None).cast("int"))
     else:
-        so_far = F.sum("bytes").over(Window.partitionBy("shard").orderBy("virtual_slot"))
+        so_far = F.sum("bytes").over(Window.partitionBy("shard").orderBy("bytes", "virtual_slot"))
         sized = sized.join(current, "virtual_slot", "left").withColumn(
             "home", F.when((F.col("shard") < shards) & (so_far <= fair), F.col("shard")))
     slots = sized.agg(F.sort_array(F.collect_list(F.struct("bytes", "virtual_slot", "home")), asc=False).alias("slots"))
