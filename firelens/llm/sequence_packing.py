@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -31,8 +32,10 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Distinct words whose ids a task remembers; it starts afresh beyond that.
-_REMEMBERED = 400_000
+_REMEMBERED = 600_000
 _SALTS = 64
+# Punctuation that a tokenizer keeps apart from the letters before it.
+_MARKS = b".,;:!?&$#%*"
 
 
 class Run(NamedTuple):
@@ -118,6 +121,27 @@ def plan(counts: dict[int, int], capacity: int) -> list[Run]:
     return runs
 
 
+def _encode(encoder, words: list[bytes]) -> list[bytes]:
+    """Token ids of blank-free words, as bytes. Plain letters, with or without marks at their end, are most words;
+    the tokenizer would split them just there, so its vocabulary model takes them directly, which is much faster."""
+    model, marks, out, rest = encoder.model, {b"": b""}, {}, []
+    for word in words:
+        lower = word.lower()
+        stem = lower.rstrip(_MARKS)
+        tail = lower[len(stem):]
+        if stem.isalpha():
+            if tail not in marks:
+                marks[tail] = array("I", encoder.encode(tail.decode(), add_special_tokens=False).ids).tobytes()
+            out[word] = array("I", [t.id for t in model.tokenize(stem.decode())]).tobytes() + marks[tail]
+        else:
+            rest.append(word)
+    for at in range(0, len(rest), 10_000):
+        some = rest[at:at + 10_000]
+        coded = encoder.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+        out.update((w, array("I", x.ids).tobytes()) for w, x in zip(some, coded))
+    return [out[w] for w in words]
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize every text, end it with the end token and cut it where it exceeds ``capacity``.
 
@@ -138,10 +162,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
             if len(known) > _REMEMBERED:
                 known = {}
             new = list({w for words in split for w in words if w not in known})
-            for at in range(0, len(new), 10_000):
-                some = new[at:at + 10_000]
-                coded = encoder.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-                known.update(zip(some, (np.array(x.ids, "<u4").tobytes() for x in coded)))
+            known.update(zip(new, _encode(encoder, new)))
             rows = []
             for doc_id, words in zip(part.column("doc_id").to_pylist(), split):
                 ids = b"".join(map(known.__getitem__, words)) + end
