@@ -18,8 +18,6 @@ from firelens.functions import fire_flag
 from firelens.operators.composite import fire_composite
 from firelens.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as distinct ``(lo, hi)`` pairs without self loops."""
@@ -54,22 +52,17 @@ def _fingerprint(canon: DataFrame):
     return row["n"], row["h"]
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every vertex: ``(id, component)`` where ``component`` is the smallest id in it.
 
     ``vertices`` has a ``id`` column, ``edges`` has ``a`` and ``b`` (undirected).
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     canon = _canonical(edges).checkpoint(eager=True)
-    last = _fingerprint(canon)
-    for _ in range(max_rounds):
+    last, now = None, _fingerprint(canon)
+    while now != last:
         canon = _small_star(_large_star(canon)).checkpoint(eager=True)
-        now = _fingerprint(canon)
-        if now == last:
-            break
-        last = now
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        last, now = now, _fingerprint(canon)
     roots = _directed(canon).groupBy("u").agg(F.min("v").alias("m"))
     return (vertices.select("id").join(roots, vertices["id"] == roots["u"], "left")
             .select("id", F.least(F.coalesce("m", "id"), F.col("id")).alias("component")))
