@@ -254,7 +254,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity: f
                     recall: float = RECALL) -> DataFrame:
     """Class and number of near duplicates of every row of ``docs`` (``doc_id``, ``text``).
 
-    Returns ``doc_id``, ``class_id``, ``n_links`` and ``first_in_class``. Two documents are linked if the
+    Returns ``doc_id``, ``row_key`` (a hash of id and text), ``class_id``, ``n_links`` and
+    ``first_in_class``. Two documents are linked if the
     Jaccard similarity of their shingle sets is at least ``similarity``; ``n_links``
     counts the linked documents, exact copies included. A class is everything that
     links connect, named by its smallest ``doc_id``; ``first_in_class`` marks one row
@@ -291,10 +292,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity: f
         "set_id", F.col("head.doc_id").alias("class_id"), F.col("head.row_key").alias("head"),
         (F.col("copies") - 1 + F.col("linked")).cast("long").alias("n_links"))
     return (rows.select("doc_id", "row_key", "set_id").join(described, "set_id", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            .select("doc_id", "row_key", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce(F.col("row_key") == F.col("head"), F.lit(True)).alias("first_in_class")))
 
 
+def keep_first(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with one document per class of near duplicates: the one with the smallest ``doc_id``."""
+    key = F.xxhash64("doc_id", F.col("text").cast("binary"))
+    first = near_duplicates(docs).where("first_in_class").select("row_key").distinct()
+    return docs.withColumn("_row", key).join(first, F.col("_row") == F.col("row_key"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "class_id", "n_links")

@@ -195,6 +195,13 @@ def contamination(docs: DataFrame, tests: DataFrame, length: int = PHRASE_WORDS,
     return search(index, tests, length, slop).withColumn("n_hit", hit).withColumn("contaminated", F.col("n_hit") > 0)
 
 
+def drop_contaminated(docs: DataFrame, tests: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that hold no phrase of the ``tests``."""
+    key = F.xxhash64("doc_id", F.col("text").cast("binary"))
+    hit = contamination(docs.select(key.alias("doc_id"), "text"), tests).where("contaminated").select(F.col("doc_id").alias("hit")).distinct()
+    return docs.withColumn("_row", key).join(hit, F.col("_row") == F.col("hit"), "left_anti").drop("_row")
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those that lie in 10-word passages of the benchmark, and the items they come from."""
     found = contamination(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
