@@ -17,8 +17,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,12 +40,11 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class Duel(NamedTuple):
-    """A machine between two classes: ``weights`` of the trigram buckets and an ``intercept``; positive means ``second``."""
+    """A machine between two classes: weights of the features; a positive sum means ``second``."""
 
     first: str
     second: str
     weights: np.ndarray
-    intercept: float
 
 
 class Classifier(NamedTuple):
@@ -59,6 +56,10 @@ def family_of(language: str) -> str:
     return next((name for name, codes in FAMILIES.items() if language in codes.split()), language)
 
 
+def _families(languages) -> dict[str, list[str]]:
+    return {f: sorted(x for x in languages if family_of(x) == f) for f in sorted({family_of(x) for x in languages})}
+
+
 def _trigrams(text: bytes | None) -> np.ndarray:
     """Bucket of every letter trigram; words are set apart by a blank, and other characters are left out."""
     words = _LETTERS.findall((text or b"").decode().lower())
@@ -69,35 +70,58 @@ def _trigrams(text: bytes | None) -> np.ndarray:
     return (mixed >> np.uint32(21)).astype(np.int64)
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, limit=1 << 20):
-        rows = [np.bincount(g, minlength=BUCKETS) / len(g) if len(g := _trigrams(t)) else None
-                for t in part.column("text").to_pylist()]
-        yield pa.record_batch([part.column("lang"), pa.array(rows, pa.list_(pa.float64()))], names=["lang", "frequencies"])
+def _features(grams: np.ndarray) -> np.ndarray:
+    """Counts of the trigram buckets at unit length, and a constant."""
+    counts = np.bincount(grams, minlength=BUCKETS).astype(np.float64)
+    return np.r_[counts / np.linalg.norm(counts), 0.1]
+
+
+def _machine(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 15) -> np.ndarray:
+    """Weights of a linear support vector machine by dual coordinate descent (Hsieh et al., 2008); ``y`` is -1 or 1."""
+    alpha, weights, order = np.zeros(len(y)), np.zeros(x.shape[1]), np.random.default_rng(0)
+    norms = (x * x).sum(axis=1)
+    for _ in range(rounds):
+        for i in order.permutation(len(y)):
+            new = min(max(alpha[i] - (y[i] * (weights @ x[i]) - 1) / norms[i], 0.0), penalty)
+            weights += (new - alpha[i]) * y[i] * x[i]
+            alpha[i] = new
+    return weights
 
 
 def train(docs: DataFrame, usable: Column | None = None, per_language: int = TRAINING_DOCUMENTS) -> Classifier:
-    """Fit the machines on about ``per_language`` documents of each ``lang`` among those for which ``usable`` holds."""
+    """Fit the machines on about ``per_language`` documents of each ``lang`` among those for which ``usable`` holds.
+
+    Every machine is one task, which gets only the sampled documents of its classes.
+    """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.lit(True) if usable is None else usable))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return Classifier((), ())
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])[F.col("lang")]
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = (chosen.select("lang", F.col("text").cast("binary").alias("text"))
-            .mapInArrow(_frequencies, "lang string, frequencies array<double>").where("frequencies is not null")
-            .select("lang", array_to_vector("frequencies").alias("features")).persist())
-    known = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
-    families = {f: [x for x in known if family_of(x) == f] for f in sorted({family_of(x) for x in known})}
+    families = _families(counts)
     pairs = [(f"family {a}", f"family {b}", families[a], families[b]) for a, b in combinations(families, 2)]
     pairs += [(a, b, [a], [b]) for own in families.values() for a, b in combinations(own, 2)]
-    duels = []
-    for first, second, of_first, of_second in pairs:
-        sides = rows.where(F.col("lang").isin(of_first + of_second)).withColumn("label", F.col("lang").isin(of_second).cast("double"))
-        machine = LinearSVC(maxIter=30, regParam=0.001).fit(sides)
-        duels.append(Duel(first, second, machine.coefficients.toArray(), machine.intercept))
-    rows.unpersist()
-    return Classifier(tuple(known), tuple(duels))
+    sides = {x: [(i, side) for i, (_, _, *members) in enumerate(pairs) for side in (0, 1) if x in members[side]] for x in counts}
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])[F.col("lang")]
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, limit=1 << 20):
+            rows = [(duel, side, _features(grams).tobytes())
+                    for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist())
+                    if len(grams := _trigrams(text)) for duel, side in sides[lang]]
+            yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.binary()))],
+                                  names=["duel", "side", "features"])
+
+    def fit(group: pa.Table) -> pa.Table:
+        x = np.frombuffer(b"".join(group.column("features").to_pylist())).reshape(group.num_rows, -1)
+        weights = _machine(x, np.where(group.column("side").to_numpy() == 1, 1.0, -1.0))
+        return pa.table({"duel": group.column("duel")[:1], "weights": pa.array([weights.tobytes()], pa.binary())})
+
+    fitted = (chosen.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(deal, "duel int, side int, features binary")
+              .groupBy("duel").applyInArrow(fit, "duel int, weights binary").collect()) if pairs else []
+    weights = {r["duel"]: np.frombuffer(bytes(r["weights"])) for r in fitted}
+    return Classifier(tuple(sorted(counts)), tuple(
+        Duel(a, b, weights.get(i, np.zeros(BUCKETS + 1))) for i, (a, b, _, _) in enumerate(pairs)))
 
 
 def _winner(classes: list[str], margins: dict[tuple[str, str], float]) -> tuple[str, float]:
@@ -118,8 +142,8 @@ def identify(docs: DataFrame, classifier: Classifier) -> DataFrame:
     source = docs.drop("lang_pred", "score").withColumn("text", F.col("text").cast("binary"))
     kept = [c for c in source.columns if c != "text"]
     duels = classifier.duels
-    weights = np.stack([d.weights for d in duels], axis=1) if duels else np.zeros((BUCKETS, 0))
-    families = {f: [x for x in classifier.languages if family_of(x) == f] for f in sorted({family_of(x) for x in classifier.languages})}
+    weights = np.stack([d.weights for d in duels], axis=1) if duels else np.zeros((BUCKETS + 1, 0))
+    families = _families(classifier.languages)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -129,10 +153,8 @@ def identify(docs: DataFrame, classifier: Classifier) -> DataFrame:
                 if not len(grams) or not families:
                     rows.append((UNDETERMINED, 0.0))
                     continue
-                side = np.bincount(grams, minlength=BUCKETS) @ weights / len(grams)
                 margins = {}
-                for duel, m in zip(duels, side):
-                    m += duel.intercept
+                for duel, m in zip(duels, _features(grams) @ weights):
                     margins[duel.second, duel.first], margins[duel.first, duel.second] = m, -m
                 family, sure = _winner([f"family {f}" for f in families], margins)
                 language, surer = _winner(families[family.removeprefix("family ")], margins)

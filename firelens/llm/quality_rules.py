@@ -99,6 +99,17 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that every rule accepts.
+
+    Spark would move the filter below the projections and work out each count again
+    wherever the condition uses it, windows of a text even once per window. It does not
+    move a filter below a row number, so the filter asks for one.
+    """
+    judged = judge(docs).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where(F.col("kept") & (F.col("_row") >= 0)).select(docs.columns)
+
+
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")

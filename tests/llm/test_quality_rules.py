@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from firelens.llm.quality_rules import MIN_WORDS, judge
+from firelens.llm.quality_rules import MIN_WORDS, judge, keep_good
 
 ODD = ["", None, " \n\t", "one", "a b", "a b a b a", "a b c a b c", "x " * 300, "long text here " * 8000, "é ß\x0b日本 *#$\r\n|<>\n|<>\n |<>",
        "same line\nsame line\nsame line\r\n\n\n  \n", "a  b\nc a b c d e a b c\n" * 3]
@@ -39,3 +39,8 @@ def test_rules_keep_prose_and_name_what_failed(docs):
 def test_one_stage_without_user_functions(docs):
     plan = judge(docs(ODD))._jdf.queryExecution().optimizedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_kept_rows_come_back_unchanged(docs):
+    rows = docs(ODD + ["the same thing " * 20000], lang=["en"] * (len(ODD) + 1))
+    assert [tuple(r) for r in keep_good(rows).collect()] == [(len(ODD) - 4, CLEAN, "en")]
