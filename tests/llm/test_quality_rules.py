@@ -43,4 +43,5 @@ def test_one_stage_without_user_functions(docs):
 
 def test_kept_rows_come_back_unchanged(docs):
     rows = docs(ODD + ["the same thing " * 20000], lang=["en"] * (len(ODD) + 1))
-    assert [tuple(r) for r in keep_good(rows).collect()] == [(len(ODD) - 4, CLEAN, "en")]
+    prose = len(ODD) - 4  # capitals alone are no fault
+    assert sorted(map(tuple, keep_good(rows).collect())) == [(prose, CLEAN, "en"), (prose + 1, CLEAN.upper() + "!!", "en")]
