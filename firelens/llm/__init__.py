@@ -16,10 +16,3 @@ Each module is one operator with a DataFrame interface plus a function of
 
 ``tokens`` and ``hash_tables`` hold what several of them share.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel inside the job, so that workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
