@@ -83,6 +83,17 @@ def bbox_filter(df: DataFrame, box, lon: str = "longitude", lat: str = "latitude
     return df.where(inside_box(lon, lat, box))
 
 
+def index_range(box, grid: Grid = TARGET_GRID, x: str = "x", y: str = "y") -> Column:
+    """Pixel indices that can lie in ``box``, one more on each side: plain ranges that a scan can skip by.
+
+    Rounding of the coordinates is left to the exact test on them.
+    """
+    def between(index, origin, low, high):
+        return F.col(index).between(math.floor((low - origin) / grid.step) - 1, math.ceil((high - origin) / grid.step) + 1)
+
+    return between(x, grid.origin_lon, box[0], box[2]) & between(y, grid.origin_lat, box[1], box[3])
+
+
 def tile_id_of(lon: str | Column, lat: str | Column, box=BOX, step: float = TILE_STEP) -> Column:
     """Tile holding a point: tiles are half-open, except the box's own east and north edges are closed.
 
@@ -138,7 +149,3 @@ def calendar_months(first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) ->
     """The calendar as plain (year, month) pairs, for building month sequences inside plans."""
     return [(y, m) for y in range(first_year, last_year + 1) for m in range(1, 13)]
 
-
-def month_index(year: str | Column, month: str | Column) -> Column:
-    """Months since year 0, so consecutive months differ by one."""
-    return col_of(year) * F.lit(12) + col_of(month) - F.lit(1)

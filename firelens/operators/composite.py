@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firelens.functions import FIRE_T21_KELVIN, NDVI_SCALE, SENTINEL, fire_flag, period_label
+from firelens.functions import FIRE_T21_KELVIN, NDVI_SCALE, SENTINEL, fire_flag
 
 WEATHER_BANDS = ("temperature", "precipitation", "wind_u", "wind_v")
 
@@ -42,11 +42,13 @@ def ndvi_composite(veg_obs: DataFrame, scale: float = NDVI_SCALE) -> DataFrame:
 
     Whole repeated rows count once: copies share ``(x, y, obs_date)``, so the
     first aggregate keeps one value per image date, and the second averages
-    those per month. ``n_images`` counts dates with a value.
+    those per month. Both work on one shuffle by pixel and month. ``n_images``
+    counts dates with a value.
     """
-    per_image = (veg_obs.groupBy("x", "y", "obs_date")
+    by_month = with_month(veg_obs.select("x", "y", "obs_date", "ndvi_raw")).repartition("x", "y", "year", "month")
+    per_image = (by_month.groupBy("x", "y", "year", "month", "obs_date")
                  .agg(F.max("ndvi_raw").alias("ndvi_raw")))
-    return (with_month(per_image)
+    return (per_image
             .groupBy("x", "y", "year", "month")
             .agg(F.avg("ndvi_raw").alias("_mean"), F.count("ndvi_raw").alias("n_images"))
             .select("x", "y", "year", "month",
@@ -58,10 +60,12 @@ def weather_composite(weather_obs: DataFrame, bands=WEATHER_BANDS) -> DataFrame:
     """Monthly mean of each daily weather band per cell, each band independently; -9999 when all NULL.
 
     Precipitation stays the mean of daily sums, not a monthly total. Whole
-    repeated rows count once (copies share ``(x, y, obs_date)``).
+    repeated rows count once (copies share ``(x, y, obs_date)``). Days and
+    months are aggregated on one shuffle by cell and month.
     """
-    per_day = weather_obs.groupBy("x", "y", "obs_date").agg(*[F.max(b).alias(b) for b in bands])
-    return (with_month(per_day)
+    by_month = with_month(weather_obs.select("x", "y", "obs_date", *bands)).repartition("x", "y", "year", "month")
+    per_day = by_month.groupBy("x", "y", "year", "month", "obs_date").agg(*[F.max(b).alias(b) for b in bands])
+    return (per_day
             .groupBy("x", "y", "year", "month")
             .agg(*[F.coalesce(F.avg(b), F.lit(SENTINEL)).alias(b) for b in bands]))
 
@@ -84,6 +88,3 @@ def month_coverage(layers: dict[str, DataFrame], calendar: DataFrame, date_col:
         out = rows if out is None else out.unionByName(rows)
     return out.withColumn("has_images", F.col("images") > 0)
 
-
-def with_period(df: DataFrame) -> DataFrame:
-    return df.withColumn("period", period_label("year", "month"))

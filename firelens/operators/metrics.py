@@ -24,11 +24,11 @@ def climatology_score(clean: DataFrame, keys=("land_cover", "month"), label: str
 
     Adds ``score`` (the share, over all years, repeats counted) and
     ``prediction`` (1 when the share is at least the threshold). The rate
-    table has one row per group; adaptive execution broadcasts it after
-    measuring it, so the rows themselves are not shuffled for the join.
+    table has one row per land-cover class and month, whatever the data, so it
+    is broadcast and the rows are not shuffled.
     """
     rates = clean.groupBy(*keys).agg(F.avg(F.col(label).cast("double")).alias("score"))
-    return (clean.join(rates, list(keys))
+    return (clean.join(F.broadcast(rates), list(keys))
             .withColumn("prediction", (F.col("score") >= F.lit(threshold)).cast("int")))
 
 

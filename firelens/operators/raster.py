@@ -21,8 +21,6 @@ STACK_COLUMNS = ("x", "y", "year", "month", "fire", "ndvi", "temperature", "prec
 STATIC_BANDS = ("elevation", "slope", "land_cover")
 # Fill values of the dated layers where a pixel-month has no value: no fire, and -9999 for the rest.
 LAYER_FILLS = {"fire": 0, "ndvi": SENTINEL, **{b: SENTINEL for b in WEATHER_BANDS}}
-# Largest pixel set broadcast to prefilter the dated layers: two ints per pixel, about 32 MB at this size.
-BROADCAST_PIXELS_MAX = 2_000_000
 
 # Offsets at which a pixel is the east, west, north and south neighbour of another pixel.
 _NEIGHBOUR_ROLES = (("c", 0, 0), ("e", -1, 0), ("w", 1, 0), ("n", 0, -1), ("s", 0, 1))
@@ -152,7 +150,7 @@ def fill_masked(df: DataFrame, fills: dict) -> DataFrame:
 
 
 def band_stack(static: DataFrame, fire_obs: DataFrame, veg_obs: DataFrame, weather_obs: DataFrame,
-               months: list[tuple[int, int]], pixel_bound: int | None = None) -> DataFrame:
+               months: list[tuple[int, int]], only_pixels: bool = False) -> DataFrame:
     """All bands on one row per pixel and month, before any row is dropped.
 
     Empty months and pixels without data get fire 0 and -9999 for NDVI and the
@@ -160,20 +158,16 @@ def band_stack(static: DataFrame, fire_obs: DataFrame, veg_obs: DataFrame, weath
     and NDVI composites join on the same keys, so the spine is shuffled once
     for both.
 
-    ``pixel_bound`` is an upper bound on the number of pixels in ``static``
-    that follows from parameters (tiles x points per tile for sampled pixels).
-    When given, the dated layers are semi-joined with the pixel set before
-    aggregating, so observations of other pixels are dropped before the
-    composites. Up to ``BROADCAST_PIXELS_MAX`` pixels the set is broadcast and
-    the layers are not shuffled for it; above that the semi-join shuffles.
+    With ``only_pixels``, observations of pixels outside ``static`` are dropped
+    before the composites by a broadcast semi-join. The pixel set is bounded by
+    geometry, not by the data: the study box holds at most 1,726 x 1,281 = 2.2
+    million target pixels of two integers each.
     """
     fire_obs, veg_obs = _in_months(fire_obs, months), _in_months(veg_obs, months)
     weather_obs = _in_months(weather_obs, months)
-    if pixel_bound is not None:
-        px = static.select("x", "y")
-        cells = static.select(F.col("weather_x").alias("x"), F.col("weather_y").alias("y")).distinct()
-        if pixel_bound <= BROADCAST_PIXELS_MAX:
-            px, cells = F.broadcast(px), F.broadcast(cells)
+    if only_pixels:
+        px = F.broadcast(static.select("x", "y"))
+        cells = F.broadcast(static.select(F.col("weather_x").alias("x"), F.col("weather_y").alias("y")).distinct())
         fire_obs = fire_obs.join(px, ["x", "y"], "left_semi")
         veg_obs = veg_obs.join(px, ["x", "y"], "left_semi")
         weather_obs = weather_obs.join(cells, ["x", "y"], "left_semi")

@@ -76,11 +76,10 @@ def class_weights(clean: DataFrame, label: str = LABEL) -> DataFrame:
 def row_weights(clean: DataFrame, label: str = LABEL) -> DataFrame:
     """Attaches each row's class weight.
 
-    The weights table has one row per class; adaptive execution sees its
-    measured size after the aggregate and broadcasts it, so the rows are not
-    shuffled.
+    The weights table has one row per class, whatever the data, so it is
+    broadcast and the rows are not shuffled.
     """
-    return clean.join(class_weights(clean, label).select(label, "weight"), label)
+    return clean.join(F.broadcast(class_weights(clean, label).select(label, "weight")), label)
 
 
 def dataset_summary(named: dict[str, DataFrame]) -> DataFrame:

@@ -318,16 +318,10 @@ def sampled_static(layers: Layers, n: int = POINTS_PER_TILE, seed: int = SEED) -
     return raster.static_pixels(sampled, layers.elevation_px, layers.landcover_px)
 
 
-def sampled_pixel_bound(n: int = POINTS_PER_TILE) -> int:
-    """Most pixels a tile sample can hold: tiles in the box times points per tile."""
-    nx, ny = grid.tile_counts(BOX)
-    return nx * ny * n
-
-
-def rows_from_static(layers: Layers, static: DataFrame, months, n: int = POINTS_PER_TILE) -> DataFrame:
+def rows_from_static(layers: Layers, static: DataFrame, months) -> DataFrame:
     """Sample rows of some months from precomputed static bands: stack, drop masked rows, label."""
     stacked = raster.band_stack(static, layers.fire_obs, layers.veg_obs, layers.weather_obs, months,
-                                pixel_bound=sampled_pixel_bound(n))
+                                only_pixels=True)
     return raster.finish_samples(raster.drop_masked(stacked))
 
 
@@ -340,7 +334,7 @@ def sample_rows(layers: Layers, months, n: int = POINTS_PER_TILE, seed: int = SE
     """
     ensure_checkpoint_dir(layers.elevation_px.sparkSession)
     static = sampled_static(layers, n, seed).checkpoint(eager=True)
-    return rows_from_static(layers, static, months, n)
+    return rows_from_static(layers, static, months)
 
 
 def build_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -364,10 +358,8 @@ def tile_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bbox_pixels(spark: SparkSession, data_dir: str, box=BBOX_QUERY) -> DataFrame:
     """Elevation pixels whose centre lies in a query rectangle (bounds inclusive)."""
-    px = load_table(spark, data_dir, "elevation_px")
-    return with_pixel_coords(px).where(
-        F.col("longitude").between(box[0], box[2]) & F.col("latitude").between(box[1], box[3])
-    ).select("x", "y", "elevation")
+    px = load_table(spark, data_dir, "elevation_px").where(grid.index_range(box))
+    return grid.bbox_filter(with_pixel_coords(px), box).select("x", "y", "elevation")
 
 
 def tile_sample(spark: SparkSession, data_dir: str, n: int = TILE_SAMPLE_N, seed: int = SEED) -> DataFrame:
@@ -391,10 +383,6 @@ def ledger_state(spark: SparkSession, data_dir: str) -> DataFrame:
 LEDGER_SCHEMA_DDL = "period STRING, status STRING, written_at TIMESTAMP"
 
 
-class StopAfterWrite(RuntimeError):
-    """Raised by the test hook that simulates a crash between a data write and its ledger write."""
-
-
 def _read_own_ledger(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(LEDGER_SCHEMA_DDL).parquet(path)
@@ -404,9 +392,16 @@ def _read_own_ledger(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def record_done(calendar: DataFrame, periods: list[str], ledger_path: str) -> None:
+    """Appends one ledger line per finished month."""
+    (calendar.where(F.col("period").isin(periods))
+     .select("period", F.lit(ledger_ops.DONE).alias("status"), F.current_timestamp().alias("written_at"))
+     .coalesce(1).write.mode("append").parquet(ledger_path))
+
+
 def incremental_build(spark: SparkSession, layers: Layers, base_ledger: DataFrame, store: str,
                       batch_months: int = 10, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR,
-                      n: int = POINTS_PER_TILE, seed: int = SEED, stop_after_write: int | None = None) -> DataFrame:
+                      n: int = POINTS_PER_TILE, seed: int = SEED) -> DataFrame:
     """Builds only the months not done yet, batch by batch, and records each batch after its data write.
 
     ``base_ledger`` holds the lines of earlier extractions; this job appends its
@@ -436,13 +431,9 @@ def incremental_build(spark: SparkSession, layers: Layers, base_ledger: DataFram
         static = spark.read.parquet(static_path)
     for i in range(0, len(pending), batch_months):
         batch = pending[i:i + batch_months]
-        write_month_partitions(rows_from_static(layers, static, batch, n), data_path)
-        if stop_after_write is not None and i // batch_months == stop_after_write:
-            raise StopAfterWrite(f"stopped after writing batch {i // batch_months}")
+        write_month_partitions(rows_from_static(layers, static, batch), data_path)
         labels = [f"{y:04d}-{m:02d}" for y, m in batch]
-        (calendar.where(F.col("period").isin(labels))
-         .select("period", F.lit(ledger_ops.DONE).alias("status"), F.current_timestamp().alias("written_at"))
-         .coalesce(1).write.mode("append").parquet(ledger_path))
+        record_done(calendar, labels, ledger_path)
         built.extend(labels)
     months = calendar.where(F.col("period").isin(built)).select("period")
     if not built:
@@ -454,9 +445,12 @@ def incremental_build(spark: SparkSession, layers: Layers, base_ledger: DataFram
                     F.coalesce("fires", F.lit(0)).cast("long").alias("fires")))
 
 
-def incremental_build_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Resumable backfill of every month the extraction ledger does not record as done."""
-    store = store or new_output_dir(spark, "backfill")
+def incremental_build_job(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Resumable backfill of every month the extraction ledger does not record as done.
+
+    ``store`` keeps the built months and their ledger; a restart with the same
+    folder goes on where the last run stopped.
+    """
     return incremental_build(spark, load_layers(spark, data_dir), load_table(spark, data_dir, "extract_ledger"),
                              store)
 

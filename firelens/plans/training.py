@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -185,17 +186,28 @@ def scenario_values(scenarios: DataFrame, name: str = SCENARIO_NAME) -> dict:
     return {c: rows[0][c] for c in risk.WEATHER_OVERRIDES}
 
 
-def scenario_risk_map(clean: DataFrame, scenario: dict, num_trees: int = DEFAULT_TREES,
-                      threshold: float = risk.RISK_THRESHOLD) -> ScenarioRisk:
-    """Trains a forest, imposes the scenario on every clean row, scores it and keeps likely-fire places.
+def scenario_points(model: PipelineModel, clean: DataFrame, scenario: dict, threshold: float = risk.RISK_THRESHOLD) -> DataFrame:
+    """Imposes the scenario on every clean row, scores it and keeps likely-fire places, in one stage without a shuffle."""
+    return risk.risk_filter(forest.forest_predict(model, risk.scenario_override(clean, scenario)), threshold=threshold)
+
 
-    Scoring is a single narrow stage (override, assemble, predict, filter) with
-    no shuffle; the summary and heat grid aggregate the kept places.
+def scenario_risk_map(clean: DataFrame, scenario: dict, num_trees: int = DEFAULT_TREES,
+                      threshold: float = risk.RISK_THRESHOLD, model: PipelineModel | None = None,
+                      out_dir: str | None = None) -> ScenarioRisk:
+    """Risk map of a scenario: the kept places, their count and maximum, and the heat grid.
+
+    Scores with ``model`` if one is given (a saved forest, loaded again), else
+    with a newly trained forest. Places and summary are stored below ``out_dir``
+    and read back, so callers neither score again nor see other rows than the
+    summary counted.
     """
-    model = forest.forest_train(forest.prepare(clean).train, num_trees)
-    scored = forest.forest_predict(model, risk.scenario_override(clean, scenario))
-    points = risk.risk_filter(scored, threshold=threshold)
-    return ScenarioRisk(points, risk.risk_summary(points), risk.heat_grid(points))
+    spark = clean.sparkSession
+    out_dir = out_dir or new_output_dir(spark, "risk-map")
+    model = model or forest.forest_train(forest.prepare(clean).train, num_trees)
+    scenario_points(model, clean, scenario, threshold).write.parquet(f"{out_dir}/points")
+    points = spark.read.parquet(f"{out_dir}/points")
+    risk.risk_summary(points).write.parquet(f"{out_dir}/summary")
+    return ScenarioRisk(points, spark.read.parquet(f"{out_dir}/summary"), risk.heat_grid(points))
 
 
 def scenario_risk(spark: SparkSession, data_dir: str, name: str = SCENARIO_NAME) -> DataFrame:

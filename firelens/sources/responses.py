@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firelens.session import ensure_checkpoint_dir
 
 # Property names in the responses and the sample-table columns they become.
 PROPERTY_COLUMNS = (("fuego", "fire"), ("ndvi", "ndvi"), ("temperatura", "temperature"),
@@ -84,21 +83,17 @@ def responses_to_samples(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     coordinates); missing or null properties are NULL and -9999 stays. The
     quarantine holds status-200 responses whose body is not a FeatureCollection.
     """
-    # Parsing the bodies is the expensive step. The narrow validity table (no bodies) is kept as a
-    # checkpoint, so the rows and the quarantine both reuse one parse of every body; only the winning
-    # bodies are parsed again, to explode their features.
-    ensure_checkpoint_dir(responses.sparkSession)
-    meta = with_validity(responses).checkpoint(eager=True)
-    winners = latest_usable(meta)
-    chosen = responses.join(winners.select("response_id"), "response_id", "left_semi")
+    # Bodies are by far the widest column and are never shuffled: there is at most one winner per tile
+    # and month of the calendar (48 x 288 ids), which is broadcast, and the quarantine is a plain filter.
+    winners = latest_usable(with_validity(responses))
+    chosen = responses.join(F.broadcast(winners.select("response_id")), "response_id", "left_semi")
     points = features_flatten(chosen, keep=("tile_id", "period"))
     rows = points.select(
         "tile_id", "period",
         F.substring("period", 1, 4).cast("int").alias("year"),
         F.substring("period", 6, 2).cast("int").alias("month"),
         *[c for c in SAMPLE_COLUMNS if c not in ("tile_id", "period", "year", "month")])
-    bad = meta.where((F.col("status") == 200) & ~F.col("usable")).select("response_id")
-    quarantine = (responses.join(bad, "response_id", "left_semi")
+    quarantine = (responses.where((F.col("status") == 200) & ~is_collection(parsed_body()))
                   .withColumn("reason", F.lit("body is not a FeatureCollection")))
     return rows, quarantine
 

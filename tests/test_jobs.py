@@ -226,21 +226,48 @@ def _stored(spark, path):
     return sorted(tuple(r) for r in read_sample_table(spark, path).collect())
 
 
-def test_incremental_build_recovers_after_stop(spark, sf0001, tmp_path):
-    layers = ex.load_layers(spark, sf0001)
-    ledger = load_table(spark, sf0001, "extract_ledger")
-    whole = str(tmp_path / "whole")
-    first = ex.incremental_build(spark, layers, ledger, whole)
-    pending = ex.pending_months(spark, sf0001).count()
-    assert first.count() == pending
-    assert ex.incremental_build(spark, layers, ledger, whole).count() == 0
-    broken = str(tmp_path / "broken")
-    with pytest.raises(ex.StopAfterWrite):
-        ex.incremental_build(spark, layers, ledger, broken, stop_after_write=1)
-    again = ex.incremental_build(spark, layers, ledger, broken)
-    assert again.count() == pending - 10
-    assert _stored(spark, broken) == _stored(spark, whole)
-    assert_same_bag(first, ex.INCREMENTAL_BUILD_SQL, sf0001)
+def test_incremental_build_recovers_after_stop(spark, sf001, tmp_path, monkeypatch):
+    """A crash between a data write and its ledger write leaves nothing behind once the job has run again."""
+    layers = ex.load_layers(spark, sf001)
+    ledger = load_table(spark, sf001, "extract_ledger").where("trim(period) < '2010-01'")
+    build = lambda store: ex.incremental_build(spark, layers, ledger, store, batch_months=3, first_year=2010, last_year=2010)
+    whole, broken = str(tmp_path / "whole"), str(tmp_path / "broken")
+    first = build(whole).collect()
+    assert len(first) == 12 and all(r.rows > 0 for r in first)
+    assert build(whole).count() == 0
+
+    record, calls = ex.record_done, []
+
+    def crash_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        record(*args)
+
+    monkeypatch.setattr(ex, "record_done", crash_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        build(broken)
+    monkeypatch.setattr(ex, "record_done", record)
+    done = {p: os.path.getmtime(p) for m in (1, 2, 3) for p in glob.glob(f"{broken}/samples/year=2010/month={m}/*.parquet")}
+    assert done
+    assert sorted(r.period for r in build(broken).collect()) == [f"2010-{m:02d}" for m in range(4, 13)]
+    assert {p: os.path.getmtime(p) for p in done} == done
+    assert _stored(spark, f"{broken}/samples") == _stored(spark, f"{whole}/samples") != []
+
+
+def test_saved_forest_gives_the_same_map_and_a_true_summary(spark, sf0001, tmp_path):
+    from pyspark.ml import PipelineModel
+    from firelens.operators import forest
+    clean = tr.clean_rows(spark, sf0001)
+    scenario = {"temperature": 305.0, "precipitation": 0.001, "wind_u": 3.5, "wind_v": None}
+    model = forest.forest_train(forest.prepare(clean).train, 5)
+    model.write().save(str(tmp_path / "model"))
+    one = tr.scenario_risk_map(clean, scenario, model=model)
+    two = tr.scenario_risk_map(clean, scenario, model=PipelineModel.load(str(tmp_path / "model")), out_dir=str(tmp_path / "map"))
+    points = [r.fire_probability for r in one.points.collect()]
+    assert sorted(one.points.collect()) == sorted(two.points.collect())
+    for summary in (one.summary.first(), spark.read.parquet(str(tmp_path / "map/summary")).first()):
+        assert (summary.points, summary.max_probability) == (len(points), max(points))
 
 
 def test_export_twice_leaves_one_copy(spark, sf001, tmp_path):

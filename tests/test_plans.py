@@ -66,12 +66,44 @@ def test_no_row_at_a_time_python(spark, sf001, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_scenario_scoring_is_one_narrow_stage(spark, sf001):
+def test_scenario_scoring_is_one_narrow_stage(spark, sf0001):
     """Override, assemble, predict and filter run in one narrow stage over the clean rows."""
-    plan = plan_text(tr.scenario_risk(spark, sf001))
+    from firelens.operators import forest
+    clean = tr.clean_rows(spark, sf0001)
+    model = forest.forest_train(forest.prepare(clean).train, 2)
+    plan = plan_text(tr.scenario_points(model, clean, {"temperature": 305.0}))
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize("job", [sp.row_weights, sp.risk_filter], ids=lambda f: f.__name__)
+def test_rows_are_not_shuffled_for_a_few_groups(spark, sf001, job):
+    """With automatic broadcasts off, as for large tables, the clean rows still meet the small side by a broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(job(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [ex.ndvi_composite, ex.weather_composite], ids=lambda f: f.__name__)
+def test_composites_shuffle_once(spark, sf001, job):
+    assert len(re.findall(r"\n\(\d+\) Exchange", plan_text(job(spark, sf001)))) == 1
+
+
+def test_response_bodies_are_not_shuffled(spark, sf001):
+    from firelens.sources.layers import load_table
+    from firelens.sources.responses import responses_to_samples
+    for part in responses_to_samples(load_table(spark, sf001, "sample_responses")):
+        for exchange in re.findall(r"\n\(\d+\) Exchange\s*\nInput[^\n]*", plan_text(part)):
+            assert "body" not in exchange
+
+
+def test_rectangle_reaches_the_scan(spark, sf001):
+    plan = plan_text(ex.bbox_pixels(spark, sf001))
+    assert "GreaterThanOrEqual(x," in plan and "LessThanOrEqual(y," in plan
+
+
 def test_month_spine_is_generated_without_a_join(spark, sf001):
     layers = ex.load_layers(spark, sf001)
     static = ex.sampled_static(layers)
@@ -80,18 +112,15 @@ def test_month_spine_is_generated_without_a_join(spark, sf001):
     assert "Generate" in spine
 
 
-def test_pixel_prefilter_same_rows_either_side_of_broadcast_bound(spark, sf001):
+def test_pixel_filter_keeps_all_rows(spark, sf001):
     layers = ex.load_layers(spark, sf001)
     static = ex.sampled_static(layers)
     months = [(2010, m) for m in range(1, 13)]
 
-    def stack(bound):
-        return raster.band_stack(static, layers.fire_obs, layers.veg_obs, layers.weather_obs, months,
-                                 pixel_bound=bound)
+    def stack(only_pixels):
+        return raster.band_stack(static, layers.fire_obs, layers.veg_obs, layers.weather_obs, months, only_pixels)
 
-    small, large = stack(1_000), stack(raster.BROADCAST_PIXELS_MAX + 1)
-    assert "BroadcastExchange" in plan_text(small)
-    assert sorted(small.collect()) == sorted(large.collect()) == sorted(stack(None).collect())
+    assert sorted(stack(True).collect()) == sorted(stack(False).collect()) != []
 
 
 def test_reading_some_months_prunes_partitions(spark, sf001, tmp_path):

@@ -202,6 +202,16 @@ def test_scenario_override_keeps_observed_on_null(spark):
     assert (r.scenario_id, r.temperature, r.precipitation, r.wind_v) == (1, 305.0, 0.01, 2.0)
 
 
+def test_csv_values_come_back_unchanged(spark, tmp_path):
+    """Made-up awkward values: outer blanks, line breaks, quotes, backslashes, empty, missing, not a number."""
+    values = [" a ", "", None, "two\nlines", 'say "no"', "back\\slash", "end\\", '"', "a,b", "\ttab", '\\"', "x\r\ny"]
+    rows = [(i, v, float("nan") if i == 1 else None if i == 2 else i / 7) for i, v in enumerate(values)]
+    schema = spark.createDataFrame([], "i int, s string, d double").schema
+    csv_io.write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "t"))
+    for back in (csv_io.read_csv(spark, str(tmp_path / "t"), schema), csv_io.read_csv_parts(spark, str(tmp_path), schema)):
+        assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, rows))
+
+
 def test_read_csv_parts_matches_by_name(spark, tmp_path):
     root = str(tmp_path / "parts")
     csv_io.write_csv(spark.createDataFrame([(1, "x")], "a int, b string"), f"{root}/p1")
