@@ -30,11 +30,11 @@ def canonical_url(url: Column | str) -> Column:
 
 
 def _headers(column: str) -> Column:
-    """Headers with names in lower case; the first of two that become equal stays."""
-    entries = F.transform(F.map_entries(F.coalesce(column, F.create_map().cast("map<string,string>"))),
+    """Headers with names in lower case; of two that become equal, the one whose own spelling sorts first stays."""
+    entries = F.transform(F.array_sort(F.map_entries(F.coalesce(column, F.create_map().cast("map<string,string>")))),
                           lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
-    names = F.transform(F.map_keys(F.coalesce(column, F.create_map().cast("map<string,string>"))), F.lower)
-    return F.map_from_entries(F.filter(entries, lambda e, i: F.array_position(names, e["key"]) == i + 1))
+    return F.map_from_entries(F.filter(
+        entries, lambda e, i: F.array_position(F.transform(entries, lambda x: x["key"]), e["key"]) == i + 1))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
