@@ -35,7 +35,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 _REMEMBERED = 600_000
 _SALTS = 64
 # Punctuation that a tokenizer keeps apart from the letters before it.
-_MARKS = b".,;:!?&$#%*"
+_MARKS = ".,;:!?&$#%*"
+# Below the first combining mark, letters have one form only, which normalisation leaves as it is.
+_COMBINING = "\u0300"
+# Byte-level vocabularies write each byte as one character: printable ones as themselves, the others from 256 on.
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class Run(NamedTuple):
@@ -123,18 +127,22 @@ def plan(counts: dict[int, int], capacity: int) -> list[Run]:
 
 def _encode(encoder, words: list[bytes]) -> list[bytes]:
     """Token ids of blank-free words, as bytes. Plain letters, with or without marks at their end, are most words;
-    the tokenizer would split them just there, so its vocabulary model takes them directly, which is much faster."""
-    model, marks, out, rest = encoder.model, {b"": b""}, {}, []
+    the tokenizer would split them just there, so its vocabulary model takes them directly, once per distinct stem."""
+    model, stems, marks, out, rest = encoder.model, {}, {"": b""}, {}, []
     for word in words:
-        lower = word.lower()
+        lower = word.decode().lower()
         stem = lower.rstrip(_MARKS)
         tail = lower[len(stem):]
-        if stem.isalpha():
-            if tail not in marks:
-                marks[tail] = array("I", encoder.encode(tail.decode(), add_special_tokens=False).ids).tobytes()
-            out[word] = array("I", [t.id for t in model.tokenize(stem.decode())]).tobytes() + marks[tail]
-        else:
+        if stem not in stems:
+            plain = stem.isalpha() and (stem.isascii() or max(stem) < _COMBINING)
+            stems[stem] = array("I", [t.id for t in model.tokenize(
+                stem if stem.isascii() else stem.encode().decode("latin-1").translate(_BYTE_LETTERS))]).tobytes() if plain else None
+        if stems[stem] is None:
             rest.append(word)
+            continue
+        if tail not in marks:
+            marks[tail] = array("I", encoder.encode(tail, add_special_tokens=False).ids).tobytes()
+        out[word] = stems[stem] + marks[tail]
     for at in range(0, len(rest), 10_000):
         some = rest[at:at + 10_000]
         coded = encoder.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)

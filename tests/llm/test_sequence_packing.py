@@ -36,7 +36,8 @@ def test_pieces_hold_the_tokenizers_ids(docs):
     from tokenizers import Tokenizer
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     texts = [None, "", " ", "The cat's hat, it'll do!", "Éá ΣΑΣ ß x y\x1cz\x85w　v", "a\tb\x0bc\x0cd\re\n\n f", "<|endoftext|> x",
-             "́ a ́b İstanbul 日本語 12 345", "word salad " * 4000, "same text", "same text", "up " * 63, "up " * 64, "up " * 65, "End. (word). A***b c!!? it's. É. IV, x;y a.b. U.S.A. ... n°5 <|endoftext|>. <|ENDOFTEXT|>"]
+             "́ a ́b İstanbul 日本語 12 345", "word salad " * 4000, "same text", "same text", "up " * 63, "up " * 64, "up " * 65,
+             "Ciónraíta, éñ! ÀÖØöÿ ŒŠž. ſƒȺ ÜBER Straße?? ªº Kelvin Åström ẞ ﬁn Ñandú*** Ελλάδα,", "End. (word). A***b c!!? it's. É. IV, x;y a.b. U.S.A. ... n°5 <|endoftext|>. <|ENDOFTEXT|>"]
     rows = pack(docs(texts, sequence_id=["clash"] * len(texts)), capacity=64).collect()
     pieces = defaultdict(dict)
     for r in rows:
