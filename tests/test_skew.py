@@ -7,8 +7,9 @@ reduce the hot key on the map side (a partial aggregate before the shuffle).
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
-from firelens.operators import composite, sampling
+from firelens.operators import components, composite, sampling
 from firelens.operators import detections as det
 from tests.test_plans import plan_text
 
@@ -59,3 +60,22 @@ def test_shuffle_ranks_split_a_large_group_of_identical_rows(spark):
     df = spark.createDataFrame(rows, "fire int, ndvi double").repartition(4)
     ranks = [r.shuffle_rank for r in sampling.seeded_shuffle(df).collect()]
     assert sorted(ranks) == list(range(1, N + 1))
+
+
+def test_links_of_a_large_star_are_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        # One centre, 0, has every link: once to each of 60,000 others.
+        links = spark.range(1, 60_001, 1, 16).select(F.lit(0).cast("long").alias("lo"), F.col("id").alias("hi"))
+        star = components._large_star(links)
+        assert {tuple(r) for r in star.collect()} == {(0, i) for i in range(1, 60_001)}
+        assert "skew=true" in plan_text(star)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
