@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
-
+# Keeps the state of streams on executor disks instead of in their heaps.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Shuffle partitions of a local session when none is given: a few per core of a laptop or test machine.
 LOCAL_SHUFFLE_PARTITIONS = 8
@@ -44,6 +45,7 @@ def build_session(master: str = "local[*]", app_name: str = "firelens",
         .config("spark.sql.optimizer.windowGroupLimitThreshold", "5000")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     )
     if shuffle_partitions is None and master.startswith("local"):
         shuffle_partitions = LOCAL_SHUFFLE_PARTITIONS

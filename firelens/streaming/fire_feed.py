@@ -24,6 +24,7 @@ from firelens.functions import fire_flag, nan_to_null, period_of_date, trim_spac
 from firelens.sources.layers import FIRE_OBS
 
 RESULT_COLUMNS = ("x", "y", "period", "detections", "fire", "last_ingested_at")
+STATE_VERSIONS = "x int, y int, period string, detections long, fire int, last_ingested_at timestamp, batch_id long"
 
 
 def monthly_state(detections: DataFrame) -> DataFrame:
@@ -61,13 +62,33 @@ def start_fire_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
-def read_fire_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current state: the newest version of every pixel-month key."""
-    versions = spark.read.parquet(table_dir)
-    latest = F.max_by(F.struct(*[F.col(c) for c in RESULT_COLUMNS[3:]]), "batch_id").alias("v")
+def _newest_versions(spark: SparkSession, table_dir: str, compact_dir: str | None) -> DataFrame:
+    versions = spark.read.schema(STATE_VERSIONS).parquet(table_dir)
+    if compact_dir:
+        base = spark.read.schema(STATE_VERSIONS).parquet(compact_dir)
+        merged = base.agg(F.max("batch_id")).first()[0]
+        versions = base.unionByName(versions.where(F.col("batch_id") > F.lit(-1 if merged is None else merged)))
+    latest = F.max_by(F.struct(*RESULT_COLUMNS[3:], "batch_id"), "batch_id").alias("v")
     return versions.groupBy("x", "y", "period").agg(latest).select("x", "y", "period", "v.*")
 
 
+def read_fire_state(spark: SparkSession, table_dir: str, compact_dir: str | None = None) -> DataFrame:
+    """Current state: the newest version of every pixel-month key.
+
+    With the folder of a ``compact_fire_state`` run, only that and the batches after it are read.
+    """
+    return _newest_versions(spark, table_dir, compact_dir).select(*RESULT_COLUMNS)
+
+
+def compact_fire_state(spark: SparkSession, table_dir: str, out_dir: str, earlier: str | None = None) -> None:
+    """Write the newest version of every key to the new folder ``out_dir``, starting from an ``earlier`` one if given.
+
+    The stream goes on undisturbed. Batch folders up to the newest one merged are no longer
+    needed by readers that pass ``out_dir``; removing them is left to the owner of the table.
+    """
+    _newest_versions(spark, table_dir, earlier).write.parquet(out_dir)
+
+
 def run_fire_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str,
                     files_per_trigger: int = 1) -> DataFrame:
     """Processes every file available now, then returns the current state table."""
