@@ -14,6 +14,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -22,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firelens.operators import metrics
-from firelens.operators.samples import FEATURES, LABEL
+from firelens.operators.samples import FEATURES, LABEL, row_weights
 from firelens.operators.sampling import SEED, oversample, shuffle_key, train_test_split
 
 MAX_DEPTH = 12
+WEIGHT = "weight"
 
 
 @dataclass
@@ -35,17 +37,19 @@ class PreparedData:
 
 
 def prepare(clean: DataFrame, seed: int = SEED, partitions: int | None = None,
-            split=train_test_split) -> PreparedData:
+            split=train_test_split, weighted: bool = False) -> PreparedData:
     """Split, then rebalance the training side only, then lay it out in seeded order.
 
     Splitting happens before oversampling, so no test row (or copy of one) can
     reach training. The layout uses ``partitions`` hash partitions of the
     seeded key (default: the session's shuffle partition count), so one
     configuration always yields the same forest, whatever the cluster size.
+    ``weighted`` balances the classes by a ``weight`` per row instead of copies.
     """
     partitions = partitions or int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     split_df = split(clean, seed=seed)
-    train = oversample(split_df.where(~F.col("is_test")).drop("is_test"))
+    train = split_df.where(~F.col("is_test")).drop("is_test")
+    train = row_weights(train) if weighted else oversample(train)
     train = (shuffle_key(train, seed).repartition(partitions, "shuffle_key")
              .sortWithinPartitions("shuffle_key"))
     test = split_df.where(F.col("is_test")).drop("is_test")
@@ -74,8 +78,18 @@ def model_inputs(df: DataFrame, features=FEATURES, label: str = LABEL) -> DataFr
 
 def forest_train(train: DataFrame, num_trees: int = 10, max_depth: int = MAX_DEPTH, seed: int = SEED,
                  weight_col: str | None = None) -> PipelineModel:
-    """Fits the forest; split statistics are computed by the executors, the trees live on the driver."""
-    return forest_pipeline(num_trees, max_depth, seed, weight_col).fit(model_inputs(train))
+    """Fits the forest; split statistics are computed by the executors, the trees live on the driver.
+
+    The fit reads its rows more than once, so they are kept while it runs unless the caller keeps them already.
+    """
+    held = train.is_cached
+    if not held:
+        train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return forest_pipeline(num_trees, max_depth, seed, weight_col).fit(model_inputs(train))
+    finally:
+        if not held:
+            train.unpersist()
 
 
 def tree_summary(model: PipelineModel) -> list[tuple[int, int, int]]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firelens.operators.ordered import running_sum
+from firelens.session import ensure_checkpoint_dir
 
 # Baseline decision threshold on the climatological fire share.
 BASELINE_THRESHOLD = 0.1
@@ -81,6 +82,23 @@ def roc_auc_from_counts(per: DataFrame, score: str = "score") -> DataFrame:
                     F.col("_num") / (F.col("_p").cast("double") * F.col("_n").cast("double"))).alias("auc"))
 
 
+def auc_pair(scored: DataFrame, score: str, label: str = "fire", prediction: str = "prediction") -> DataFrame:
+    """One row: ``auc`` ranks by ``score`` (ties count half), ``auc_hard`` by the hard 0/1 predictions.
+
+    The rows are counted once, by score and prediction, and the counts are kept as
+    a checkpoint; both values come from them, so the rows are scored only once.
+    """
+    ensure_checkpoint_dir(scored.sparkSession)
+    per = label_counts(scored, [score, prediction], label).checkpoint(eager=True)
+    by_score = per.groupBy(score).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+
+    def total(column, predicted):
+        return F.coalesce(F.sum(F.when(F.col(prediction) == predicted, F.col(column))), F.lit(0))
+
+    hard = per.select(balanced_accuracy(total("pos", 1), total("neg", 1), total("pos", 0), total("neg", 0))).scalar()
+    return roc_auc_from_counts(by_score, score).select("auc", hard.alias("auc_hard"))
+
+
 def class_report(df: DataFrame, label: str = "fire", prediction: str = "prediction",
                  names=CLASS_NAMES) -> DataFrame:
     """Precision, recall, F1 and support per class, then accuracy, macro and weighted averages."""

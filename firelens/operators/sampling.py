@@ -59,14 +59,17 @@ def shuffle_key(df: DataFrame, seed: int = SEED) -> DataFrame:
     return df.withColumn("shuffle_key", seeded_key(seed, *df.columns))
 
 
-def seeded_shuffle(df: DataFrame, seed: int = SEED) -> DataFrame:
+def seeded_shuffle(df: DataFrame, seed: int = SEED, keep=None) -> DataFrame:
     """Adds ``shuffle_rank`` 1..N: a reproducible permutation ordered by the seeded row hash.
 
+    The hash covers all columns; only those in ``keep`` (default: all) are then sorted and returned.
+
     Rows with equal hashes are identical rows, so their relative order cannot
     change the result; a row id breaks those ties only so that a large group of
     identical rows can still be split across range partitions. The rank is
     computed with a distributed running count, not a single-partition window.
     """
-    keyed = shuffle_key(df, seed).withColumn("_tie", F.monotonically_increasing_id())
+    keyed = (shuffle_key(df, seed).select(*(keep or df.columns), "shuffle_key")
+             .withColumn("_tie", F.monotonically_increasing_id()))
     ranked = global_rank(keyed, ["shuffle_key", "_tie"], "shuffle_rank")
     return ranked.drop("shuffle_key", "_tie")

@@ -308,8 +308,7 @@ def oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible permutation rank of the rebalanced training rows."""
-    return shuffle_rows(oversample_rows(training_rows(spark, data_dir))).select(
-        *ROW_ID, "copy_index", "shuffle_rank")
+    return shuffle_rows(oversample_rows(training_rows(spark, data_dir)), keep=(*ROW_ID, "copy_index"))
 
 
 def scenario_override(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,10 +330,7 @@ def f1_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of the baseline score, and of its hard predictions."""
-    scored = baseline_scored(spark, data_dir)
-    k = metrics.confusion(scored)
-    hard = k.select(metrics.balanced_accuracy(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))).scalar()
-    return metrics.roc_auc(scored, score="score").select("auc", hard.alias("auc_hard"))
+    return metrics.auc_pair(baseline_scored(spark, data_dir), "score")
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:

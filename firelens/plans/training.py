@@ -21,7 +21,8 @@ from firelens.grid import inside_box, tile_id_of
 from firelens.operators import forest, metrics, risk
 from firelens.operators.samples import clean_samples
 from firelens.operators.sampling import spatial_holdout_split
-from firelens.session import ensure_checkpoint_dir, new_output_dir
+from firelens.plans import extraction
+from firelens.session import new_output_dir
 from firelens.sources.csv_io import write_csv
 from firelens.sources.layers import load_table
 
@@ -73,11 +74,15 @@ _EVALUATION_SCHEMA = T.StructType([
     T.StructField("auc", T.DoubleType())])
 
 
-def _train_and_evaluate(spark: SparkSession, data: forest.PreparedData, num_trees: int) -> DataFrame:
+def _train_and_evaluate(spark: SparkSession, data: forest.PreparedData, num_trees: int,
+                        weight_col: str | None = None) -> DataFrame:
+    """One row of sizes and held-out scores; without training rows there is no forest, and the scores are NULL."""
     train = data.train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_rows = train.count()
-        model = forest.forest_train(train, num_trees)
+        if not train_rows:
+            return spark.createDataFrame([(num_trees, 0, data.test.count(), None, None)], _EVALUATION_SCHEMA)
+        model = forest.forest_train(train, num_trees, weight_col=weight_col)
         ev = forest.evaluate(model, data.test)
     finally:
         train.unpersist()
@@ -102,6 +107,19 @@ def spatial_train_evaluate(spark: SparkSession, data_dir: str, num_trees: int =
     return _train_and_evaluate(spark, data, num_trees)
 
 
+def weighted_train_evaluate(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
+    """Like ``train_evaluate``, but the classes are balanced by row weights instead of repeated fire rows."""
+    data = forest.prepare(clean_rows(spark, data_dir), weighted=True)
+    return _train_and_evaluate(spark, data, num_trees, forest.WEIGHT)
+
+
+def built_train_evaluate(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES,
+                         out_dir: str | None = None) -> DataFrame:
+    """From raw layers to a model: build and store the sample table, clean it, train on it and evaluate."""
+    built = extraction.build_samples(spark, data_dir, out_dir)
+    return _train_and_evaluate(spark, forest.prepare(clean_samples(built)), num_trees)
+
+
 def forest_class_report(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_TREES) -> DataFrame:
     """Per-class precision, recall, F1 and support of the forest's held-out predictions, with averages.
 
@@ -116,22 +134,8 @@ def forest_roc_auc(spark: SparkSession, data_dir: str, num_trees: int = DEFAULT_
 
     ``auc`` ranks by probability (ties count half); ``auc_hard`` ranks by the
     hard 0/1 predictions, which makes it equal to balanced accuracy.
-
-    The scored test rows are aggregated once, by probability and hard
-    prediction, and kept as a checkpoint; both values are computed from that
-    table, so the forest scores each test row once.
     """
-    scored = held_out_predictions(spark, data_dir, num_trees)
-    ensure_checkpoint_dir(spark)
-    per = metrics.label_counts(scored, ["fire_probability", "prediction"]).checkpoint(eager=True)
-    by_score = per.groupBy("fire_probability").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-
-    def total(column, predicted):
-        return F.coalesce(F.sum(F.when(F.col("prediction") == predicted, F.col(column))), F.lit(0))
-
-    hard = per.select(metrics.balanced_accuracy(total("pos", 1), total("neg", 1), total("pos", 0),
-                                                total("neg", 0))).scalar()
-    return metrics.roc_auc_from_counts(by_score, "fire_probability").select("auc", hard.alias("auc_hard"))
+    return metrics.auc_pair(held_out_predictions(spark, data_dir, num_trees), "fire_probability")
 
 
 _IMPORTANCE_SCHEMA = T.StructType([T.StructField("feature", T.StringType()),

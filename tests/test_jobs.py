@@ -1,12 +1,14 @@
 """Jobs without an exact SQL statement, checked by laws, brute force or exact round trips on sf0.01."""
 
 import glob
+import math
 import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firelens.functions import heat_band
 from firelens.operators import forest
 from firelens.plans import detections as dp
 from firelens.plans import extraction as ex
@@ -14,7 +16,7 @@ from firelens.plans import samples as sp
 from firelens.plans import training as tr
 from firelens.sources.layers import load_table
 from firelens.sources.samples_store import read_sample_table
-from firelens.streaming.fire_feed import read_fire_state, start_fire_stream, run_fire_stream
+from firelens.streaming.fire_feed import compact_fire_state, read_fire_state, run_fire_stream, start_fire_stream
 from tests.conftest import assert_same_bag, data_root, duck_rows
 
 
@@ -270,6 +272,41 @@ def test_saved_forest_gives_the_same_map_and_a_true_summary(spark, sf0001, tmp_p
         assert (summary.points, summary.max_probability) == (len(points), max(points))
 
 
+def test_scenario_heat_grid_matches_the_places(spark, sf0001):
+    sums = {}
+    for p in tr.scenario_risk(spark, sf0001).where("longitude IS NOT NULL").collect():
+        cell = math.floor((p.longitude + 92.5) / 0.05), math.floor((p.latitude - 7.0) / 0.05)
+        sums.setdefault(cell, []).append(p.fire_probability)
+    smooth = {(x, y): sum((2 - abs(i)) * (2 - abs(j)) * sum(sums.get((x + i, y + j), [])) for i in (-1, 0, 1) for j in (-1, 0, 1))
+              for x, y in sums}
+    cells = {(r.cell_x, r.cell_y): r for r in tr.scenario_heat_grid(spark, sf0001).collect()}
+    assert cells.keys() == sums.keys() and cells
+    for cell, r in cells.items():
+        assert (r.points, r.max_probability) == (len(sums[cell]), max(sums[cell]))
+        assert r.intensity == pytest.approx(smooth[cell] / max(smooth.values()))
+    assert {r.band for r in cells.values() if r.intensity == 1.0} == {heat_band_of(1.0, spark)}
+
+
+def heat_band_of(value, spark):
+    return spark.range(1).select(heat_band(F.lit(value))).first()[0]
+
+
+def test_weights_balance_the_classes_in_training(spark, sf001):
+    data = forest.prepare(tr.clean_rows(spark, sf001), weighted=True)
+    totals = {r.fire: r.total for r in data.train.groupBy("fire").agg(F.sum("weight").alias("total")).collect()}
+    assert totals[0] == pytest.approx(totals[1])
+    row = tr.weighted_train_evaluate(spark, sf001, 5).first()
+    assert (row.train_rows, row.test_rows) == (data.train.count(), data.test.count())
+    assert row.f1 > 0 and row.auc > 0.5
+
+
+def test_forest_on_the_built_table(spark, sf001, tmp_path):
+    row = tr.built_train_evaluate(spark, sf001, 5, str(tmp_path / "built")).first()
+    stored = sp.ops.clean_samples(read_sample_table(spark, str(tmp_path / "built")))
+    assert row.test_rows == forest.prepare(stored).test.count() > 0
+    assert row.f1 > 0 and row.auc > 0.5
+
+
 def test_export_twice_leaves_one_copy(spark, sf001, tmp_path):
     out = str(tmp_path / "export")
     sp.export_dataset(spark, sf001, out)
@@ -296,6 +333,7 @@ def test_stream_restart_does_not_double_count(spark, sf001, tmp_path):
     obs.where(t <= cut).write.parquet(f"{feed}/a")
     start_fire_stream(spark, feed, ck, state).awaitTermination()
     half = read_fire_state(spark, state).count()
+    compact_fire_state(spark, state, str(tmp_path / "compact-1"))
     obs.where(t > cut).write.parquet(f"{feed}/b")
     result = run_fire_stream(spark, feed, ck, state)
     assert half <= result.count()
@@ -304,7 +342,9 @@ def test_stream_restart_does_not_double_count(spark, sf001, tmp_path):
            "t21 > 325 AND lower(CAST(t21 AS VARCHAR)) <> 'nan' THEN 1 ELSE 0 END) AS INT) AS fire, "
            "MAX(ingested_at) AS last_ingested_at FROM fire_obs GROUP BY 1, 2, 3")
     assert_same_bag(result, sql, sf001)
-
+    assert_same_bag(read_fire_state(spark, state, str(tmp_path / "compact-1")), sql, sf001)
+    compact_fire_state(spark, state, str(tmp_path / "compact-2"), earlier=str(tmp_path / "compact-1"))
+    assert_same_bag(read_fire_state(spark, state, str(tmp_path / "compact-2")), sql, sf001)
 
 
 def test_split_shares_are_near_one_fifth(spark):

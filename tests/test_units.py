@@ -130,6 +130,12 @@ def test_pending_months_trims_labels(spark):
     assert pend.where("period = '2002-02'").count() == 1
 
 
+def test_class_filter_keeps_one_class(spark):
+    df = spark.createDataFrame([(0, "a"), (1, "b"), (None, "c"), (1, "d")], "fire int, name string")
+    assert sorted(r.name for r in sops.class_filter(df, 1).collect()) == ["b", "d"]
+    assert [r.name for r in sops.class_filter(df, 0).collect()] == ["a"]
+
+
 def test_class_weights_and_row_weights_sum(spark):
     df = spark.createDataFrame([(0,)] * 90 + [(1,)] * 10, "fire int")
     w = {r.fire: r.weight for r in sops.class_weights(df).collect()}
