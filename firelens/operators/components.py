@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firelens.functions import fire_flag
 from firelens.operators.composite import fire_composite
-from firelens.session import ensure_checkpoint_dir, new_output_dir
+from firelens.session import ensure_checkpoint_dir
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -30,29 +30,29 @@ def _directed(canon: DataFrame) -> DataFrame:
         canon.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
 
 
-def _stored(minima: DataFrame) -> DataFrame:
-    """The smallest neighbour per node, written and read back.
+def _smallest_neighbours(directed: DataFrame) -> DataFrame:
+    """The smallest neighbour ``m`` of every node ``u``.
 
-    The centre of a large component has most of the links. Joined straight after
-    its aggregation, the links would reuse that shuffle, which adaptive execution
-    may not split; with a table of known size it splits the centre or broadcasts.
+    The centre of a large component has most of the links. Grouped by ``u`` itself, the
+    result would join the links without a shuffle of its own, and adaptive execution splits
+    a large key only where both sides have one. Grouping by the inverted bits of ``u``
+    costs a shuffle of one row per node and leaves the centre splittable.
     """
-    path = new_output_dir(minima.sparkSession, "smallest-neighbours")
-    minima.write.parquet(path)
-    return minima.sparkSession.read.parquet(path)
+    return (directed.groupBy(F.bitwise_not("u").alias("inverted")).agg(F.min("v").alias("m"))
+            .select(F.bitwise_not("inverted").alias("u"), "m"))
 
 
 def _large_star(canon: DataFrame) -> DataFrame:
     """Every node links its larger neighbours to the smallest node of its neighbourhood."""
     d = _directed(canon)
-    m = _stored(d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+    m = _smallest_neighbours(d).withColumn("m", F.least("m", "u"))
     return _canonical(d.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(canon: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
     d = _directed(canon).where(F.col("v") < F.col("u"))
-    m = _stored(d.groupBy("u").agg(F.min("v").alias("m")))
+    m = _smallest_neighbours(d)
     linked = d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _canonical(linked.unionByName(own))
