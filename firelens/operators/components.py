@@ -30,29 +30,31 @@ def _directed(canon: DataFrame) -> DataFrame:
         canon.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
 
 
-def _smallest_neighbours(directed: DataFrame) -> DataFrame:
+def _smallest_neighbours(directed: DataFrame, split_hubs: bool) -> DataFrame:
     """The smallest neighbour ``m`` of every node ``u``.
 
     The centre of a large component has most of the links. Grouped by ``u`` itself, the
     result would join the links without a shuffle of its own, and adaptive execution splits
     a large key only where both sides have one. Grouping by the inverted bits of ``u``
-    costs a shuffle of one row per node and leaves the centre splittable.
+    costs a shuffle of one row per node and leaves the centre splittable (``split_hubs``).
     """
+    if not split_hubs:
+        return directed.groupBy("u").agg(F.min("v").alias("m"))
     return (directed.groupBy(F.bitwise_not("u").alias("inverted")).agg(F.min("v").alias("m"))
             .select(F.bitwise_not("inverted").alias("u"), "m"))
 
 
-def _large_star(canon: DataFrame) -> DataFrame:
+def _large_star(canon: DataFrame, split_hubs: bool = False) -> DataFrame:
     """Every node links its larger neighbours to the smallest node of its neighbourhood."""
     d = _directed(canon)
-    m = _smallest_neighbours(d).withColumn("m", F.least("m", "u"))
+    m = _smallest_neighbours(d, split_hubs).withColumn("m", F.least("m", "u"))
     return _canonical(d.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
-def _small_star(canon: DataFrame) -> DataFrame:
+def _small_star(canon: DataFrame, split_hubs: bool = False) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
     d = _directed(canon).where(F.col("v") < F.col("u"))
-    m = _smallest_neighbours(d)
+    m = _smallest_neighbours(d, split_hubs)
     linked = d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _canonical(linked.unionByName(own))
@@ -64,16 +66,17 @@ def _fingerprint(canon: DataFrame):
     return row["n"], row["h"]
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, split_hubs: bool = False) -> DataFrame:
     """Component of every vertex: ``(id, component)`` where ``component`` is the smallest id in it.
 
     ``vertices`` has a ``id`` column, ``edges`` has ``a`` and ``b`` (undirected).
+    ``split_hubs`` lets several tasks share the links of one node, for one more shuffle a step.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     canon = _canonical(edges).checkpoint(eager=True)
     last, now = None, _fingerprint(canon)
     while now != last:
-        canon = _small_star(_large_star(canon)).checkpoint(eager=True)
+        canon = _small_star(_large_star(canon, split_hubs), split_hubs).checkpoint(eager=True)
         last, now = now, _fingerprint(canon)
     roots = _directed(canon).groupBy("u").agg(F.min("v").alias("m"))
     return (vertices.select("id").join(roots, vertices["id"] == roots["u"], "left")
@@ -145,7 +148,7 @@ def fire_events(fire_obs: DataFrame) -> DataFrame:
         F.col("rid").alias("a"), (F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"),
         (F.col("d") + F.col("dt")).alias("d"))
     edges = probes.join(v.select("x", "y", "d", F.col("rid").alias("b")), ["x", "y", "d"])
-    comp = connected_components(runs.select(F.col("rid").alias("id")), edges.select("a", "b"))
+    comp = connected_components(runs.select(F.col("rid").alias("id")), edges.select("a", "b"), split_hubs=True)
     return (v.join(comp, v["rid"] == comp["id"]).drop(comp["id"]).groupBy("component")
             .agg(F.min("obs_date").alias("start_date"), F.max("obs_date").alias("end_date"),
                  F.count_distinct("x", "y").cast("long").alias("pixels"),

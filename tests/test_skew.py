@@ -73,7 +73,7 @@ def test_links_of_a_large_star_are_split(spark):
             spark.conf.set(key, value)
         # One centre, 0, has every link: once to each of 60,000 others.
         links = spark.range(1, 60_001, 1, 16).select(F.lit(0).cast("long").alias("lo"), F.col("id").alias("hi"))
-        star = components._large_star(links)
+        star = components._large_star(links, split_hubs=True)
         assert {tuple(r) for r in star.collect()} == {(0, i) for i in range(1, 60_001)}
         assert "skew=true" in plan_text(star)
     finally:
