@@ -227,7 +227,7 @@ def late_fire_months(spark: SparkSession, data_dir: str, store: str | None = Non
     months = [(r["year"], r["month"]) for r in report.select("year", "month").collect()]
     if months:
         write_month_partitions(sample_rows(layers, sorted(months)),
-                               f"{store or new_output_dir(spark, 'late-rebuild')}/samples")
+                               f"{store or new_output_dir(spark, 'late-rebuild')}/samples", months)
     return report.drop("year", "month")
 
 

@@ -22,7 +22,7 @@ from firelens.operators import composite, raster
 from firelens.session import ensure_checkpoint_dir, new_output_dir
 from firelens.sources import ledger as ledger_ops
 from firelens.sources.layers import layer_scan_report, load_table
-from firelens.sources.samples_store import read_months, read_sample_table, write_month_partitions
+from firelens.sources.samples_store import read_if_present, read_months, read_sample_table, write_month_partitions
 
 # Query rectangle of the bbox_pixels report: lon -92.2..-90.5, lat 7.5..9.0, bounds inclusive.
 BBOX_QUERY = (-92.2, 7.5, -90.5, 9.0)
@@ -342,7 +342,7 @@ def build_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Builds the sample table for 2002-01..2025-12, writes it partitioned by year and month, reads it back."""
     out_dir = out_dir or new_output_dir(spark, "samples")
     rows = sample_rows(load_layers(spark, data_dir), calendar_months(), n=n, seed=seed)
-    write_month_partitions(rows, out_dir)
+    write_month_partitions(rows, out_dir, calendar_months())
     return read_sample_table(spark, out_dir)
 
 
@@ -383,15 +383,6 @@ def ledger_state(spark: SparkSession, data_dir: str) -> DataFrame:
 LEDGER_SCHEMA_DDL = "period STRING, status STRING, written_at TIMESTAMP"
 
 
-def _read_own_ledger(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LEDGER_SCHEMA_DDL).parquet(path)
-    except Exception as exc:  # a first run has no ledger folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def record_done(calendar: DataFrame, periods: list[str], ledger_path: str) -> None:
     """Appends one ledger line per finished month."""
     (calendar.where(F.col("period").isin(periods))
@@ -414,7 +405,7 @@ def incremental_build(spark: SparkSession, layers: Layers, base_ledger: DataFram
     data_path, ledger_path = f"{store}/samples", f"{store}/ledger"
     calendar = month_calendar(spark, first_year, last_year)
     ledger = base_ledger.select("period", "status")
-    own = _read_own_ledger(spark, ledger_path)
+    own = read_if_present(spark, ledger_path, LEDGER_SCHEMA_DDL)
     if own is not None:
         ledger = ledger.unionByName(own.select("period", "status"))
     # The pending list is bounded by the calendar (at most 12 per year), so it is
@@ -431,7 +422,7 @@ def incremental_build(spark: SparkSession, layers: Layers, base_ledger: DataFram
         static = spark.read.parquet(static_path)
     for i in range(0, len(pending), batch_months):
         batch = pending[i:i + batch_months]
-        write_month_partitions(rows_from_static(layers, static, batch), data_path)
+        write_month_partitions(rows_from_static(layers, static, batch), data_path, batch)
         labels = [f"{y:04d}-{m:02d}" for y, m in batch]
         record_done(calendar, labels, ledger_path)
         built.extend(labels)

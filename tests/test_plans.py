@@ -126,10 +126,25 @@ def test_pixel_filter_keeps_all_rows(spark, sf001):
 def test_reading_some_months_prunes_partitions(spark, sf001, tmp_path):
     from firelens.sources.samples_store import read_months, write_month_partitions
     layers = ex.load_layers(spark, sf001)
-    write_month_partitions(ex.sample_rows(layers, [(2010, m) for m in range(1, 13)]), str(tmp_path))
+    year = [(2010, m) for m in range(1, 13)]
+    write_month_partitions(ex.sample_rows(layers, year), str(tmp_path), year)
     some = read_months(spark, str(tmp_path), [(2010, 2), (2010, 7)])
     plan = plan_text(some)
     (scan,) = [b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Scan parquet")]
     pruned = re.search(r"PartitionFilters: \[(.*)\]", scan).group(1)
     assert "year" in pruned and "month" in pruned and "201002" in pruned and "201007" in pruned
     assert sorted({r.month for r in some.collect()}) == [2, 7]
+
+
+def test_a_month_rebuilt_without_rows_is_empty(spark, tmp_path):
+    from firelens.sources.samples_store import SAMPLE_TABLE, read_sample_table, write_month_partitions
+    path = str(tmp_path / "samples")
+    # Made-up rows: pixel, year and month are all that the store looks at.
+    rows = lambda *keys: spark.createDataFrame(
+        [tuple(dict(x=x, y=1, year=2010, month=m).get(c) for c in SAMPLE_TABLE.names) for x, m in keys], SAMPLE_TABLE)
+    stored = lambda: sorted((r.x, r.month) for r in read_sample_table(spark, path).collect())
+    write_month_partitions(rows((1, 1), (2, 2), (3, 3)), path, [(2010, 1), (2010, 2), (2010, 3)])
+    write_month_partitions(rows((4, 2)), path, [(2010, 1), (2010, 2), (2010, 4)])
+    assert stored() == [(3, 3), (4, 2)]
+    write_month_partitions(rows((5, 1)), path, [(2010, 1)])
+    assert stored() == [(3, 3), (4, 2), (5, 1)]
