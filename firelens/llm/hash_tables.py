@@ -31,9 +31,9 @@ def shard_count(spark: SparkSession) -> int:
     return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each key; grows with the key, so sorted keys stay sorted by shard."""
-    return (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
+def shard_of(keys: np.ndarray, shards: int, bits: int = 32) -> np.ndarray:
+    """Shard of each key, from its first ``bits`` bits; grows with the key, so sorted keys stay sorted by shard."""
+    return (((keys >> np.uint64(64 - bits)) * np.uint64(shards)) >> np.uint64(bits)).astype(np.int64)
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -86,6 +86,7 @@ class HashTable:
     folder: str
     shards: int
     dtypes: tuple[str, ...] = ()
+    shard_bits: int = 32
 
     def _file(self, shard: int) -> tuple[pafs.FileSystem, str]:
         uri = self.folder if urlparse(self.folder).scheme else f"file://{self.folder}"
@@ -119,7 +120,7 @@ class HashTable:
         """For sorted keys: whether each is in the table, and its values (0 where it is not)."""
         found = np.zeros(len(keys), bool)
         values = [np.zeros(len(keys), t) for t in self.dtypes]
-        owner = shard_of(keys, self.shards)
+        owner = shard_of(keys, self.shards, self.shard_bits)
         cuts = np.flatnonzero(np.diff(owner)) + 1
         for a, b in zip([0, *cuts], [*cuts, len(keys)]):
             columns = self._columns(int(owner[a])) if b > a else None

@@ -1,22 +1,28 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark and scored from memory-mapped tables.
+"""Interpolated modified Kneser-Ney language model, counted in Spark and scored from memory-mapped tables.
 
 Training makes tables of sorted hash arrays on shared storage:
 
-* ``pairs``: every distinct pair of neighbouring tokens with its count (in one
-  byte; the few counts that need more are in ``frequent``);
+* per length from two tokens to the model's order: every distinct n-gram with its
+  count, and for three tokens or more every distinct context (the n-gram without
+  its last token) with what follows it;
 * ``words``: every distinct token with its count, the number of different
-  tokens before it, and how many of its followers were seen once, twice or more.
+  tokens before it, and what follows it.
 
-They hold counts of the whole training corpus and grow with it. Workers map the
+What follows a context is the sum of its n-grams' counts and how many of them are
+one, two or more. Most counts fit into one byte; the others are in tables of their own.
+
+The tables hold counts of the whole training corpus and grow with it. Workers map the
 files while scoring, so no table passes through the driver or into the memory
-of a task. A text is scored as its tokens followed by one end token; the first
-token follows a start marker. The probability of token ``w`` after ``u`` is
+of a task. A text is scored as its tokens followed by one end token; start markers
+stand before it, one less than the order. The probability of token ``w`` after the context ``u`` is
 
     max(c(u w) - D(c), 0) / c(u)  +  gamma(u) * lower(w)
 
-where ``lower`` is the same discounted estimate over the number of different
-predecessors of ``w``, interpolated with the uniform distribution over the
-vocabulary and one unknown token. Discounts are those of Chen and Goodman (1999).
+where ``lower`` is the same discounted estimate after the context without its first
+token. For n-grams below the order, ``c`` is the number of different tokens before them,
+except that those at the start of a text keep their count. The estimate without
+context is interpolated with the uniform distribution over the vocabulary and one
+unknown token. Discounts are those of Chen and Goodman (1999), for each length its own.
 """
 
 from __future__ import annotations
@@ -31,49 +37,151 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firelens.llm.hash_tables import BLOCK_SCHEMA, HashTable, block_batch, blocks, shard_count, shard_of, summed, unpack
+from firelens.llm.hash_tables import HashTable, blocks, pack, shard_count, shard_of, summed, unpack
 from firelens.llm.tokens import mix, slices, word_hashes
 from firelens.session import new_output_dir
 
+ORDER = 3
 START, END = np.uint64(1), np.uint64(xxhash.xxh64_intdigest(b" end "))
 _FLUSH = 6_000_000
-_PAIR = (np.uint64, np.uint64, np.uint32)
 _BYTE = 255
-_WORD = (np.uint64, np.int64, np.uint32, np.uint32, np.uint32, np.uint32)
+_SCHEMA = "shard int, tokens binary, data binary, kinds array<long>"
+_WORD = (np.uint64, np.int64, np.uint32, np.int64, np.uint32, np.uint32, np.uint32)
+# So many first bits of a key choose its shard; n-grams of one context have them in common.
+_SHARD_BITS = 20
+_SHARED = np.uint64((1 << _SHARD_BITS) - 1 << 64 - _SHARD_BITS)
 
 
 @dataclass(frozen=True)
-class Model:
-    """Tables and totals of a trained model."""
+class Level:
+    """Tables of the n-grams of one length; ``contexts`` and ``busy`` stay empty for pairs, whose contexts are words."""
 
-    pairs: HashTable
+    counts: HashTable
     frequent: HashTable
+    contexts: HashTable
+    busy: HashTable
+
+    @classmethod
+    def inside(cls, folder: str, shards: int) -> Level:
+        return cls(*(HashTable(f"{folder}/{name}", shards, dtypes, _SHARD_BITS) for name, dtypes in (
+            ("counts", ("<u1",)), ("frequent", ("<i8",)), ("contexts", ("<u1",)), ("busy", ("<i8", "<u4", "<u4", "<u4")))))
+
+    def write_counts(self, shard: int, keys: np.ndarray, n: np.ndarray) -> None:
+        many = n >= _BYTE
+        self.counts.write(shard, keys, np.minimum(n, _BYTE))
+        self.frequent.write(shard, keys[many], n[many])
+
+    def write_contexts(self, shard: int, keys: np.ndarray, total: np.ndarray, once: np.ndarray, twice: np.ndarray, more: np.ndarray) -> None:
+        """A context with few n-grams, none of them seen more than twice, is one byte."""
+        many = (more > 0) | (once > 15) | (twice > 14)
+        self.contexts.write(shard, keys, np.where(many, _BYTE, once + 16 * twice))
+        self.busy.write(shard, keys[many], *(c[many] for c in (total, once, twice, more)))
+
+    def find_counts(self, keys: np.ndarray) -> np.ndarray:
+        keys, back = np.unique(keys, return_inverse=True)
+        n = self.counts.find(keys)[1][0].astype(np.int64)
+        many = np.flatnonzero(n == _BYTE)
+        n[many] = self.frequent.find(keys[many])[1][0]
+        return n[back]
+
+    def find_contexts(self, keys: np.ndarray) -> list[np.ndarray]:
+        keys, back = np.unique(keys, return_inverse=True)
+        code = self.contexts.find(keys)[1][0].astype(np.int64)
+        once, twice = code % 16, code // 16
+        found, many = [once + 2 * twice, once, twice, np.zeros_like(code)], np.flatnonzero(code == _BYTE)
+        for column, value in zip(found, self.busy.find(keys[many])[1]):
+            column[many] = value
+        return [c[back] for c in found]
+
+
+@dataclass(frozen=True)
+class Model:
+    """Tables and totals of a trained model; ``levels`` and ``discounts`` begin with pairs."""
+
+    levels: tuple[Level, ...]
     words: HashTable
     tokens: int
     vocabulary: int
     distinct_pairs: int
-    texts: int
-    discounts: tuple[float, float, float]
+    discounts: tuple[tuple[float, float, float], ...]
     lower_discounts: tuple[float, float, float]
     lower_rest: float
 
 
-def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Token hashes of all texts, a start marker before each and an end token after, and where each text starts."""
+def _tokens(texts: list[bytes | None], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token hashes of all texts, ``order - 1`` start markers before each and an end token after, and where each text starts."""
     split = [(t or b"").lower().split() for t in texts]
-    ends = np.cumsum([len(w) + 2 for w in split])
+    ends = np.cumsum([len(w) + order for w in split])
     out = np.empty(ends[-1], np.uint64)
     starts = np.r_[0, ends[:-1]]
     inside = np.ones(len(out), bool)
-    inside[starts] = inside[ends - 1] = False
+    for i in range(order - 1):
+        inside[starts + i], out[starts + i] = False, START
+    inside[ends - 1], out[ends - 1] = False, END
     out[inside] = word_hashes([w for words in split for w in words])
-    out[starts], out[ends - 1] = START, END
     return out, starts
 
 
-def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Key of a pair; it varies with both tokens, so that the pairs of a frequent one lie in all shards."""
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after)
+def _windows(tokens: np.ndarray, length: int) -> list[np.ndarray]:
+    """First, second, ... token of every run of ``length`` tokens."""
+    return [tokens[i:len(tokens) - length + 1 + i] for i in range(length)]
+
+
+def _keys(gram: list[np.ndarray]) -> np.ndarray:
+    """Keys of n-grams, given as one column per place.
+
+    The key of a pair varies with both tokens, so that the pairs of a frequent one lie in all
+    shards. A longer n-gram lies in the shard of its context, which is counted there.
+    """
+    total = gram[0]
+    for column in gram[1:]:
+        total = total * np.uint64(0x9E3779B97F4A7C15) + column
+    key = mix(total)
+    return key if len(gram) < 3 else (_keys(gram[:-1]) & _SHARED) | (key >> np.uint64(_SHARD_BITS))
+
+
+def _distinct(gram: list[np.ndarray], *counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Keys of the distinct n-grams in order, the n-grams, and the sums of their counts."""
+    keys = _keys(gram)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[first], [c[order[first]] for c in gram], [np.add.reduceat(c[order], first, dtype=np.int64) for c in counts]
+
+
+def _gram_blocks(keys: np.ndarray, gram: list[np.ndarray], counts: list[np.ndarray], shards: int) -> list[tuple[int, bytes, bytes]]:
+    """Per shard its distinct tokens, the most frequent first, and the n-grams as numbers of these tokens.
+
+    Numbers are cut into bytes, of which the upper ones are mostly zero, and n-grams with the same
+    first tokens stand together, so a block compresses to a third of the hashes in it.
+    """
+    owner = shard_of(keys, shards, _SHARD_BITS)
+    cuts = [0, *(np.flatnonzero(np.diff(owner)) + 1), len(owner)]
+    rows = []
+    for a, b in zip(cuts, cuts[1:]):
+        tokens, number, n = np.unique(np.concatenate([c[a:b] for c in gram]), return_inverse=True, return_counts=True)
+        by_count = np.argsort(-n, kind="stable")
+        rank = np.empty(len(tokens), np.uint32)
+        rank[by_count] = np.arange(len(tokens), dtype=np.uint32)
+        number = rank[number].reshape(len(gram), b - a)
+        order = np.argsort((number[0].astype(np.uint64) << np.uint64(32)) | number[1])
+        digits = [(column[order] >> np.uint32(shift)).astype(np.uint8) for column in number for shift in (24, 16, 8, 0)]
+        rows.append((int(owner[a]), pack(tokens[by_count]), pack(*digits, *(c[a:b][order].astype(np.uint32) for c in counts))))
+    return rows
+
+
+def _read_grams(tokens: bytes, data: bytes, length: int) -> list[np.ndarray]:
+    """The n-grams and both their counts from a block."""
+    (known,) = unpack(tokens, np.uint64)
+    *digits, c, n = unpack(data, *[np.uint8] * (4 * length), np.uint32, np.uint32)
+    return [*(known[np.stack(digits[i:i + 4][::-1], axis=1).view("<u4")[:, 0]] for i in range(0, 4 * length, 4)), c, n]
+
+
+def _batch(rows: list[tuple[int, bytes | None, bytes]], kinds: list[int]) -> dict[str, pa.Array]:
+    """Columns of ``_SCHEMA``; the first row has the ``kinds``, so that their sum counts them once."""
+    shard, tokens, data = zip(*rows)
+    return {"shard": pa.array(shard, pa.int32()), "tokens": pa.array(tokens, pa.binary()), "data": pa.array(data, pa.binary()),
+            "kinds": pa.array([kinds] + [[0] * len(kinds)] * (len(rows) - 1), pa.list_(pa.int64()))}
 
 
 def _discounts(n: list[int]) -> tuple[float, float, float]:
@@ -82,31 +190,30 @@ def _discounts(n: list[int]) -> tuple[float, float, float]:
     return tuple(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.0), float(k)) if n[k - 1] else k * 0.5 for k in (1, 2, 3))
 
 
-def train(docs: DataFrame, trained_on: Column | None = None) -> Model:
-    """Count the texts of ``docs`` for which ``trained_on`` holds (all by default); a null text is an empty one."""
+def train(docs: DataFrame, trained_on: Column | None = None, order: int = ORDER) -> Model:
+    """Count the texts of ``docs`` for which ``trained_on`` holds (all by default); a null text is an empty one.
+
+    ``order`` is the length of the longest n-grams: a token is predicted from the ``order - 1`` before it.
+    """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
     shards, folder = shard_count(spark), new_output_dir(spark, "language-model")
-    pairs = HashTable(f"{folder}/pairs", shards, ("<u1",))
-    frequent = HashTable(f"{folder}/frequent", shards, ("<i8",))
-    words = HashTable(f"{folder}/words", shards, ("<i8", "<u4", "<u4", "<u4", "<u4"))
+    levels = tuple(Level.inside(f"{folder}/{k}-grams", shards) for k in range(2, order + 1))
+    words = HashTable(f"{folder}/words", shards, ("<i8", "<u4", "<i8", "<u4", "<u4", "<u4"))
     chosen = docs if trained_on is None else docs.where(trained_on)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush():
-            tokens = np.concatenate(held)
-            real = np.flatnonzero(tokens[1:] != START)
-            keys = _pair_keys(tokens[:-1][real], tokens[1:][real])
-            keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-            at, owner = real[first], shard_of(keys, shards)
-            # Within a shard, pairs with the same first token stand together and compress well.
-            order = np.argsort((owner.astype(np.uint64) << np.uint64(40)) | (tokens[at] >> np.uint64(24)))
-            at = at[order]
-            return block_batch(list(blocks(owner[order], [tokens[at], tokens[at + 1], n[order].astype(np.uint32)])))
+            gram = _windows(np.concatenate(held), order)
+            real = gram[-1] != START
+            keys, gram, (n,) = _distinct([c[real] for c in gram], np.ones(np.count_nonzero(real), np.uint8))
+            return pa.RecordBatch.from_pydict(_batch(_gram_blocks(keys, gram, [n, n], shards), []))
 
         for part in slices(batches):
-            held.append(_tokens(part.column("text").to_pylist())[0])
+            held.append(_tokens(part.column("text").to_pylist(), order)[0])
             size += len(held[-1])
             if size > _FLUSH:
                 yield flush()
@@ -114,50 +221,56 @@ def train(docs: DataFrame, trained_on: Column | None = None) -> Model:
         if held:
             yield flush()
 
-    def merge_pairs(group: pa.Table) -> pa.Table:
-        parts = [unpack(d, *_PAIR) for d in group.column("data").to_pylist()]
-        before, after, n = (np.concatenate([p[i] for p in parts]) for i in range(3))
-        keys = _pair_keys(before, after)
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        n = np.add.reduceat(n[order].astype(np.int64), first)
-        before, after, keys = before[order[first]], after[order[first]], keys[first]
-        shard, many = group.column("shard")[0].as_py(), n >= _BYTE
-        pairs.write(shard, keys, np.minimum(n, _BYTE))
-        frequent.write(shard, keys[many], n[many])
-        # Per token: count and predecessors as the second of a pair, kinds of followers as the first.
-        none = np.zeros(len(n), np.int64)
-        one = none + 1
-        tokens, columns = summed(np.concatenate([after, before]), [
-            np.concatenate(c) for c in ((n, none), (one, none), (none, n == 1), (none, n == 2), (none, n > 2))])
-        rows = list(blocks(shard_of(tokens, shards), [tokens, *(c.astype(t) for c, t in zip(columns, _WORD[1:]))]))
-        kinds = [[int((n == k).sum()) for k in (1, 2, 3, 4)]] + [[0] * 4] * (len(rows) - 1)
-        return pa.table({"shard": pa.array([r[0] for r in rows], pa.int32()),
-                         "data": pa.array([r[1] for r in rows], pa.binary()),
-                         "kinds": pa.array(kinds, pa.list_(pa.int64()))})
+    def merge_grams(length: int):
+        """Store the n-grams of one length and hand on those one token shorter, with both their counts:
+        that of the model and that in the texts."""
+
+        def merge(group: pa.Table) -> pa.Table:
+            parts = [_read_grams(*row, length) for row in zip(group.column("tokens").to_pylist(), group.column("data").to_pylist())]
+            *gram, c, n = (np.concatenate(p) for p in zip(*parts))
+            del parts
+            keys, gram, (c, n) = _distinct(gram, c, n)
+            shard, level = group.column("shard")[0].as_py(), levels[length - 2]
+            level.write_counts(shard, keys, c)
+            followers = (c, c == 1, c == 2, c > 2)
+            if length > 2:
+                contexts, sums = summed(_keys(gram[:-1]), [f.astype(np.int64) for f in followers])
+                level.write_contexts(shard, contexts, *sums)
+                keys, gram, counts = _distinct(gram[1:], np.where(gram[1] == START, c, 1), n)
+                rows = _gram_blocks(keys, gram, counts, shards)
+            else:
+                # Per token: count and predecessors as the second of a pair, followers as the first.
+                none = np.zeros(len(n), np.int64)
+                tokens, columns = summed(np.concatenate(gram[::-1]), [
+                    np.concatenate(x) for x in ((n, none), (none + 1, none), *((none, f) for f in followers))])
+                rows = [(owner, None, data) for owner, data in blocks(
+                    shard_of(tokens, shards), [tokens, *(x.astype(t) for x, t in zip(columns, _WORD[1:]))])]
+            kinds = [int((c == k).sum()) for k in (1, 2, 3, 4)] + [int(x) for x in np.sum(group.column("kinds").to_pylist(), axis=0)]
+            return pa.table(_batch(rows, kinds))
+
+        return merge
 
     def merge_words(group: pa.Table) -> pa.Table:
         parts = [unpack(d, *_WORD) for d in group.column("data").to_pylist()]
         tokens, columns = summed(np.concatenate([p[0] for p in parts]),
-                                 [np.concatenate([p[i] for p in parts]).astype(np.int64) for i in range(1, 6)])
+                                 [np.concatenate([p[i] for p in parts]).astype(np.int64) for i in range(1, len(_WORD))])
         words.write(group.column("shard")[0].as_py(), tokens, *columns)
         n, before = columns[0], columns[1]
-        sums = np.sum(group.column("kinds").to_pylist(), axis=0).tolist()
-        sums += [int((before == k).sum()) for k in (1, 2, 3, 4)]
-        sums += [int(n.sum()), int((n > 0).sum()), int(before.sum()), int(n[tokens == END].sum())]
+        sums = [int((before == k).sum()) for k in (1, 2, 3, 4)] + [int(n.sum()), int((n > 0).sum()), int(before.sum())]
+        sums += np.sum(group.column("kinds").to_pylist(), axis=0).tolist()
         return pa.table({f"s{i}": pa.array([int(v)], pa.int64()) for i, v in enumerate(sums)})
 
-    names = [f"s{i}" for i in range(12)]
-    row = (chosen.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, BLOCK_SCHEMA)
-           .groupBy("shard").applyInArrow(merge_pairs, BLOCK_SCHEMA + ", kinds array<long>")
-           .groupBy("shard").applyInArrow(merge_words, ", ".join(f"{c} long" for c in names))
+    names = [f"s{i}" for i in range(7 + 4 * len(levels))]
+    rows = chosen.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, _SCHEMA)
+    for length in range(order, 1, -1):
+        rows = rows.groupBy("shard").applyInArrow(merge_grams(length), _SCHEMA)
+    row = (rows.groupBy("shard").applyInArrow(merge_words, ", ".join(f"{c} long" for c in names))
            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names]).collect()[0])
-    kinds, lower, (tokens, vocabulary, distinct, texts) = list(row[:4]), list(row[4:8]), row[8:]
+    lower, (tokens, vocabulary, distinct), kinds = list(row[:4]), row[4:7], list(row[7:])
     d = _discounts(lower)
     more = vocabulary - lower[0] - lower[1]
     rest = (d[0] * lower[0] + d[1] * lower[1] + d[2] * more) / distinct if distinct else 1.0
-    return Model(pairs, frequent, words, tokens, vocabulary, distinct, texts, _discounts(kinds), d, rest)
+    return Model(levels, words, tokens, vocabulary, distinct, tuple(_discounts(kinds[i:i + 4]) for i in range(0, len(kinds), 4)), d, rest)
 
 
 def _by_count(n: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarray:
@@ -165,26 +278,22 @@ def _by_count(n: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarra
 
 
 def _token_scores(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Count of every token in the training texts and log10 of its probability after the token before it."""
+    """Count of every token in the training texts and log10 of its probability after the tokens before it."""
     distinct, back = np.unique(tokens, return_inverse=True)
-    _, (n, before, once, twice, more) = model.words.find(distinct)
+    _, (n, before, *after) = model.words.find(distinct)
     uniform = 1 / (model.vocabulary + 1)
     lower = model.lower_rest * uniform
     if model.distinct_pairs:
         lower = lower + np.maximum(before - _by_count(before, model.lower_discounts), 0) / model.distinct_pairs
-    lower = np.broadcast_to(lower, len(distinct))
-    total = np.where(distinct == START, model.texts, n)
-    d = model.discounts
-    gamma = np.where(once + twice + more > 0, (d[0] * once + d[1] * twice + d[2] * more) / np.maximum(total, 1), 1.0)
-    keys, pair_back = np.unique(_pair_keys(tokens[:-1], tokens[1:]), return_inverse=True)
-    _, (seen,) = model.pairs.find(keys)
-    seen = seen.astype(np.int64)
-    many = np.flatnonzero(seen == _BYTE)
-    seen[many] = model.frequent.find(keys[many])[1][0]
-    seen = seen[pair_back]
-    u, w = back[:-1], back[1:]
-    p = np.maximum(seen - _by_count(seen, d), 0) / np.maximum(total[u], 1) + gamma[u] * lower[w]
-    return n[back], np.r_[0.0, np.log10(p)]
+    p = np.broadcast_to(lower, len(distinct))[back]
+    for length, (level, d) in enumerate(zip(model.levels, model.discounts), 2):
+        gram = _windows(tokens, length)
+        seen = level.find_counts(_keys(gram))
+        total, once, twice, more = [c[back[:-1]] for c in after] if length == 2 else level.find_contexts(_keys(gram[:-1]))
+        shorter = p[length - 1:]
+        longer = np.maximum(seen - _by_count(seen, d), 0) + (d[0] * once + d[1] * twice + d[2] * more) * shorter
+        p[length - 1:] = np.where(total > 0, longer / np.maximum(total, 1), shorter)
+    return n[back], np.log10(p)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -200,7 +309,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            tokens, starts = _tokens(part.column("text").to_pylist())
+            tokens, starts = _tokens(part.column("text").to_pylist(), len(model.levels) + 1)
             n, logs = _token_scores(model, tokens)
             real = tokens != START
             base = np.where(real, np.log10((n + 1) / (model.tokens + model.vocabulary + 1)), 0.0)

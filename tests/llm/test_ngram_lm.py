@@ -13,22 +13,30 @@ TEXTS = ["the cat sat on the mat", "The cat sat", "a dog sat on a log", "the dog
 class DictModel:
     """The same model over plain dictionaries."""
 
-    def __init__(self, texts):
-        self.pair = Counter(p for t in texts for p in zip(["<s>", *self.tokens(t)], self.tokens(t)))
+    def __init__(self, texts, order):
+        self.order = order
+        grams = Counter(g for t in texts for g in self.grams(t))
         self.count = Counter(w for t in texts for w in self.tokens(t))
-        self.before = Counter(w for _, w in self.pair)
-        self.after = defaultdict(list)
-        self.total = Counter()
-        for (u, _), n in self.pair.items():
-            self.after[u].append(n)
-            self.total[u] += n
-        self.d, self.e = self.discounts(self.pair.values()), self.discounts(self.before.values())
+        self.levels = {}
+        for k in range(order, 0, -1):
+            after = defaultdict(list)
+            for g, n in grams.items():
+                after[g[:-1]].append(n)
+            self.levels[k] = grams, after, self.discounts(grams.values())
+            shorter = Counter()
+            for g, n in grams.items():
+                shorter[g[1:]] += n if g[1:2] == ("<s>",) else 1
+            grams = shorter
 
     @staticmethod
     def tokens(text):
         ascii_lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
         return [*ascii_lower.split(), "</s>"]
 
+    def grams(self, text):
+        padded = ["<s>"] * (self.order - 1) + self.tokens(text)
+        return list(zip(*(padded[i:] for i in range(self.order))))
+
     @staticmethod
     def discounts(counts):
         k = Counter(counts)
@@ -36,40 +44,48 @@ class DictModel:
         d = [min(max(i - (i + 1) * y * k[i + 1] / k[i], 0), i) if k[i] else i / 2 for i in (1, 2, 3)]
         return lambda n: 0 if n == 0 else d[min(n, 3) - 1]
 
-    def p(self, u, w):
-        kinds = len(self.pair)
-        rest = sum(self.e(n) for n in self.before.values()) / kinds
-        low = max(self.before[w] - self.e(self.before[w]), 0) / kinds + rest / (len(self.count) + 1)
-        if not self.total[u]:
+    def p(self, *gram):
+        if not gram:
+            return 1 / (len(self.count) + 1)
+        grams, after, d = self.levels[len(gram)]
+        low, own = self.p(*gram[1:]), after[gram[:-1]]
+        if not own:
             return low
-        gamma = sum(self.d(n) for n in self.after[u]) / self.total[u]
-        n = self.pair[u, w]
-        return max(n - self.d(n), 0) / self.total[u] + gamma * low
+        return (max(grams[gram] - d(grams[gram]), 0) + sum(map(d, own)) * low) / sum(own)
 
 
-@pytest.mark.parametrize("flush", [6_000_000, 3])
-def test_scores_equal_a_dictionary_model(docs, monkeypatch, flush):
+@pytest.mark.parametrize("order, flush", [(2, 6_000_000), (2, 3), (3, 6_000_000), (3, 3), (4, 3)])
+def test_scores_equal_a_dictionary_model(docs, monkeypatch, order, flush):
     monkeypatch.setattr(ngram_lm, "_FLUSH", flush)
-    table = docs(TEXTS, score=["clash"] * len(TEXTS), source=["s"] * len(TEXTS))
+    texts = TEXTS + ["so it goes " * 300, "so it went"]
+    table = docs(texts, score=["clash"] * len(texts), source=["s"] * len(texts))
     from pyspark.sql import functions as F
-    model = train(table, F.col("doc_id") % 4 != 1)
-    known = DictModel([t for i, t in enumerate(TEXTS) if i % 4 != 1])
+    model = train(table, F.col("doc_id") % 4 != 1, order)
+    known = DictModel([t for i, t in enumerate(texts) if i % 4 != 1], order)
     assert (model.tokens, model.vocabulary) == (sum(known.count.values()), len(known.count))
     rows = score(table, model).collect()
-    assert len(rows) == len(TEXTS)
+    assert len(rows) == len(texts)
     for r in rows:
-        tokens = known.tokens(TEXTS[r.doc_id])
+        tokens = known.tokens(texts[r.doc_id])
         assert r.n_tokens == len(tokens)
         assert r.n_known == sum(known.count[w] > 0 for w in tokens)
         base = sum(math.log10((known.count[w] + 1) / (model.tokens + model.vocabulary + 1)) for w in tokens)
         assert r.base_score == pytest.approx(base)
-        assert r.score == pytest.approx(sum(math.log10(known.p(u, w)) for u, w in zip(["<s>", *tokens], tokens)))
+        assert r.score == pytest.approx(sum(math.log10(known.p(*g)) for g in known.grams(texts[r.doc_id])))
 
 
-def test_probabilities_sum_to_one():
-    known = DictModel(TEXTS)
+@pytest.mark.parametrize("order", [2, 3])
+def test_probabilities_sum_to_one(order):
+    known = DictModel(TEXTS, order)
     for u in ["<s>", "the", "cat", "unseen"]:
-        assert sum(known.p(u, w) for w in [*known.count, "never seen"]) == pytest.approx(1)
+        context = ["<s>", u][-(order - 1):]
+        assert sum(known.p(*context, w) for w in [*known.count, "never seen"]) == pytest.approx(1)
+
+
+def test_two_words_of_context_count_by_default(docs):
+    model = train(docs(["red fish swim", "blue fish sleep"] * 5))
+    rows = {r.doc_id: r.score for r in score(docs(["red fish swim", "red fish sleep"]), model).collect()}
+    assert rows[0] > rows[1] + 0.1
 
 
 def test_untrained_model_and_empty_table(docs):
