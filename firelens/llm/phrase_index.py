@@ -1,8 +1,8 @@
 """Positional inverted index of a corpus, searched for passages of evaluation benchmarks.
 
 The index is cut by document, as search engines do: a *segment* covers a few
-megabytes of text and holds the sorted postings (term, position) of all its
-words. A phrase is looked up in each segment by itself, so searching moves no
+megabytes of text and holds its distinct words, as 64-bit hashes whose places number
+the terms, and the sorted postings (term, position) of all its words. A phrase is looked up in each segment by itself, so searching moves no
 postings over the network. The lookup starts from the list of the phrase's
 rarest term in the segment, shifts it by the term's place in the phrase, and
 intersects it with the lists of the other terms, the next rarest first. With a
@@ -41,10 +41,6 @@ def split_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORD_BYTES).split()
 
 
-def _terms(words: list[bytes]) -> np.ndarray:
-    return word_hashes(words) >> _TERM
-
-
 def build_index(docs: DataFrame, folder: str) -> DataFrame:
     """Store the index of ``docs`` (``doc_id``, ``text``) as one row per segment and return the stored rows."""
 
@@ -53,25 +49,25 @@ def build_index(docs: DataFrame, folder: str) -> DataFrame:
             split = [split_words(t) for t in part.column("text").to_pylist()]
             sizes = np.array([len(w) for w in split], np.int64)
             starts = np.cumsum(sizes + _GAP) - sizes - _GAP
-            terms = _terms([w for words in split for w in words])
+            words, terms = np.unique(word_hashes([w for words in split for w in words]), return_inverse=True)
             at = np.arange(len(terms)) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-            postings = np.sort((terms << _TERM) | at.astype(np.uint64))
+            postings = np.sort((terms.astype(np.uint64) << _TERM) | at.astype(np.uint64))
             yield pa.record_batch([pa.array([part.column("doc_id").to_pylist()], pa.list_(part.schema.field("doc_id").type)),
-                                   pa.array([sizes.tolist()], pa.list_(pa.int64())), pa.array([pack(postings)], pa.binary())],
-                                  names=["doc_ids", "n_words", "postings"])
+                                   pa.array([sizes.tolist()], pa.list_(pa.int64())), pa.array([pack(words)], pa.binary()),
+                                   pa.array([pack(postings)], pa.binary())], names=["doc_ids", "n_words", "words", "postings"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-     .mapInArrow(segment, f"doc_ids array<{kind}>, n_words array<long>, postings binary")
+     .mapInArrow(segment, f"doc_ids array<{kind}>, n_words array<long>, words binary, postings binary")
      .withColumn("segment", F.monotonically_increasing_id()).write.parquet(folder))
     return docs.sparkSession.read.parquet(folder)
 
 
 def _phrases(tests: list[tuple[str, bytes]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms of every phrase (one per row), the phrase's length, and the number of its test."""
+    """Word hashes of every phrase (one per row), the phrase's length, and the number of its test."""
     terms, sizes, owner = [], [], []
     for i, (_, text) in enumerate(tests):
-        words = _terms(split_words(text))
+        words = word_hashes(split_words(text))
         if len(words):
             n = min(length, len(words))
             rows = np.zeros((len(words) - n + 1, length), np.uint64)
@@ -82,12 +78,16 @@ def _phrases(tests: list[tuple[str, bytes]], length: int) -> tuple[np.ndarray, n
     return (np.concatenate(terms) if terms else np.zeros((0, length), np.uint64)), np.array(sizes, np.int64), np.array(owner, np.int64)
 
 
-def _matches(postings: np.ndarray, terms: np.ndarray, sizes: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _matches(words: np.ndarray, postings: np.ndarray, phrases: np.ndarray, sizes: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Phrase numbers and start positions of all their matches in one segment, in chunks."""
-    distinct, where = np.unique(terms, return_inverse=True)
-    low = np.searchsorted(postings, distinct << _TERM)
-    count = (np.searchsorted(postings, (distinct + np.uint64(1)) << _TERM) - low)[where.reshape(terms.shape)]
-    low = low[where.reshape(terms.shape)]
+    distinct, where = np.unique(phrases, return_inverse=True)
+    at = np.searchsorted(words, distinct)
+    # A word that the segment does not have gets the number after the last, which has no postings.
+    numbers = np.where(words[np.minimum(at, len(words) - 1)] == distinct, at, len(words)).astype(np.uint64)
+    where = where.reshape(phrases.shape)
+    terms, low = numbers[where], np.searchsorted(postings, numbers << _TERM)
+    count = (np.searchsorted(postings, (numbers + np.uint64(1)) << _TERM) - low)[where]
+    low = low[where]
     count[np.arange(terms.shape[1]) >= sizes[:, None]] = len(postings) + 1
     rarity = np.argsort(count, axis=1, kind="stable")
     row = np.arange(len(terms))
@@ -135,15 +135,15 @@ def search(index: DataFrame, tests: DataFrame, length: int = PHRASE_WORDS, slop:
     def find(block: int) -> DataFrame:
         mine = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).collect()
         ids = [r["item_id"] for r in mine]
-        terms, sizes, owner = _phrases([(r["item_id"], bytes(r["text"])) for r in mine], length)
+        phrases, sizes, owner = _phrases([(r["item_id"], bytes(r["text"])) for r in mine], length)
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment in (s for batch in batches for s in batch.to_pylist()):
-                (postings,) = unpack(segment["postings"], np.uint64)
+                words, postings = (unpack(segment[c], np.uint64)[0] for c in ("words", "postings"))
                 n = np.array(segment["n_words"], np.int64)
                 starts = np.cumsum(n + _GAP) - n - _GAP
                 items, spans = [set() for _ in n], [[] for _ in n]
-                found = list(_matches(postings, terms, sizes, slop)) if len(postings) and len(terms) else []
+                found = list(_matches(words, postings, phrases, sizes, slop)) if len(postings) and len(phrases) else []
                 if found:
                     phrase, start = (np.concatenate(c) for c in zip(*found))
                     order = np.argsort(start, kind="stable")
@@ -164,7 +164,7 @@ def search(index: DataFrame, tests: DataFrame, length: int = PHRASE_WORDS, slop:
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                     names=["segment", "row", "doc_id", "n_words", "items", "spans"])
 
-        return index.select("segment", "doc_ids", "n_words", "postings").mapInArrow(look_up, schema)
+        return index.select("segment", "doc_ids", "n_words", "words", "postings").mapInArrow(look_up, schema)
 
     from pyspark.sql.pandas.types import to_arrow_type
     pa_ids = to_arrow_type(index.schema["doc_ids"].dataType.elementType)

@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+import xxhash
 
 from firelens.llm import phrase_index
 from firelens.llm.phrase_index import build_index, contamination, search
@@ -64,6 +65,14 @@ def test_proximity_finds_displaced_words(spark, docs):
     assert found(1) == {0, 1}
 
 
+def test_words_with_half_a_hash_in_common_are_told_apart(spark, docs):
+    one, other = b"w159405", b"w161923"
+    assert xxhash.xxh64_intdigest(one) >> 32 == xxhash.xxh64_intdigest(other) >> 32
+    tests = spark.createDataFrame([(1, one.decode())], "item_id long, text string")
+    rows = contamination(docs([f"a {other.decode()} b", f"a {one.decode()} b", f"{other.decode()} {one.decode()}"]), tests).collect()
+    assert {r.doc_id: r.n_hit for r in rows} == {0: 0, 1: 1, 2: 1}
+
+
 def test_empty_tables(spark, docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination(docs([]), none).count() == 0
