@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 BLANK = " \t\n\x0b\f\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages: English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "a and are as at be by for from in is it not of on or that the this to was with "
     "auf aus dem den der des die ein eine für im ist mit nicht sich sie und von zu "
@@ -75,23 +76,30 @@ def _counted(docs: DataFrame) -> DataFrame:
     }).drop("_words", "_lines", "_windows")
 
 
-def text_ratios() -> dict[str, Column]:
-    """The ratios that rules can bound, over the counts of one text."""
+def text_ratios(with_language: bool = False) -> dict[str, Column]:
+    """The ratios that rules can bound, over the counts of one text.
+
+    With its language in ``lang``, a text has a stop-word share only if that language has stop words here.
+    """
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
+    stop_words = F.col("n_stop_words") / words
+    if with_language:
+        stop_words = F.when(F.lower(F.regexp_extract("lang", "^[A-Za-z]+", 0)).isin(*STOP_WORD_LANGUAGES), stop_words)
     return {"mean_word_length": F.col("word_chars") / words, "symbols_per_word": F.col("n_symbols") / words,
-            "stop_word_share": F.col("n_stop_words") / words, "repeated_line_share": F.col("n_dup_lines") / lines}
+            "stop_word_share": stop_words, "repeated_line_share": F.col("n_dup_lines") / lines}
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add counts, ``base_failed``, ``failed_rules`` (their ratios' names) and ``kept`` to every row of ``docs``.
 
     ``base_failed`` marks texts that are too short or mostly repeat themselves; a
-    null or empty text is one of them. Columns of ``docs`` with one of these names
-    are replaced.
+    null or empty text is one of them. A rule does not apply to a text without its ratio:
+    where ``docs`` has a column ``lang``, only languages with stop words are held to a share
+    of them. Columns of ``docs`` with one of the added names are replaced.
     """
     added = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words",
              "base_failed", "failed_rules", "kept")
-    ratios = text_ratios()
+    ratios = text_ratios("lang" in docs.columns)
     failed = F.filter(F.array(*[F.when(~ratios[r.ratio].between(r.low, r.high), F.lit(r.ratio)) for r in rules]),
                       lambda name: name.isNotNull())
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -112,6 +120,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
     return judge(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                               "base_failed", "kept", "failed_rules")

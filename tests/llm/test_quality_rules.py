@@ -36,6 +36,15 @@ def test_rules_keep_prose_and_name_what_failed(docs):
     assert judge(docs([])).count() == 0
 
 
+def test_stop_words_are_asked_only_of_languages_that_have_them(docs):
+    pairs = lambda some, others: " ".join(f"{a} {b}" for a in some.split() for b in others.split())
+    russian = pairs("мама брат сестра сосед учитель врач", "читает пишет слушает поёт рисует")
+    finnish = pairs("äiti veli sisko naapuri opettaja lääkäri", "lukee kirjoittaa kuuntelee laulaa piirtää")
+    rows = judge(docs([russian, finnish, russian, russian, CLEAN], lang=["ru", "fi", "en", "de-AT", "en"])).collect()
+    assert {r.doc_id: r.failed_rules for r in rows} == {0: [], 1: [], 2: ["stop_word_share"], 3: ["stop_word_share"], 4: []}
+    assert {r.doc_id for r in rows if r.kept} == {0, 1, 4}
+
+
 def test_one_stage_without_user_functions(docs):
     plan = judge(docs(ODD))._jdf.queryExecution().optimizedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
