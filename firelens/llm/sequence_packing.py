@@ -84,11 +84,14 @@ def plan(counts: dict[int, int], capacity: int) -> list[Run]:
             large.pop(fits - 1)
             fits -= 1
         b = large[fits - 1] if fits else None
+        while b == a and left[a] == 1 and fits > 1 and not left[large[fits - 2]]:
+            large.pop(fits - 2)
+            fits -= 1
         if b == a and left[a] > 1:
             n = left[a] // 2
             put(a, 2 * n, opened, 2, 0)
             leave(capacity - 2 * a, opened, n)
-        elif b == a and fits > 1 and left[large[fits - 2]]:  # the odd one pairs with the next shorter length
+        elif b == a and fits > 1:  # the odd one pairs with the next shorter length that is left
             b, n = large[fits - 2], 1
             put(a, n, opened, 1, 0)
             put(b, n, opened, 1, a)

@@ -32,6 +32,11 @@ def test_plan_places_every_piece_once_and_leaves_little_room(seed):
     assert len(fill) <= max(large, -(-total // 256)) * 1.03 + 1
 
 
+def test_odd_piece_looks_past_used_up_lengths():
+    runs = plan({2196: 1, 2000: 1, 1900: 1, 1800: 1}, 4096)
+    assert {r.length: r.sequence for r in runs} == {2196: 0, 1900: 0, 2000: 1, 1800: 1}
+
+
 def test_pieces_hold_the_tokenizers_ids(docs):
     from tokenizers import Tokenizer
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
