@@ -13,6 +13,9 @@ Each module is one operator with a DataFrame interface plus a function of
 * ``perplexity_filter`` -- quality threshold per language on that perplexity
 * ``revisits``          -- web-archive revisit records resolved to responses
 * ``slot_sharding``     -- balanced shards through a versioned slot map
+* ``token_counts``      -- exact token count at every prefix of a text
+* ``merkle_manifest``   -- hash tree over a table, with proofs for its rows
+* ``collocations``      -- phrases whose words belong together
 
 ``tokens`` and ``hash_tables`` hold what several of them share.
 """
