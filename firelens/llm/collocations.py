@@ -91,10 +91,14 @@ def _frequent(texts: DataFrame, min_count: int, folder: str) -> HashTable:
             yield flush()
 
     def keep(group: pa.Table) -> pa.Table:
-        keys, n = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for data in group.column("data"):
+        held, size = [(np.empty(0, np.uint64), np.empty(0, np.int64))], 0
+        for i, data in enumerate(group.column("data"), 1):
             more, counts = unpack(data.as_py(), np.uint64, np.uint32)
-            keys, (n,) = summed(np.concatenate([keys, more]), [np.concatenate([n, counts.astype(np.int64)])])
+            held.append((more, counts.astype(np.int64)))
+            size += len(more)
+            if size > max(_FLUSH, len(held[0][0])) or i == group.num_rows:
+                keys, (n,) = summed(np.concatenate([h[0] for h in held]), [np.concatenate([h[1] for h in held])])
+                held, size = [(keys, n)], 0
         table.write(group.column("shard")[0].as_py(), keys[n >= min_count])
         return pa.table({"kept": pa.array([int((n >= min_count).sum())], pa.int64())})
 
