@@ -40,7 +40,7 @@ _BLANKS = re.compile(r"[^\S\x1c-\x1f]*")
 # Endings that are split off as a whole; without their last letter they are two pieces.
 _ENDINGS = {"'re", "'ve", "'ll"}
 # Distinct words whose steps a task remembers (longer ones are never kept); it starts afresh beyond that.
-_REMEMBERED, _LONGEST = 1_000_000, 60
+_REMEMBERED, _LONGEST = 500_000, 60
 
 
 class PrefixCounter:
