@@ -23,6 +23,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,12 @@ LIMIT = 512
 # Blanks and what follows them. The four separator controls are no white space for the tokenizer.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _BLANKS = re.compile(r"[^\S\x1c-\x1f]*")
+# Most chunks are a Latin word with or without signs behind it, which the tokenizer splits just there.
+_WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\\[-`{-~]*)")
 # Endings that are split off as a whole; without their last letter they are two pieces.
 _ENDINGS = {"'re", "'ve", "'ll"}
+# Byte-level vocabularies write each byte as one character: printable ones as themselves, the others from 256 on.
+_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 # Distinct words whose steps a task remembers (longer ones are never kept); it starts afresh beyond that.
 _REMEMBERED, _LONGEST = 500_000, 60
 
@@ -59,49 +65,58 @@ class PrefixCounter:
             self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
-
-    def _fits(self, before: str, token: str) -> bool:
-        pair = before, token
-        if pair not in self.pairs:
-            if len(self.pairs) > _REMEMBERED:
-                self.pairs.clear()
-            self.pairs[pair] = [t.value for t in self.model.tokenize(before + token)] == ([before] if before else []) + [token]
-        return self.pairs[pair]
-
-    def _piece(self, piece: str) -> list[int]:
-        """Counts after each byte of a piece that the tokenizer never splits before encoding (one letter a byte)."""
-        last, counts = [""], [0]
-        for end in range(1, len(piece) + 1):
-            # A token of one or two bytes has an ending of its own; a longer one shares its last three.
-            reach = max(self.reach.get(piece[max(0, end - 3):end], 0), 2)
-            for start in range(max(0, end - reach), end):
+        # The latest piece, with the last token and the count after each of its bytes.
+        self.piece, self.last, self.counts = "", [""], [0]
+
+    def _fit(self, before: str, token: str) -> bool:
+        if len(self.pairs) > _REMEMBERED:
+            self.pairs.clear()
+        fits = [t.value for t in self.model.tokenize(before + token)] == ([before] if before else []) + [token]
+        self.pairs[before, token] = fits
+        return fits
+
+    def _count(self, text: str) -> list[int]:
+        """Counts after each character of a text that the tokenizer never splits before encoding.
+
+        What the text has in common with the one before it is not counted again.
+        """
+        piece = text.encode().decode("latin-1").translate(_LETTERS)
+        last, counts, vocabulary, pairs, reach = self.last, self.counts, self.vocabulary, self.pairs, self.reach
+        same = 0
+        for a, b in zip(self.piece, piece):
+            if a != b:
+                break
+            same += 1
+        del last[same + 1:], counts[same + 1:]
+        self.piece = piece
+        for end in range(same + 1, len(piece) + 1):
+            # A token of three bytes or more shares its last three with the piece.
+            far = end - reach.get(piece[end - 3:end], 2) if end > 2 else 0
+            for start in range(far if far > 0 else 0, end):
                 token = piece[start:end]
-                if token in self.vocabulary and self._fits(last[start], token):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
+                if token in vocabulary:
+                    before = last[start]
+                    fits = pairs.get((before, token))
+                    if fits or fits is None and self._fit(before, token):
+                        last.append(token)
+                        counts.append(counts[start] + 1)
+                        break
             else:
                 raise ValueError("the tokenizer's vocabulary lacks single bytes")
-        return counts[1:]
-
-    def _by_character(self, text: str, counts: list[int]) -> list[int]:
-        if text.isascii():
-            return counts
-        ends = np.cumsum([len(c.encode()) for c in text]) - 1
-        return [counts[i] for i in ends]
+        if len(piece) == len(text):
+            return counts[1:]
+        return [counts[i] for i in accumulate(len(c.encode()) for c in text)]
 
     def _plain(self, chunk: str) -> list[int]:
         """Counts after each character of blanks and the word behind them, without special tokens."""
         blanks = _BLANKS.match(chunk).end()
         out, before = [], 0
-        for piece, (start, end) in self.splitter.pre_tokenize_str(chunk):
+        for _, (start, end) in self.splitter.pre_tokenize_str(chunk):
             text = chunk[start:end]
-            counts = [1, 2, len(self.model.tokenize(piece))] if text in _ENDINGS else self._by_character(text, self._piece(piece))
-            out += [before + n for n in counts]
+            out += [before + n for n in ([1, 2, self._count(text)[-1]] if text in _ENDINGS else self._count(text))]
             before = out[-1]
         if blanks > 1:  # blanks at the very end stay together, while the last one before a word goes with the word
-            run = self.splitter.pre_tokenize_str(chunk[:blanks])
-            out[:blanks] = self._by_character(chunk[:blanks], self._piece("".join(p for p, _ in run)))
+            out[:blanks] = self._count(chunk[:blanks])
         return out
 
     def _chunk(self, chunk: str) -> list[int]:
@@ -119,22 +134,37 @@ class PrefixCounter:
             chunk = chunk[at + len(special):]
 
     def _steps(self, chunk: str) -> bytes:
-        counts = self._chunk(chunk)
-        return array("b", [b - a for a, b in zip([0, *counts], counts)]).tobytes()
+        """Steps of a chunk that is not known yet."""
+        word = _WORD.fullmatch(chunk)
+        if not word or any(s in chunk for s in self.special):
+            return _as_steps(self._chunk(chunk))
+        if not word[2]:
+            return _as_steps(self._count(chunk))
+        for part in word.groups():  # the same signs stand behind many words
+            if part not in self.known:
+                self.known[part] = _as_steps(self._count(part))
+        return self.known[word[1]] + self.known[word[2]]
 
     def steps(self, text: str) -> bytes:
         """How the token count changes with each character of ``text``, a signed byte each."""
-        known, out = self.known, []
-        for chunk in _CHUNK.findall(text):
-            found = known.get(chunk)
-            if found is None:
-                found = self._steps(chunk)
-                if len(chunk) <= _LONGEST:
-                    if len(known) >= _REMEMBERED:
-                        known.clear()
-                    known[chunk] = found
-            out.append(found)
-        return b"".join(out)
+        return self.steps_of([text])[0]
+
+    def steps_of(self, texts: list[str]) -> list[bytes]:
+        """``steps`` of several texts; new words are counted in order, so that each begins like the one before."""
+        split = [_CHUNK.findall(text) for text in texts]
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        new = {chunk for chunks in split for chunk in chunks if chunk not in self.known}
+        self.known.update((chunk, self._steps(chunk)) for chunk in sorted(new))
+        out = [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+        for chunk in new:
+            if len(chunk) > _LONGEST:
+                del self.known[chunk]
+        return out
+
+
+def _as_steps(counts: list[int]) -> bytes:
+    return array("b", map(sub, counts, [0, *counts])).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -159,7 +189,7 @@ def prefix_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         for part in slices(batches):
             texts = [t or b"" for t in part.column("text").to_pylist()]
             yield pa.record_batch([part.column("doc_id"), pa.array(map(len, texts), pa.int64()),
-                                   pa.array((counter.steps(t.decode(errors="replace")) for t in texts), pa.binary())],
+                                   pa.array(counter.steps_of([t.decode(errors="replace") for t in texts]), pa.binary())],
                                   names=["doc_id", "n_bytes", "steps"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
