@@ -36,6 +36,12 @@ class PreparedData:
     test: DataFrame
 
 
+def seeded_layout(train: DataFrame, seed: int = SEED, partitions: int | None = None) -> DataFrame:
+    """Deal training rows to a fixed number of partitions and order them, both by a seeded hash of their values."""
+    partitions = partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shuffle_key(train, seed).repartition(partitions, "shuffle_key").sortWithinPartitions("shuffle_key")
+
+
 def prepare(clean: DataFrame, seed: int = SEED, partitions: int | None = None,
             split=train_test_split, weighted: bool = False) -> PreparedData:
     """Split, then rebalance the training side only, then lay it out in seeded order.
@@ -46,12 +52,9 @@ def prepare(clean: DataFrame, seed: int = SEED, partitions: int | None = None,
     configuration always yields the same forest, whatever the cluster size.
     ``weighted`` balances the classes by a ``weight`` per row instead of copies.
     """
-    partitions = partitions or int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     split_df = split(clean, seed=seed)
     train = split_df.where(~F.col("is_test")).drop("is_test")
-    train = row_weights(train) if weighted else oversample(train)
-    train = (shuffle_key(train, seed).repartition(partitions, "shuffle_key")
-             .sortWithinPartitions("shuffle_key"))
+    train = seeded_layout(row_weights(train) if weighted else oversample(train), seed, partitions)
     test = split_df.where(F.col("is_test")).drop("is_test")
     return PreparedData(train, test)
 
@@ -77,7 +80,7 @@ def model_inputs(df: DataFrame, features=FEATURES, label: str = LABEL) -> DataFr
 
 
 def forest_train(train: DataFrame, num_trees: int = 10, max_depth: int = MAX_DEPTH, seed: int = SEED,
-                 weight_col: str | None = None) -> PipelineModel:
+                 weight_col: str | None = None, features=FEATURES) -> PipelineModel:
     """Fits the forest; split statistics are computed by the executors, the trees live on the driver.
 
     The fit reads its rows more than once, so they are kept while it runs unless the caller keeps them already.
@@ -86,7 +89,7 @@ def forest_train(train: DataFrame, num_trees: int = 10, max_depth: int = MAX_DEP
     if not held:
         train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return forest_pipeline(num_trees, max_depth, seed, weight_col).fit(model_inputs(train))
+        return forest_pipeline(num_trees, max_depth, seed, weight_col, features).fit(model_inputs(train, features))
     finally:
         if not held:
             train.unpersist()
@@ -109,17 +112,36 @@ def _drop_model_columns(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_f_")], "_features", "rawPrediction", "probability")
 
 
-def forest_predict(model: PipelineModel, df: DataFrame, label: str = LABEL) -> DataFrame:
+def model_features(model: PipelineModel) -> tuple[str, ...]:
+    """The features that a forest was trained on, in its own order."""
+    return tuple(c.removeprefix("_f_") for c in model.stages[0].getInputCols())
+
+
+def load_forest(folder: str, features=FEATURES) -> PipelineModel:
+    """A saved forest, for scoring without training. One that expects other features, or another order, is an error."""
+    model = PipelineModel.load(folder)
+    if model_features(model) != tuple(features):
+        raise ValueError(f"the forest in {folder} was trained on {', '.join(model_features(model))}, not on {', '.join(features)}")
+    return model
+
+
+def forest_predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Adds the hard 0/1 ``prediction`` and the class-1 ``fire_probability`` (double)."""
-    scored = model.transform(model_inputs(df, label="__none__"))
+    scored = model.transform(model_inputs(df, model_features(model), label="__none__"))
     return _drop_model_columns(scored.withColumns({
         "prediction": F.col("prediction").cast("int"),
-        "fire_probability": vector_to_array("probability")[1]}))
+        # A forest that saw one class only has one probability.
+        "fire_probability": F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))}))
 
 
 def evaluate(model: PipelineModel, test: DataFrame, label: str = LABEL) -> dict:
     """Class-1 F1 and the AUC of hard predictions on held-out rows (one aggregate job)."""
-    k = metrics.confusion(forest_predict(model, test), label).first()
+    return scores(forest_predict(model, test), label)
+
+
+def scores(predicted: DataFrame, label: str = LABEL) -> dict:
+    """Confusion counts of hard predictions, with class-1 F1 and AUC."""
+    k = metrics.confusion(predicted, label).first()
     tp, fp, fn, tn = k["tp"], k["fp"], k["fn"], k["tn"]
     f1 = 2 * tp / (2 * tp + fp + fn) if (2 * tp + fp + fn) else 0.0
     tpr = tp / (tp + fn) if tp + fn else None

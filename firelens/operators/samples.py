@@ -41,14 +41,18 @@ def usable(df: DataFrame, c: str, sentinel: float = SENTINEL) -> Column:
     return cond
 
 
+def complete_rows(df: DataFrame, features=FEATURES) -> DataFrame:
+    """Rows in which every feature is present."""
+    return df.where(reduce(lambda a, b: a & b, [usable(df, c) for c in features]))
+
+
 def clean_samples(samples: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
     """The training dataset: metadata dropped, rows with a missing feature or label dropped.
 
     No imputation and no deduplication: repeated rows and NULL coordinates stay.
     """
     df = drop_metadata(samples)
-    cond = reduce(lambda a, b: a & b, [usable(df, c) for c in features], F.col(label).isNotNull())
-    return df.where(cond).select(*[c for c in CLEAN_COLUMNS if c in df.columns])
+    return complete_rows(df, features).where(F.col(label).isNotNull()).select(*[c for c in CLEAN_COLUMNS if c in df.columns])
 
 
 def class_filter(df: DataFrame, value: int, label: str = LABEL) -> DataFrame:

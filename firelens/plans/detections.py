@@ -10,13 +10,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firelens.grid import FIRST_YEAR, LAST_YEAR
+from firelens.grid import FIRST_YEAR, LAST_YEAR, month_calendar, tile_counts
 from firelens.operators import climate, components, composite, raster
 from firelens.operators import detections as det
 from firelens.plans.extraction import (CALENDAR_SQL, FIRE_COMPOSITE_SQL, FIRST_EDITION_SQL, NDVI_COMPOSITE_SQL,
-                                       WEATHER_COMPOSITE_SQL, _WCELL, _pixels, load_layers, sample_rows)
+                                       PENDING_MONTHS_SQL, WEATHER_COMPOSITE_SQL, _WCELL, _pixels, load_layers, sample_rows)
 from firelens.session import ensure_checkpoint_dir, new_output_dir
+from firelens.sources import ledger as ledger_ops
 from firelens.sources import responses as resp
 from firelens.sources.layers import load_table
 from firelens.sources.samples_store import write_month_partitions
@@ -171,6 +173,15 @@ LEFT JOIN w ON w.tile_id = r.tile_id AND w.period = r.period AND w.response_id =
 GROUP BY r.tile_id, r.period
 """
 
+EXTRACTION_GAPS_SQL = f"""
+WITH e AS (SELECT CAST(t AS INT) AS tile_id, period FROM ({CALENDAR_SQL}) c, range(0, 48) r(t)),
+s AS (SELECT tile_id, period, COUNT(*) AS attempts, arg_max(status, ROW(fetched_at, response_id)) AS last_status,
+             COUNT(*) FILTER (WHERE {_USABLE}) AS usable FROM sample_responses GROUP BY tile_id, period)
+SELECT e.tile_id, e.period, COALESCE(s.attempts, 0) AS attempts, s.last_status,
+       e.period NOT IN (SELECT period FROM ({PENDING_MONTHS_SQL}) p) AS recorded_done
+FROM e LEFT JOIN s USING (tile_id, period) WHERE COALESCE(s.usable, 0) = 0
+"""
+
 # ----------------------------------------------------------------------------------------------
 # Jobs.
 
@@ -281,3 +292,17 @@ def response_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures, success and delivered features per tile and month."""
     return resp.retry_audit(load_table(spark, data_dir, "sample_responses"))
 
+
+
+def extraction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tile and month that the extraction still owes, also where the ledger records the month as done.
+
+    A month is recorded as done when its batch ends, whatever became of its single requests.
+    """
+    nx, ny = tile_counts()
+    calendar = month_calendar(spark)
+    done = ledger_ops.done_months(load_table(spark, data_dir, "extract_ledger")).withColumn("recorded_done", F.lit(True))
+    months = calendar.join(done, "period", "left").select("period", F.coalesce("recorded_done", F.lit(False)).alias("recorded_done"))
+    expected = months.select(F.explode(F.sequence(F.lit(0), F.lit(nx * ny - 1))).alias("tile_id"), "period", "recorded_done")
+    return resp.undelivered(expected, load_table(spark, data_dir, "sample_responses")).select(
+        "tile_id", "period", "attempts", "last_status", "recorded_done")

@@ -109,3 +109,15 @@ def retry_audit(responses: DataFrame) -> DataFrame:
                  F.max_by(F.when(F.col("usable"), F.col("n_features")), order).alias("_nf"))
             .select("tile_id", "period", "attempts", "failures", "succeeded",
                     F.coalesce("_nf", F.lit(0)).cast("long").alias("features")))
+
+
+def undelivered(expected: DataFrame, responses: DataFrame) -> DataFrame:
+    """Rows of ``expected`` (``tile_id``, ``period``) without a usable response, with their attempts and latest status.
+
+    An empty feature list is a delivery, and a failed attempt after a usable one changes nothing.
+    """
+    seen = with_validity(responses).groupBy("tile_id", "period").agg(
+        F.bool_or("usable").alias("delivered"), F.count(F.lit(1)).alias("attempts"),
+        F.max_by("status", F.struct("fetched_at", "response_id")).alias("last_status"))
+    return (expected.join(seen, ["tile_id", "period"], "left").where(~F.coalesce("delivered", F.lit(False)))
+            .withColumn("attempts", F.coalesce("attempts", F.lit(0))).drop("delivered"))

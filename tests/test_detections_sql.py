@@ -17,6 +17,7 @@ CASES = [
     (dp.responses_to_samples, dp.RESPONSES_TO_SAMPLES_SQL),
     (dp.response_retry_audit, dp.RESPONSE_RETRY_AUDIT_SQL),
     (dp.fire_season_profile, dp.FIRE_SEASON_PROFILE_SQL),
+    (dp.extraction_gaps, dp.EXTRACTION_GAPS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
