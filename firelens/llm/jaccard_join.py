@@ -6,7 +6,8 @@ shingles (minima under 64 hash functions), and in each run a few of these
 coordinates, each picked with probability 1 / (threshold * 64), send the set
 into one bucket per picked shingle. Sets that share enough shingles meet in some
 bucket; a bucket that is still large is split again by further sampled shingles,
-down to small buckets, which are compared by brute force. As many runs are made
+down to small buckets, which are compared by brute force. Sets close to the centre of
+a large bucket are linked to it instead, since splitting would never part them. As many runs are made
 as the target recall needs.
 
 Exact copies are one set throughout, weighted by their number. Buckets and groups
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firelens.llm.tokens import mix, slices, window_hashes, word_hashes
+from firelens.llm.tokens import free_name, mix, slices, window_hashes, word_hashes
 from firelens.operators.components import connected_components
 from firelens.session import new_output_dir
 
@@ -38,6 +40,9 @@ COORDINATES = 64
 LEVELS = 3
 # Sets that one task compares with each other; larger groups are cut into cells.
 CELL = 1000
+# Rows of a large bucket that its centre is made from, and the coordinates in which a set may differ from that centre to count as settled.
+CENTRE_ROWS, SETTLED = 64, 16
+_SALTS = 16
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -149,6 +154,41 @@ def _counted(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), key)
 
 
+def _around_centres(rows: DataFrame, needed: int) -> DataFrame:
+    """``anchor`` and ``apart`` for the rows (``path``, ``set_id``, ``sample``, ``n``) of large buckets.
+
+    The centre of a bucket is the sample that some of its sets agree on, and ``apart`` counts the
+    coordinates in which a set differs from it. Differences obey the triangle inequality: if a set is
+    ``SETTLED`` or less apart from the centre, then every set that agrees with it in ``needed``
+    coordinates is at most ``SETTLED`` further apart than these allow. All sets within that reach are
+    linked to ``anchor``, one of them, and the settled ones need no more splitting.
+    """
+    def centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for members in batch.column("members").to_pylist():
+                samples = np.frombuffer(b"".join(m["sample"] for m in members), np.uint8).reshape(-1, COORDINATES)
+                common = np.array([np.bincount(c).argmax() for c in samples.T], np.uint8)
+                rows.append((members[int((samples == common).sum(axis=1).argmax())]["set_id"], common.tobytes()))
+            anchors, centres = zip(*rows) if rows else ((), ())
+            yield pa.record_batch([batch.column("path"), pa.array(anchors, pa.int64()), pa.array(centres, pa.binary())],
+                                  names=["path", "anchor", "centre"])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, centres = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, COORDINATES) for c in ("sample", "centre"))
+            yield pa.record_batch([*(batch.column(c) for c in ("path", "set_id", "anchor")), pa.array((own != centres).sum(axis=1), pa.int32())],
+                                  names=["path", "set_id", "anchor", "apart"])
+
+    picked = F.pmod(F.xxhash64("set_id", "path"), F.col("n")) < CENTRE_ROWS
+    centres = (rows.where(picked).groupBy("path").agg(F.collect_list(F.struct("set_id", "sample")).alias("members"))
+               .mapInArrow(centre, "path long, anchor long, centre binary"))
+    # A bucket may hold a third of all sets, so its centre is there once per salt.
+    centres = centres.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return (rows.withColumn("salt", F.pmod(F.xxhash64("set_id"), F.lit(_SALTS)).cast("int")).join(centres, ["path", "salt"])
+            .select("path", "set_id", "sample", "anchor", "centre").mapInArrow(measure, "path long, set_id long, anchor long, apart int"))
+
+
 def _candidate_links(sets: DataFrame, folder: str, similarity: float) -> DataFrame:
     """Links ``(a, b)`` that connect all sets whose samples agree often enough for the threshold."""
     needed = math.floor(COORDINATES * similarity - 4 * math.sqrt(COORDINATES * similarity * (1 - similarity)))
@@ -181,16 +221,20 @@ def _candidate_links(sets: DataFrame, folder: str, similarity: float) -> DataFra
     spark = sets.sparkSession
     _counted(sets.select("set_id", F.explode("paths").alias("path")), "path").write.parquet(f"{folder}/paths-1")
     rows = spark.read.parquet(f"{folder}/paths-1")
-    settled = rows.where(F.col("n") <= CELL)
+    settled, near = rows.where(F.col("n") <= CELL), []
     for level in range(2, LEVELS + 1):
         large = rows.where(F.col("n") > CELL)
         if large.isEmpty():
             break
-        _counted(large.join(samples, "set_id").select("path", "set_id", "sample").mapInArrow(descend, "path long, set_id long"),
-                 "path").write.parquet(f"{folder}/paths-{level}")
+        _around_centres(large.join(samples, "set_id"), needed).write.parquet(f"{folder}/near-{level}")
+        measured = spark.read.parquet(f"{folder}/near-{level}")
+        near.append(measured.where(F.col("apart") <= COORDINATES - needed + SETTLED).select(F.col("set_id").alias("a"), F.col("anchor").alias("b")))
+        apart = measured.where(F.col("apart") > SETTLED).join(samples, "set_id")
+        _counted(apart.select("path", "set_id", "sample").mapInArrow(descend, "path long, set_id long"), "path").write.parquet(f"{folder}/paths-{level}")
         rows = spark.read.parquet(f"{folder}/paths-{level}")
         settled = settled.unionByName(rows if level == LEVELS else rows.where(F.col("n") <= CELL))
-    return _in_cells(settled.join(samples, "set_id"), "path").select("cell", "set_id", "sample").mapInArrow(compare, "a long, b long")
+    compared = _in_cells(settled.join(samples, "set_id"), "path").select("cell", "set_id", "sample").mapInArrow(compare, "a long, b long")
+    return reduce(DataFrame.unionByName, near, compared)
 
 
 def _exact_links(docs: DataFrame, groups: DataFrame, shingle: int, similarity: float) -> DataFrame:
@@ -203,12 +247,18 @@ def _exact_links(docs: DataFrame, groups: DataFrame, shingle: int, similarity: f
     kept = [c for c in groups.columns if c != "row_key"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for part in slices(batches):
+            # Repeated rows bring the same set again.
+            ids = part.column("set_id").to_pylist()
+            part = part.filter(pa.array([x not in seen and not seen.add(x) for x in ids], pa.bool_()))
             sets = [shingle_sets(t, shingle).tobytes() for t in part.column("text").to_pylist()]
             yield pa.record_batch([*(part.column(c) for c in kept), pa.array(sets, pa.binary())], names=[*kept, "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "cell"):
+            keys = np.stack([table.column(c).to_numpy() for c in ("cell", "set_id")], axis=1)
+            table = table.take(np.sort(np.unique(keys, axis=0, return_index=True)[1]))
             cells, ids = table.column("cell").to_numpy(), table.column("set_id").to_numpy()
             copies, block = table.column("copies").to_numpy(), table.column("block").to_numpy()
             raw = table.column("shingles")
@@ -297,10 +347,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity: f
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one document per class of near duplicates: the one with the smallest ``doc_id``."""
+    """The rows of ``docs`` with one document per class of near duplicates: the one with the smallest ``doc_id``.
+
+    Rows keep all their columns as they were. Of rows that are equal in id and text, one stays.
+    """
     key = F.xxhash64("doc_id", F.col("text").cast("binary"))
-    first = near_duplicates(docs).where("first_in_class").select("row_key").distinct()
-    return docs.withColumn("_row", key).join(first, F.col("_row") == F.col("row_key"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row = free_name(docs, "row")
+    first = near_duplicates(docs).where("first_in_class").select(F.col("row_key").alias(row)).distinct()
+    return docs.withColumn(row, key).join(first, row, "left_semi").dropDuplicates([row]).select(docs.columns)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,10 @@ def _families(languages) -> dict[str, list[str]]:
 
 
 def _trigrams(text: bytes | None) -> np.ndarray:
-    """Bucket of every letter trigram; words are set apart by a blank, and other characters are left out."""
-    words = _LETTERS.findall((text or b"").decode().lower())
+    """Bucket of every letter trigram; words are set apart by a blank, and other characters or broken bytes are left out."""
+    words = _LETTERS.findall((text or b"").decode(errors="replace").lower())
+    if any(not w.isalpha() for w in words):  # fractions and other numbers that are no digits
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if not words:
         return np.empty(0, np.int64)
     x = np.frombuffer(f"  {' '.join(words)} ".encode(), np.uint8).astype(np.uint32)

@@ -166,14 +166,14 @@ def _gram_blocks(keys: np.ndarray, gram: list[np.ndarray], counts: list[np.ndarr
         number = rank[number].reshape(len(gram), b - a)
         order = np.argsort((number[0].astype(np.uint64) << np.uint64(32)) | number[1])
         digits = [(column[order] >> np.uint32(shift)).astype(np.uint8) for column in number for shift in (24, 16, 8, 0)]
-        rows.append((int(owner[a]), pack(tokens[by_count]), pack(*digits, *(c[a:b][order].astype(np.uint32) for c in counts))))
+        rows.append((int(owner[a]), pack(tokens[by_count]), pack(*digits, *(c[a:b][order].astype(np.uint64) for c in counts))))
     return rows
 
 
 def _read_grams(tokens: bytes, data: bytes, length: int) -> list[np.ndarray]:
     """The n-grams and both their counts from a block."""
     (known,) = unpack(tokens, np.uint64)
-    *digits, c, n = unpack(data, *[np.uint8] * (4 * length), np.uint32, np.uint32)
+    *digits, c, n = unpack(data, *[np.uint8] * (4 * length), np.uint64, np.uint64)
     return [*(known[np.stack(digits[i:i + 4][::-1], axis=1).view("<u4")[:, 0]] for i in range(0, 4 * length, 4)), c, n]
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firelens.llm.hash_tables import pack, unpack
-from firelens.llm.tokens import slices, word_hashes
+from firelens.llm.tokens import free_name, slices, word_hashes
 from firelens.session import new_output_dir
 
 PHRASE_WORDS = 10
@@ -168,9 +168,12 @@ def search(index: DataFrame, tests: DataFrame, length: int = PHRASE_WORDS, slop:
 
     from pyspark.sql.pandas.types import to_arrow_type
     pa_ids = to_arrow_type(index.schema["doc_ids"].dataType.elementType)
-    found = find(0)
-    for block in range(1, count):
-        found = found.unionByName(find(block))
+    # Each block of tests is searched for, and its matches are stored, before the driver reads the next one.
+    found, folder = find(0), new_output_dir(index.sparkSession, "phrase-matches")
+    if count > 1:
+        for block in range(count):
+            (find(block) if block else found).write.parquet(f"{folder}/block={block}")
+        found = index.sparkSession.read.parquet(folder)
     merged = found.groupBy("segment", "row").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
@@ -196,10 +199,11 @@ def contamination(docs: DataFrame, tests: DataFrame, length: int = PHRASE_WORDS,
 
 
 def drop_contaminated(docs: DataFrame, tests: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no phrase of the ``tests``."""
+    """The rows of ``docs`` that hold no phrase of the ``tests``, with all their columns as they were."""
     key = F.xxhash64("doc_id", F.col("text").cast("binary"))
-    hit = contamination(docs.select(key.alias("doc_id"), "text"), tests).where("contaminated").select(F.col("doc_id").alias("hit")).distinct()
-    return docs.withColumn("_row", key).join(hit, F.col("_row") == F.col("hit"), "left_anti").drop("_row")
+    hit = contamination(docs.select(key.alias("doc_id"), "text"), tests).where("contaminated")
+    row = free_name(docs, "row")
+    return docs.withColumn(row, key).join(hit.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firelens.llm.tokens import free_name, set_aside
+
 BLANK = " \t\n\x0b\f\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -89,6 +91,11 @@ def text_ratios(with_language: bool = False) -> dict[str, Column]:
             "stop_word_share": stop_words, "repeated_line_share": F.col("n_dup_lines") / lines}
 
 
+# What a verdict consists of.
+ADDED = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words", "base_failed",
+         "failed_rules", "kept")
+
+
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add counts, ``base_failed``, ``failed_rules`` (their ratios' names) and ``kept`` to every row of ``docs``.
 
@@ -97,25 +104,25 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     where ``docs`` has a column ``lang``, only languages with stop words are held to a share
     of them. Columns of ``docs`` with one of the added names are replaced.
     """
-    added = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words",
-             "base_failed", "failed_rules", "kept")
     ratios = text_ratios("lang" in docs.columns)
     failed = F.filter(F.array(*[F.when(~ratios[r.ratio].between(r.low, r.high), F.lit(r.ratio)) for r in rules]),
                       lambda name: name.isNotNull())
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (_counted(docs.drop(*added)).withColumns({"base_failed": base, "failed_rules": failed})
+    return (_counted(docs.drop(*ADDED)).withColumns({"base_failed": base, "failed_rules": failed})
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that every rule accepts.
+    """The rows of ``docs`` that every rule accepts, with all their columns as they were.
 
     Spark would move the filter below the projections and work out each count again
     wherever the condition uses it, windows of a text even once per window. It does not
     move a filter below a row number, so the filter asks for one.
     """
-    judged = judge(docs).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where(F.col("kept") & (F.col("_row") >= 0)).select(docs.columns)
+    source, back = set_aside(docs, ADDED)
+    row = free_name(source, "row")
+    judged = judge(source).withColumn(row, F.monotonically_increasing_id())
+    return judged.where(F.col("kept") & (F.col(row) >= 0)).select(source.columns).withColumnsRenamed(back)
 
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,7 +133,7 @@ def _encode(encoder, words: list[bytes]) -> list[bytes]:
     the tokenizer would split them just there, so its vocabulary model takes them directly, once per distinct stem."""
     model, stems, marks, out, rest = encoder.model, {}, {"": b""}, {}, []
     for word in words:
-        lower = word.decode().lower()
+        lower = word.decode(errors="replace").lower()
         stem = lower.rstrip(_MARKS)
         tail = lower[len(stem):]
         if stem not in stems:
@@ -148,7 +148,7 @@ def _encode(encoder, words: list[bytes]) -> list[bytes]:
         out[word] = stems[stem] + marks[tail]
     for at in range(0, len(rest), 10_000):
         some = rest[at:at + 10_000]
-        coded = encoder.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+        coded = encoder.encode_batch_fast([w.decode(errors="replace") for w in some], add_special_tokens=False)
         out.update((w, array("I", x.ids).tobytes()) for w, x in zip(some, coded))
     return [out[w] for w in words]
 
@@ -157,7 +157,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     """Tokenize every text, end it with the end token and cut it where it exceeds ``capacity``.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and ``ids`` (little-endian 32-bit
-    ids). A null text is an empty one, which still has its end token. The tokenizer never
+    ids). A null text is an empty one, which still has its end token, and bytes that
+    are not UTF-8 are read as replacement characters. Repeated rows have pieces of their own. The tokenizer never
     joins across blanks, so each distinct word is encoded once per task.
     """
     with open(tokenizer, encoding="utf-8") as file:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 6 << 20
 
@@ -53,3 +54,21 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
             return mix(total)
         run = run[:-size] * np.uint64(pow(base, size, 1 << 64)) + run[size:]
         size *= 2
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def set_aside(docs: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, dict[str, str]]:
+    """Rename the columns of ``docs`` that an operator would replace; the second result renames them back."""
+    back: dict[str, str] = {}
+    for column in docs.columns:
+        if column.lower() in names:
+            free = free_name(docs, f"_{column}")
+            docs, back[free] = docs.withColumnRenamed(column, free), column
+    return docs, back

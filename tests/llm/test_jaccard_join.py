@@ -50,5 +50,26 @@ def test_classes_and_links_equal_brute_force(docs, monkeypatch, cell, group):
     assert sorted(r.doc_id for r in rows if r.first_in_class) == sorted({c for c, _ in expected})
 
 
+def test_repeated_rows_count_as_copies(docs):
+    text = " ".join(f"w{i}" for i in range(90))
+    rows = near_duplicates(docs([(1, text), (1, text), (2, text + " end"), (3, "other words")])).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in rows) == [(1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 3, 0)]
+
+
+def test_work_grows_with_a_large_group_not_with_its_square(docs, spark, tmp_path, monkeypatch):
+    """Rows that the splitting of large buckets writes, for a group of near copies and one twice as large."""
+    monkeypatch.setattr(jaccard_join, "CELL", 50)
+    rng = random.Random(2)
+    common, rows = [f"w{i}" for i in range(80)], []
+    for n in (400, 800):
+        folder = tmp_path / str(n)
+        monkeypatch.setattr(jaccard_join, "new_output_dir", lambda *_: str(folder))
+        texts = [" ".join(common[:i] + [f"x{rng.randrange(10 ** 9)}"] + common[i + 1:]) for i in (rng.randrange(80) for _ in range(n))]
+        got = near_duplicates(docs(texts)).collect()
+        assert {r.class_id for r in got} == {0}
+        rows.append(sum(spark.read.parquet(str(p)).count() for p in [*folder.glob("paths-*"), *folder.glob("near-*")]))
+    assert rows[1] < 2.5 * rows[0]
+
+
 def test_empty_table(docs):
     assert near_duplicates(docs([])).count() == 0

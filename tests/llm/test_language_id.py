@@ -27,7 +27,7 @@ def test_held_out_accuracy_and_scores(docs):
 
 def test_texts_without_letters_are_undetermined(docs):
     model = train(docs([t for _, t in texts(5, 1)], lang=[x for x, _ in texts(5, 1)]))
-    odd = [None, "", " \n", "12 + 34 = 46 _", "a", "the house " * 20000]
+    odd = [None, "", " \n", "½ ² ① 12 + 34 = 46 _", "a", "the house " * 20000]
     got = {r.doc_id: r.lang_pred for r in identify(docs(odd), model).collect()}
     assert [got[i] for i in range(4)] == ["und"] * 4 and got[5] == "en" and got[4] in WORDS
 
@@ -38,3 +38,9 @@ def test_few_languages_and_empty_tables(docs):
     none = train(docs(["some text"], lang=["en"]), F.lit(False))
     assert [r.lang_pred for r in identify(docs(["ein Haus"]), none).collect()] == ["und"]
     assert identify(docs([]), one).count() == 0
+
+
+def test_bytes_that_are_not_utf8(spark, docs):
+    model = train(docs([t for _, t in texts(5, 1)], lang=[x for x, _ in texts(5, 1)]))
+    broken = spark.sql("select 1L as doc_id, cast(concat(unhex('ff'), cast(' the house with three windows ' as binary)) as string) as text")
+    assert [r.lang_pred for r in identify(broken, model).collect()] == ["en"]
