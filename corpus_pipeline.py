@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firelens.llm import jaccard_join, phrase_index, quality_rules, sequence_packing, substring_dedup
+from firelens.llm.tokens import set_aside
 from firelens.session import new_output_dir
 
 
@@ -27,8 +28,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the long passages that they repeat; ``n_chars`` follows the text."""
-    cleaned = substring_dedup.remove_repeats(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    source, back = set_aside(docs, ("n_words", "n_removed"))
+    cleaned = substring_dedup.remove_repeats(source).select(source.columns).withColumnsRenamed(back)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
