@@ -132,3 +132,54 @@ def class_report(df: DataFrame, label: str = "fire", prediction: str = "predicti
         row("weighted avg", P0 * w0 + P1 * w1, R0 * w0 + R1 * w1, F0 * w0 + F1_ * w1, F.col("n")),
     )
     return wide.select(F.inline(rows))
+
+
+CALIBRATION_BINS = 100
+
+
+def probability_bins(scored: DataFrame, probability: str = "fire_probability", label: str = "fire", bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Rows, fires and mean probability of every bin of the score; partial counts merge, whatever the number of rows."""
+    at = F.least(F.floor(F.col(probability) * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(at.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("fires"), F.avg(probability).alias("mean_probability"))
+
+
+def rising_rates(rows: list[int], fires: list[int]) -> list[float]:
+    """Closest rates (by squares, weighted by rows) that never fall from one bin to the next."""
+    pools: list[list[int]] = []  # fires, rows and bins of neighbours that share a rate
+    for n, hits in zip(rows, fires):
+        pools.append([hits, n, 1])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last)]
+    return [hits / n for hits, n, bins in pools for _ in range(bins)]
+
+
+def binned_auc(rows: list[int], fires: list[int]) -> tuple[float | None, float | None]:
+    """ROC AUC from ascending bins of a score, and how far it can be from the exact value.
+
+    Pairs within a bin count half, as ties do; at worst, all of them are ordered one way.
+    """
+    below = above = within = 0
+    for n, hits in zip(rows, fires):
+        above += hits * below
+        within += hits * (n - hits)
+        below += n - hits
+    pairs = below * sum(fires)
+    return ((above + within / 2) / pairs, within / 2 / pairs) if pairs else (None, None)
+
+
+def calibration(histogram: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Real fire rates and alert figures for every bin, and the AUC of the bins with its largest error.
+
+    ``histogram`` comes from ``probability_bins`` and has at most one row per bin, which the driver reads.
+    """
+    spark, bins = histogram.sparkSession, histogram.orderBy("bin").collect()
+    rows, fires = [b.rows for b in bins], [b.fires for b in bins]
+    out = []
+    for i, (b, rate) in enumerate(zip(bins, rising_rates(rows, fires))):
+        alerts, hits = sum(rows[i:]), sum(fires[i:])
+        out.append((*b, b.fires / b.rows, rate, alerts, hits, hits / alerts, hits / sum(fires) if any(fires) else None))
+    return (spark.createDataFrame(out, "bin int, rows long, fires long, mean_probability double, observed_rate double, "
+                                       "calibrated_rate double, alerts long, hits long, precision double, recall double"),
+            spark.createDataFrame([binned_auc(rows, fires)], "auc double, largest_error double"))

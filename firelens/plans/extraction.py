@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from firelens import grid
 from firelens.grid import (BOX, FIRST_YEAR, LAST_YEAR, POINTS_PER_TILE, calendar_months, month_calendar,
                            with_pixel_coords)
-from firelens.operators import composite, raster
+from firelens.operators import composite, pyramid, raster
 from firelens.session import ensure_checkpoint_dir, new_output_dir
 from firelens.sources import ledger as ledger_ops
 from firelens.sources.layers import layer_scan_report, load_table
@@ -208,6 +208,20 @@ SELECT period, arg_max(status, line_no) AS status, COUNT(*) AS lines,
 FROM ({_LEDGER_NORM}) l GROUP BY period
 """
 
+_PYRAMID_MEANS = ", ".join(f"COALESCE(AVG(NULLIF({b}, -9999e0)), -9999e0) AS {b}" for b in ("ndvi", "temperature", "precipitation", "wind_u", "wind_v"))
+
+SAMPLES_PYRAMID_SQL = f"""
+WITH c AS (SELECT CAST(level AS INT) AS level, CAST(floor(x / 2 ** level) AS INT) AS cell_x, CAST(floor(y / 2 ** level) AS INT) AS cell_y, s.*
+           FROM ({BUILD_SAMPLES_SQL}) s, range(1, 7) l(level)),
+k AS (SELECT level, cell_x, cell_y, year, month, land_cover, COUNT(*) AS n FROM c GROUP BY ALL),
+m AS (SELECT level, cell_x, cell_y, year, month, land_cover FROM k
+      QUALIFY row_number() OVER (PARTITION BY level, cell_x, cell_y, year, month ORDER BY n DESC, land_cover) = 1)
+SELECT level, cell_x, cell_y, year, month, COUNT(*) AS pixels, CAST(SUM(fire) AS BIGINT) AS fire_pixels, {_PYRAMID_MEANS},
+       AVG(elevation) AS elevation, AVG(slope) AS slope, MAX(m.land_cover) AS land_cover
+FROM c JOIN m USING (level, cell_x, cell_y, year, month)
+GROUP BY level, cell_x, cell_y, year, month
+"""
+
 INCREMENTAL_BUILD_SQL = f"""
 WITH pend AS ({PENDING_MONTHS_SQL}),
 s AS ({BUILD_SAMPLES_SQL})
@@ -346,6 +360,12 @@ def build_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return read_sample_table(spark, out_dir)
 
 
+def samples_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The sample table at six coarser scales, from about 2 to 64 km, each stored for later reading."""
+    out_dir = out_dir or new_output_dir(spark, "samples-pyramid")
+    return pyramid.build_pyramid(build_samples(spark, data_dir, f"{out_dir}/samples"), f"{out_dir}/levels")
+
+
 def pixel_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longitude and latitude of every elevation pixel centre."""
     return with_pixel_coords(load_table(spark, data_dir, "elevation_px").select("x", "y"))

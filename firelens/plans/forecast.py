@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firelens.functions import period_label
 from firelens.grid import LAST_YEAR
-from firelens.operators import forest, risk
+from firelens.operators import forest, metrics, risk
 from firelens.operators.precursors import month_index
 from firelens.operators.samples import CLEAN_COLUMNS, FEATURES, LABEL, complete_rows, row_weights
 from firelens.operators.sampling import oversample, train_test_split
@@ -125,3 +125,20 @@ def imbalance_comparison(spark: SparkSession, data_dir: str, num_trees: int = tr
                     share(k["tp"], k["tp"] + k["fn"]), float(k["f1"]), k["auc"]))
     return spark.createDataFrame(out, "method string, train_rows long, fire_share double, test_rows long, precision double, "
                                       "recall double, f1 double, auc double")
+
+
+def risk_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Real fire rates behind the forest's probabilities, and what an alert at each level catches.
+
+    The forest learns from repeated fires, so its probabilities are too high. The AUC of the bins and its largest
+    possible error are stored in ``auc`` below ``out_dir``.
+    """
+    histogram = metrics.probability_bins(training.held_out_predictions(spark, data_dir))
+    table, auc = metrics.calibration(histogram)
+    auc.write.parquet(f"{out_dir or new_output_dir(spark, 'risk-calibration')}/auc")
+    return table
+
+
+def risk_map_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dry-season risk map as smoothed heat per screen pixel, for a web viewer that reads one map tile at a time."""
+    return risk.heat_pixels(training.scenario_risk(spark, data_dir), out_dir or new_output_dir(spark, "risk-map-tiles"))
