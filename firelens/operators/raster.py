@@ -173,7 +173,12 @@ def band_stack(static: DataFrame, fire_obs: DataFrame, veg_obs: DataFrame, weath
         weather_obs = weather_obs.join(cells, ["x", "y"], "left_semi")
     fire = fire_composite(fire_obs)
     ndvi = ndvi_composite(veg_obs).drop("n_images")
-    weather = weather_composite(weather_obs).withColumnsRenamed({"x": "weather_x", "y": "weather_y"})
+    return stack_months(static, fire, ndvi, weather_composite(weather_obs), months)
+
+
+def stack_months(static: DataFrame, fire: DataFrame, ndvi: DataFrame, weather: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+    """The band stack from monthly composites of each layer."""
+    weather = weather.withColumnsRenamed({"x": "weather_x", "y": "weather_y"})
     spine = month_spine(static, months)
     stacked = (spine.join(fire, ["x", "y", "year", "month"], "left")
                .join(ndvi, ["x", "y", "year", "month"], "left")
