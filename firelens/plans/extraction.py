@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from firelens import grid
 from firelens.grid import (BOX, FIRST_YEAR, LAST_YEAR, POINTS_PER_TILE, calendar_months, month_calendar,
                            with_pixel_coords)
-from firelens.operators import composite, pyramid, raster
+from firelens.operators import composite, history, pyramid, raster
 from firelens.session import ensure_checkpoint_dir, new_output_dir
 from firelens.sources import ledger as ledger_ops
 from firelens.sources.layers import layer_scan_report, load_table
@@ -222,6 +222,21 @@ FROM c JOIN m USING (level, cell_x, cell_y, year, month)
 GROUP BY level, cell_x, cell_y, year, month
 """
 
+HISTORY_SAMPLES_SQL = f"""
+WITH s AS (SELECT *, year * 12 + month AS mi FROM ({BUILD_SAMPLES_SQL}) b),
+f AS (SELECT x, y, year * 12 + month AS mi FROM ({FIRE_COMPOSITE_SQL}) c WHERE fire = 1),
+own AS (SELECT s.x, s.y, s.mi, MIN(s.mi - f.mi) AS since, COUNT(*) FILTER (WHERE s.mi - f.mi <= 12) AS recent
+        FROM s JOIN f ON f.x = s.x AND f.y = s.y AND f.mi < s.mi GROUP BY ALL),
+near AS (SELECT s.x, s.y, s.mi, COUNT(*) AS n FROM s JOIN f ON f.mi = s.mi - 1 AND f.x BETWEEN s.x - 1 AND s.x + 1
+         AND f.y BETWEEN s.y - 1 AND s.y + 1 AND (f.x <> s.x OR f.y <> s.y) GROUP BY ALL),
+rain AS (SELECT s.x, s.y, s.mi, AVG(b.precipitation) AS p FROM s JOIN s b ON b.x = s.x AND b.y = s.y AND b.mi BETWEEN s.mi - 3 AND s.mi - 1
+         WHERE b.precipitation <> -9999e0 GROUP BY ALL)
+SELECT x, y, year, month, fire, ndvi, temperature, precipitation, wind_u, wind_v, elevation, slope, land_cover,
+       CAST(since AS INT) AS months_since_fire, CAST(COALESCE(recent, 0) AS INT) AS fire_months_12,
+       CAST(COALESCE(near.n, 0) AS INT) AS neighbour_fires, COALESCE(rain.p, -9999e0) AS rain_3
+FROM s LEFT JOIN own USING (x, y, mi) LEFT JOIN near USING (x, y, mi) LEFT JOIN rain USING (x, y, mi)
+"""
+
 INCREMENTAL_BUILD_SQL = f"""
 WITH pend AS ({PENDING_MONTHS_SQL}),
 s AS ({BUILD_SAMPLES_SQL})
@@ -366,6 +381,13 @@ def samples_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return pyramid.build_pyramid(build_samples(spark, data_dir, f"{out_dir}/samples"), f"{out_dir}/levels")
 
 
+def history_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample table with each place's fire history, fires next to it and recent rain, for forests that look back."""
+    fires = composite.fire_composite(load_table(spark, data_dir, "fire_obs"))
+    return history.with_history(build_samples(spark, data_dir), fires).select(
+        *raster.STACK_COLUMNS, "months_since_fire", "fire_months_12", "neighbour_fires", "rain_3")
+
+
 def pixel_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longitude and latitude of every elevation pixel centre."""
     return with_pixel_coords(load_table(spark, data_dir, "elevation_px").select("x", "y"))

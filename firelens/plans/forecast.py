@@ -5,6 +5,9 @@ Training follows the same steps everywhere: complete rows only, a seeded layout,
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from firelens.operators.precursors import month_index
 from firelens.operators.samples import CLEAN_COLUMNS, FEATURES, LABEL, complete_rows, row_weights
 from firelens.operators.sampling import oversample, train_test_split
 from firelens.plans import extraction, training
-from firelens.session import new_output_dir
+from firelens.session import ensure_checkpoint_dir, new_output_dir
 from firelens.sources import responses as resp
 from firelens.sources.layers import load_table
 
@@ -142,3 +145,40 @@ def risk_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def risk_map_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The dry-season risk map as smoothed heat per screen pixel, for a web viewer that reads one map tile at a time."""
     return risk.heat_pixels(training.scenario_risk(spark, data_dir), out_dir or new_output_dir(spark, "risk-map-tiles"))
+
+
+def backtest_year(clean: DataFrame, year: int, scenario: dict, num_trees: int = training.DEFAULT_TREES) -> tuple | None:
+    """How the risk map made from the years before ``year`` compares with where that year burned.
+
+    Returns ``year, train_rows, places, burned_places, mapped_places, mapped_burned, auc``, or None if the earlier rows lack a class.
+    """
+    place = ["latitude", "longitude"]
+    earlier = clean.where(F.col("year") < year)
+    seen = earlier.agg(F.min(LABEL).alias("low"), F.max(LABEL).alias("high")).first()
+    if seen.low == seen.high:
+        return None
+    train = forest.seeded_layout(oversample(earlier)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train_rows, model = train.count(), forest.forest_train(train, num_trees)
+    finally:
+        train.unpersist()
+    scored = forest.forest_predict(model, risk.scenario_override(earlier, scenario))
+    risks = scored.groupBy(*place).agg(F.avg("fire_probability").alias("risk"))
+    burned = clean.where(F.col("year") == year).groupBy(*place).agg(F.max(LABEL).alias(LABEL))
+    compared = risks.join(burned, place).checkpoint()
+    mapped = F.col("risk") > risk.RISK_THRESHOLD
+    k = compared.agg(F.count(F.lit(1)).alias("places"), F.count_if(F.col(LABEL) == 1).alias("burned"), F.count_if(mapped).alias("mapped"),
+                     F.count_if(mapped & (F.col(LABEL) == 1)).alias("both")).first()
+    auc = metrics.roc_auc(compared, score="risk").first().auc if 0 < k.burned < k.places else None
+    return year, train_rows, *k, auc
+
+
+def risk_map_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's risk map, made from earlier years alone, against the fires that came."""
+    ensure_checkpoint_dir(spark)
+    scenario = training.scenario_values(load_table(spark, data_dir, "risk_scenarios", nan_as_null=True))
+    located = reduce(lambda df, c: df.where(F.col(c).isNotNull() & ~F.isnan(c)), ("latitude", "longitude"), training.clean_rows(spark, data_dir))
+    # One forest a year; the list of years is bounded by the calendar.
+    years = sorted(r.year for r in located.select("year").distinct().collect())
+    rows = [row for year in years if (row := backtest_year(located, year, scenario))]
+    return spark.createDataFrame(rows, "year int, train_rows long, places long, burned_places long, mapped_places long, mapped_burned long, auc double")
