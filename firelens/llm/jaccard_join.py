@@ -258,7 +258,9 @@ def _exact_links(docs: DataFrame, groups: DataFrame, shingle: int, similarity: f
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "cell"):
             keys = np.stack([table.column(c).to_numpy() for c in ("cell", "set_id")], axis=1)
-            table = table.take(np.sort(np.unique(keys, axis=0, return_index=True)[1]))
+            first = np.unique(keys, axis=0, return_index=True)[1]
+            if len(first) < len(keys):
+                table = table.take(np.sort(first))
             cells, ids = table.column("cell").to_numpy(), table.column("set_id").to_numpy()
             copies, block = table.column("copies").to_numpy(), table.column("block").to_numpy()
             raw = table.column("shingles")
