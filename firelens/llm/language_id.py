@@ -2,10 +2,12 @@
 
 Related languages share most letter patterns, so one classifier over all
 languages spends its weights on easy distinctions. Here linear support vector
-machines first separate families, then, within the family, every two languages.
-At both steps each pair of classes has its own machine, and the class that wins
-most duels is taken. Features are relative frequencies of hashed letter
-trigrams of the whole text, so neither length nor layout matters.
+machines first separate each family from the others, then, within the family,
+every two languages; the language that wins most duels is taken. Features are
+relative frequencies of hashed letter trigrams of the whole text, so neither
+length nor layout matters. Every training text goes to the machine of its
+family, to those of a few others as a counterexample and to the duels of its
+language, so the cost of training grows with the languages, not with their square.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import re
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ FAMILIES = {
 }
 # Labelled documents per language that training reads, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 1000
+# Other families whose machines get a training text as a counterexample, chosen by its hash.
+COUNTEREXAMPLES = 8
 BUCKETS = 2048
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -48,7 +53,10 @@ class Duel(NamedTuple):
 
 
 class Classifier(NamedTuple):
+    """``families`` holds the weights of each family against the rest, in alphabetical order."""
+
     languages: tuple[str, ...]
+    families: tuple[np.ndarray, ...]
     duels: tuple[Duel, ...]
 
 
@@ -72,10 +80,12 @@ def _trigrams(text: bytes | None) -> np.ndarray:
     return (mixed >> np.uint32(21)).astype(np.int64)
 
 
-def _features(grams: np.ndarray) -> np.ndarray:
+def _features(buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Counts of the trigram buckets at unit length, and a constant."""
-    counts = np.bincount(grams, minlength=BUCKETS).astype(np.float64)
-    return np.r_[counts / np.linalg.norm(counts), 0.1]
+    x = np.zeros(BUCKETS + 1)
+    x[buckets] = counts / np.linalg.norm(counts)
+    x[-1] = 0.1
+    return x
 
 
 def _machine(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 15) -> np.ndarray:
@@ -98,36 +108,59 @@ def train(docs: DataFrame, usable: Column | None = None, per_language: int = TRA
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.lit(True) if usable is None else usable))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        return Classifier((), ())
+        return Classifier((), (), ())
     families = _families(counts)
-    pairs = [(f"family {a}", f"family {b}", families[a], families[b]) for a, b in combinations(families, 2)]
-    pairs += [(a, b, [a], [b]) for own in families.values() for a, b in combinations(own, 2)]
-    sides = {x: [(i, side) for i, (_, _, *members) in enumerate(pairs) for side in (0, 1) if x in members[side]] for x in counts}
+    pairs = [pair for own in families.values() for pair in combinations(own, 2)]
+    # Machines are numbered: first the families, then the duels.
+    family_number = {x: i for i, own in enumerate(families.values()) for x in own}
+    duels = {x: [(len(families) + i, pair.index(x)) for i, pair in enumerate(pairs) if x in pair] for x in counts}
+
+    def machines(lang: str, features: bytes) -> list[tuple[int, int]]:
+        """Numbers of the machines that learn from a text, and the side that it is on."""
+        if len(families) == 1:
+            return duels[lang]
+        own, start = family_number[lang], crc32(features)
+        others = {(own + 1 + (start + i) % (len(families) - 1)) % len(families) for i in range(COUNTEREXAMPLES)}
+        return [(own, 1), *((i, 0) for i in others), *duels[lang]]
+
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])[F.col("lang")]
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=1 << 20):
-            rows = [(duel, side, _features(grams).tobytes())
-                    for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist())
-                    if len(grams := _trigrams(text)) for duel, side in sides[lang]]
+            rows = []
+            for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
+                if len(grams := _trigrams(text)):
+                    features = np.stack(np.unique(grams, return_counts=True)).astype(np.uint32).tobytes()
+                    rows += [(machine, side, features) for machine, side in machines(lang, features)]
             yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.binary()))],
-                                  names=["duel", "side", "features"])
+                                  names=["machine", "side", "features"])
 
     def fit(group: pa.Table) -> pa.Table:
-        x = np.frombuffer(b"".join(group.column("features").to_pylist())).reshape(group.num_rows, -1)
-        weights = _machine(x, np.where(group.column("side").to_numpy() == 1, 1.0, -1.0))
-        return pa.table({"duel": group.column("duel")[:1], "weights": pa.array([weights.tobytes()], pa.binary())})
+        # In a fixed order, so that a repeated task finds the same weights.
+        rows = sorted(zip(group.column("side").to_pylist(), group.column("features").to_pylist()))
+        x = np.stack([_features(*np.frombuffer(features, np.uint32).reshape(2, -1)) for _, features in rows])
+        weights = _machine(x, np.array([1.0 if side else -1.0 for side, _ in rows]))
+        return pa.table({"machine": group.column("machine")[:1], "weights": pa.array([weights.tobytes()], pa.binary())})
+
+    fitted = (chosen.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(deal, "machine int, side int, features binary")
+              .groupBy("machine").applyInArrow(fit, "machine int, weights binary").collect()) if len(counts) > 1 else []
+    found = {r["machine"]: np.frombuffer(bytes(r["weights"])) for r in fitted}
+    weights = [found.get(i, np.zeros(BUCKETS + 1)) for i in range(len(families) + len(pairs))]
+    return Classifier(tuple(sorted(counts)), tuple(weights[:len(families)]),
+                      tuple(Duel(*pair, w) for pair, w in zip(pairs, weights[len(families):])))
+
 
-    fitted = (chosen.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(deal, "duel int, side int, features binary")
-              .groupBy("duel").applyInArrow(fit, "duel int, weights binary").collect()) if pairs else []
-    weights = {r["duel"]: np.frombuffer(bytes(r["weights"])) for r in fitted}
-    return Classifier(tuple(sorted(counts)), tuple(
-        Duel(a, b, weights.get(i, np.zeros(BUCKETS + 1))) for i, (a, b, _, _) in enumerate(pairs)))
+def _likeliest(margins: np.ndarray) -> tuple[int, float]:
+    """Number of the family with the highest margin, and its probability against the second."""
+    if len(margins) == 1:
+        return 0, 1.0
+    second, best = np.argsort(margins, kind="stable")[-2:]
+    return int(best), 1 / (1 + float(np.exp(-np.clip(margins[best] - margins[second], 0, 60))))
 
 
 def _winner(classes: list[str], margins: dict[tuple[str, str], float]) -> tuple[str, float]:
-    """The class that wins most duels (then by margin), and the probability of its closest one."""
+    """The language that wins most duels (then by margin), and the probability of its closest one."""
     if len(classes) == 1:
         return classes[0], 1.0
     own = {c: [margins[c, d] for d in classes if d != c] for c in classes}
@@ -144,8 +177,8 @@ def identify(docs: DataFrame, classifier: Classifier) -> DataFrame:
     source = docs.drop("lang_pred", "score").withColumn("text", F.col("text").cast("binary"))
     kept = [c for c in source.columns if c != "text"]
     duels = classifier.duels
-    weights = np.stack([d.weights for d in duels], axis=1) if duels else np.zeros((BUCKETS + 1, 0))
-    families = _families(classifier.languages)
+    families = list(_families(classifier.languages).values())
+    weights = np.stack([*classifier.families, *(d.weights for d in duels)], axis=1) if families else None
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -155,11 +188,12 @@ def identify(docs: DataFrame, classifier: Classifier) -> DataFrame:
                 if not len(grams) or not families:
                     rows.append((UNDETERMINED, 0.0))
                     continue
+                sums = _features(*np.unique(grams, return_counts=True)) @ weights
+                family, sure = _likeliest(sums[:len(families)])
                 margins = {}
-                for duel, m in zip(duels, _features(grams) @ weights):
+                for duel, m in zip(duels, sums[len(families):]):
                     margins[duel.second, duel.first], margins[duel.first, duel.second] = m, -m
-                family, sure = _winner([f"family {f}" for f in families], margins)
-                language, surer = _winner(families[family.removeprefix("family ")], margins)
+                language, surer = _winner(families[family], margins)
                 rows.append((language, sure * surer))
             names, scores = zip(*rows)
             yield pa.record_batch([*(part.column(c) for c in kept), pa.array(names), pa.array(scores, pa.float64())],

@@ -40,6 +40,17 @@ def test_few_languages_and_empty_tables(docs):
     assert identify(docs([]), one).count() == 0
 
 
+def test_a_hundred_languages_send_each_text_to_few_machines(docs):
+    rng = random.Random(7)
+    words = {f"q{i:02}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(5)) for _ in range(12)] for i in range(100)}
+    rows = [(lang, " ".join(rng.choices(own, k=20))) for lang, own in words.items() for _ in range(12)]
+    seen, new = rows[::2], rows[1::2]
+    model = train(docs([t for _, t in seen], lang=[x for x, _ in seen]))
+    assert len(model.families) == 100 and not model.duels
+    got = identify(docs([t for _, t in new]), model).collect()
+    assert sum(r.lang_pred == new[r.doc_id][0] for r in got) / len(new) > 0.95
+
+
 def test_bytes_that_are_not_utf8(spark, docs):
     model = train(docs([t for _, t in texts(5, 1)], lang=[x for x, _ in texts(5, 1)]))
     broken = spark.sql("select 1L as doc_id, cast(concat(unhex('ff'), cast(' the house with three windows ' as binary)) as string) as text")
