@@ -65,8 +65,8 @@ def daily_weather(weather_obs: DataFrame) -> DataFrame:
 def detection_weather(fire_obs: DataFrame, weather_obs: DataFrame) -> DataFrame:
     """Same-day weather of the covering weather cell for every detection (NULL when there is none).
 
-    The join key includes the date, so a hot pixel spreads over many keys; if
-    one key is still large, adaptive skew handling splits it.
+    The join key includes the date, so the detections of a hot pixel spread over
+    as many keys as it has days.
     """
     det = fire_obs.select("detection_id", "obs_date",
                           weather_cell("x").alias("wx"), weather_cell("y").alias("wy"))
