@@ -103,7 +103,8 @@ def _machine(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 1
 def train(docs: DataFrame, usable: Column | None = None, per_language: int = TRAINING_DOCUMENTS) -> Classifier:
     """Fit the machines on about ``per_language`` documents of each ``lang`` among those for which ``usable`` holds.
 
-    Every machine is one task, which gets only the sampled documents of its classes.
+    Every machine is one task, which gets only the sampled documents of its classes
+    and, for a family, its share of counterexamples.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.lit(True) if usable is None else usable))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
