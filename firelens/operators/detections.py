@@ -19,6 +19,8 @@ from firelens.operators.composite import WEATHER_BANDS, with_month
 INGEST_COLUMNS = ("detection_id", "x", "y", "obs_date", "acq_time", "satellite", "t21", "confidence", "ingested_at")
 # Fields that identify one physical detection across re-deliveries.
 DETECTION_IDENTITY = ("x", "y", "acq_time", "satellite", "t21", "confidence")
+# Step between two delivery times in a delivery's rank: wider than the range of 64-bit ids.
+_ID_RANGE = "CAST(18446744073709551616 AS DECIMAL(20, 0))"
 
 
 def rejection_reason(df: DataFrame) -> F.Column:
@@ -33,21 +35,33 @@ def normalise_detections(fire_obs: DataFrame) -> DataFrame:
     return fire_obs.withColumns({"satellite": normalise_satellite("satellite"), "t21": nan_to_null("t21")})
 
 
+def delivery_rank() -> F.Column:
+    """``ingested_at`` and then ``detection_id`` as one decimal. Unlike a struct, its minimum can be taken by hash aggregation."""
+    return F.expr(f"CAST(unix_micros(ingested_at) AS DECIMAL(18, 0)) * {_ID_RANGE} + detection_id")
+
+
+def with_delivery(ranked: DataFrame, rank: str) -> DataFrame:
+    """Turns a ``delivery_rank`` back into ``detection_id`` and ``ingested_at``."""
+    low = f"pmod({rank}, {_ID_RANGE})"
+    return (ranked.withColumn("detection_id", F.expr(f"CAST(IF({low} > {2**63 - 1}, {low} - {_ID_RANGE}, {low}) AS BIGINT)"))
+            .withColumn("ingested_at", F.expr(f"timestamp_micros(({rank} - detection_id) DIV {_ID_RANGE})")))
+
+
 def ingest_detections(fire_obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validates and deduplicates raw detections.
 
     Returns ``(kept, quarantine)``. Invalid rows go to the quarantine with a
     reason. Valid rows describing the same detection (same pixel, acquisition
     time, satellite, temperature and confidence; NULLs equal) keep the earliest
-    delivery, ties broken by the smaller id. The choice is a ``min_by``
-    aggregate, which combines partially on the map side.
+    delivery, ties broken by the smaller id. The choice is a minimum, which
+    combines partially on the map side and needs no sort. The date of a valid
+    row is that of its acquisition time, so it is derived again, not carried.
     """
     norm = normalise_detections(fire_obs).withColumn("reason", rejection_reason(fire_obs))
     quarantine = norm.where(F.col("reason").isNotNull())
-    valid = norm.where(F.col("reason").isNull()).drop("reason")
-    keep = F.min_by(F.struct(*[F.col(c) for c in INGEST_COLUMNS]),
-                    F.struct(F.col("ingested_at"), F.col("detection_id"))).alias("_kept")
-    kept = valid.groupBy(*DETECTION_IDENTITY).agg(keep).select("_kept.*")
+    valid = norm.where(F.col("reason").isNull())
+    first = valid.groupBy(*DETECTION_IDENTITY).agg(F.min(delivery_rank()).alias("_first"))
+    kept = with_delivery(first, "_first").withColumn("obs_date", utc_date("acq_time")).select(*INGEST_COLUMNS)
     return kept, quarantine
 
 

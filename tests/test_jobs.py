@@ -325,6 +325,24 @@ def test_ingest_quarantines_invalid_rows(spark, sf001, tmp_path):
     assert kept.select("detection_id").distinct().count() == kept.count()
 
 
+def test_earliest_delivery_wins_without_a_sort(spark):
+    # Made up for the test: one detection delivered several times, with ids at both ends of their range and a far date.
+    ids = [(7, 5), (-3, 5), (2**63 - 1, 4), (-2**63, 6)]
+    rows = " UNION ALL ".join(
+        f"SELECT {pixel} AS x, 1 AS y, CAST('{i}' AS BIGINT) AS detection_id, DATE '2020-01-02' AS obs_date, "
+        f"TIMESTAMP '2020-01-02 03:00:00' AS acq_time, ' terra' AS satellite, CAST(NULL AS DOUBLE) AS t21, 50 AS confidence, "
+        f"TIMESTAMP '{year}-01-0{day} 00:00:00.000001' AS ingested_at"
+        for pixel, year, part in ((1, 2021, ids), (2, 2021, ids[:2]), (3, 9999, ids[3:])) for i, day in part)
+    kept, _ = dp.det.ingest_detections(spark.sql(rows))
+    got = {r.x: (r.detection_id, str(r.ingested_at), str(r.obs_date), r.satellite)
+           for r in kept.withColumn("ingested_at", F.col("ingested_at").cast("string")).collect()}
+    assert got == {1: (2**63 - 1, "2021-01-04 00:00:00.000001", "2020-01-02", "Terra"),
+                   2: (-3, "2021-01-05 00:00:00.000001", "2020-01-02", "Terra"),
+                   3: (-2**63, "9999-01-06 00:00:00.000001", "2020-01-02", "Terra")}
+    plan = kept._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_stream_restart_does_not_double_count(spark, sf001, tmp_path):
     obs = load_table(spark, sf001, "fire_obs", nan_as_null=False)
     t = F.unix_micros("ingested_at")
