@@ -385,7 +385,7 @@ def history_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample table with each place's fire history, fires next to it and recent rain, for forests that look back."""
     fires = composite.fire_composite(load_table(spark, data_dir, "fire_obs"))
     return history.with_history(build_samples(spark, data_dir), fires).select(
-        *raster.STACK_COLUMNS, "months_since_fire", "fire_months_12", "neighbour_fires", "rain_3")
+        *raster.STACK_COLUMNS, *history.HISTORY)
 
 
 def pixel_coords(spark: SparkSession, data_dir: str) -> DataFrame:

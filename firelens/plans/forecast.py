@@ -5,7 +5,7 @@ Training follows the same steps everywhere: complete rows only, a seeded layout,
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firelens.functions import period_label
-from firelens.grid import LAST_YEAR
+from firelens.grid import FIRST_YEAR, LAST_YEAR
 from firelens.operators import forest, metrics, risk
+from firelens.operators.history import HISTORY
 from firelens.operators.precursors import month_index
 from firelens.operators.samples import CLEAN_COLUMNS, FEATURES, LABEL, complete_rows, row_weights
-from firelens.operators.sampling import oversample, train_test_split
+from firelens.operators.sampling import oversample, spatial_holdout_split, train_test_split
 from firelens.plans import extraction, training
 from firelens.session import ensure_checkpoint_dir, new_output_dir
 from firelens.sources import responses as resp
@@ -25,6 +26,8 @@ from firelens.sources.layers import load_table
 
 # What is known at the end of a month about fire in the next one.
 FORECAST_FEATURES = (*FEATURES, "fire_now", "target_month")
+# Months since the last fire of a place that has none on record: the length of the record.
+NEVER_BURNED = (LAST_YEAR - FIRST_YEAR + 1) * 12
 
 
 def score_responses(responses: DataFrame, model: PipelineModel) -> DataFrame:
@@ -130,6 +133,39 @@ def imbalance_comparison(spark: SparkSession, data_dir: str, num_trees: int = tr
                                       "recall double, f1 double, auc double")
 
 
+def compare_feature_sets(rows: DataFrame, feature_sets: dict[str, tuple[str, ...]],
+                         num_trees: int = training.DEFAULT_TREES) -> DataFrame:
+    """Held-out scores of one forest per set of features; all learn from the same rows and are judged on the same places.
+
+    ``rows`` have a pixel (``x``, ``y``), ``fire`` and every feature. All months of a pixel fall on one side of the split, so no
+    forest has seen a place that it is judged on. ``auc`` ranks by probability, ``auc_hard`` by the 0/1 predictions. Scores are
+    NULL if there is nothing to learn from.
+    """
+    data = forest.prepare(rows, split=partial(spatial_holdout_split, place=("x", "y")))
+    train, test = (side.persist(StorageLevel.MEMORY_AND_DISK) for side in (data.train, data.test))
+    out = []
+    try:
+        train_rows, test_rows = train.count(), test.count()
+        for name, features in feature_sets.items():
+            scores = (None, None, None)
+            if train_rows:
+                predicted = forest.forest_predict(forest.forest_train(train, num_trees, features=features), test)
+                scores = (float(forest.scores(predicted)["f1"]), *metrics.auc_pair(predicted, "fire_probability").first())
+            out.append((name, len(features), train_rows, test_rows, *scores))
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return rows.sparkSession.createDataFrame(
+        out, "feature_set string, features int, train_rows long, test_rows long, f1 double, auc double, auc_hard double")
+
+
+def history_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a forest finds more fires when it also knows each place's past: fires, fires next to it and recent rain."""
+    ensure_checkpoint_dir(spark)
+    known = complete_rows(extraction.history_samples(spark, data_dir)).fillna({"months_since_fire": NEVER_BURNED}).checkpoint()
+    return compare_feature_sets(known, {"month": FEATURES, "month and history": (*FEATURES, *HISTORY)})
+
+
 def risk_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Real fire rates behind the forest's probabilities, and what an alert at each level catches.
 

@@ -86,3 +86,22 @@ def test_imbalance_comparison(spark, sf001):
     assert abs(rows["weighted"].fire_share - 0.5) < 1e-9 and rows["plain"].fire_share < rows["oversampled"].fire_share < 0.5
     assert rows["weighted"].recall >= rows["plain"].recall
     assert all(0 <= v <= 1 for r in rows.values() for v in (r.precision, r.recall, r.f1, r.auc))
+
+
+def test_history_comparison(spark, sf001, sf0001):
+    plain, history = forecast.history_train_evaluate(spark, sf001).collect()
+    assert (plain.features, history.features) == (8, 12)
+    assert plain.train_rows == history.train_rows > 0 and plain.test_rows == history.test_rows > 0
+    assert all(0 <= v <= 1 for r in (plain, history) for v in (r.f1, r.auc, r.auc_hard))
+    empty = forecast.history_train_evaluate(spark, sf0001).collect()
+    assert [(r.train_rows, r.f1, r.auc) for r in empty] == [(0, None, None)] * 2
+
+
+def test_a_telling_feature_shows_on_unseen_places(spark):
+    # Made up for the test: fire follows "hint" alone, and "noise" says nothing.
+    rows = spark.range(6000).selectExpr("int(id % 300) AS x", "int(id % 7) AS y", "int(id) AS month", "double(hash(id, 1) % 100) AS noise",
+                                        "double(abs(hash(id, 2)) % 100) AS hint").withColumn("fire", (F.col("hint") < 10).cast("int"))
+    blind, told = forecast.compare_feature_sets(rows, {"blind": ("noise",), "told": ("noise", "hint")}, 5).collect()
+    assert told.auc > 0.99 and told.f1 > 0.95 and blind.auc < 0.65
+    held = forest.prepare(rows, split=lambda df, seed: forecast.spatial_holdout_split(df, seed=seed, place=("x", "y")))
+    assert held.test.join(held.train, ["x", "y"], "semi").count() == 0 and told.test_rows == held.test.count()
