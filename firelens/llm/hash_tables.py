@@ -95,15 +95,18 @@ class HashTable:
 
     def write(self, shard: int, keys: np.ndarray, *values: np.ndarray) -> None:
         """Write one shard (keys sorted and distinct); readers only ever see a finished file."""
+        self._store(shard, keys.astype(np.uint64), *(v.astype(t) for v, t in zip(values, self.dtypes, strict=True)))
+
+    def _store(self, shard: int, *columns: np.ndarray) -> None:
         filesystem, path = self._file(shard)
         filesystem.create_dir(os.path.dirname(path), recursive=True)
         part = f"{path}.{uuid.uuid4().hex}"
         with filesystem.open_output_stream(part) as out:
-            for column in (keys.astype(np.uint64), *(v.astype(t) for v, t in zip(values, self.dtypes, strict=True))):
+            for column in columns:
                 out.write(memoryview(np.ascontiguousarray(column)).cast("B") if len(column) else b"")
         filesystem.move(part, path)
 
-    def _columns(self, shard: int) -> list[np.ndarray] | None:
+    def _bytes(self, shard: int) -> np.ndarray | None:
         filesystem, path = self._file(shard)
         if isinstance(filesystem, pafs.LocalFileSystem):
             if not os.path.exists(path) or not os.path.getsize(path):
@@ -114,7 +117,13 @@ class HashTable:
                 return None
             with filesystem.open_input_file(path) as file:
                 data = np.frombuffer(file.read(), np.uint8)
-        return _columns_of(data, (np.uint64, *self.dtypes)) if len(data) else None
+        return data if len(data) else None
+
+    def _look_up(self, data: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """For each key a place in one shard and whether it stands there, and the shard's values."""
+        known, *values = _columns_of(data, (np.uint64, *self.dtypes))
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return at, known[at] == keys, values
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """For sorted keys: whether each is in the table, and its values (0 where it is not)."""
@@ -123,11 +132,59 @@ class HashTable:
         owner = shard_of(keys, self.shards, self.shard_bits)
         cuts = np.flatnonzero(np.diff(owner)) + 1
         for a, b in zip([0, *cuts], [*cuts, len(keys)]):
-            columns = self._columns(int(owner[a])) if b > a else None
-            if columns is None:
+            data = self._bytes(int(owner[a])) if b > a else None
+            if data is None:
                 continue
-            at = np.minimum(np.searchsorted(columns[0], keys[a:b]), len(columns[0]) - 1)
-            found[a:b] = columns[0][at] == keys[a:b]
-            for value, column in zip(values, columns[1:]):
+            at, found[a:b], columns = self._look_up(data, keys[a:b])
+            for value, column in zip(values, columns):
                 value[a:b] = np.where(found[a:b], column[at], 0)
         return found, values
+
+
+@dataclass(frozen=True)
+class ShortKeyTable(HashTable):
+    """A table that stores 32 bits of each key, and the bits before them as the key's place.
+
+    Inside a shard, keys are ordered by the bits that did not choose it. A directory says where the keys with the same
+    first bits begin; it has an entry for 8 to 16 keys, whatever their number. So a key costs less than 5 bytes instead of 8, and
+    one that is not in the table is taken for one that is with a chance of about 3 in a billion, at any size of the table.
+    """
+
+    def _turned(self, keys: np.ndarray) -> np.ndarray:
+        bits = np.uint64(self.shard_bits)
+        return (keys << bits) | (keys >> (np.uint64(64) - bits))
+
+    @staticmethod
+    def _cut(turned: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The directory's entry of each key, and the 32 bits behind those that it stands for."""
+        return (turned >> np.uint64(64 - bits)).astype(np.int64), (turned << np.uint64(bits) >> np.uint64(32)).astype("<u4")
+
+    def write(self, shard: int, keys: np.ndarray, *values: np.ndarray) -> None:
+        if not len(keys):
+            return self._store(shard)
+        turned = self._turned(keys)
+        order = np.argsort(turned)
+        bits = max(1, len(keys).bit_length() - 4)
+        entry, rest = self._cut(turned[order], bits)
+        directory = np.r_[0, np.cumsum(np.bincount(entry, minlength=1 << bits))].astype("<u4")
+        self._store(shard, np.array([bits], "<u4"), directory, rest, *(v[order].astype(t) for v, t in zip(values, self.dtypes, strict=True)))
+
+    def _look_up(self, data: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        bits = int(data[:4].view("<u4")[0])
+        start = 4 * ((1 << bits) + 2)
+        directory = data[4:start].view("<u4")
+        known, *values = _columns_of(data[start:], ("<u4", *self.dtypes))
+        turned = self._turned(keys)
+        order = np.argsort(turned)  # so that the file is read from front to back
+        entry, rest = self._cut(turned[order], bits)
+        low, end = directory[entry].astype(np.int64), directory[entry + 1].astype(np.int64)
+        high = end.copy()
+        while (low < high).any():
+            middle = (low + high) >> 1
+            below = (low < high) & (known[np.minimum(middle, len(known) - 1)] < rest)
+            high = np.where(below, high, np.minimum(middle, high))
+            low = np.where(below, middle + 1, low)
+        at, found = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
+        at[order] = np.minimum(low, len(known) - 1)
+        found[order] = (low < end) & (known[at[order]] == rest)
+        return at, found, values

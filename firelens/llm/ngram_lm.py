@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firelens.llm.hash_tables import HashTable, blocks, pack, shard_count, shard_of, summed, unpack
+from firelens.llm.hash_tables import HashTable, ShortKeyTable, blocks, pack, shard_count, shard_of, summed, unpack
 from firelens.llm.tokens import mix, slices, word_hashes
 from firelens.session import new_output_dir
 
@@ -56,14 +56,14 @@ _SHARED = np.uint64((1 << _SHARD_BITS) - 1 << 64 - _SHARD_BITS)
 class Level:
     """Tables of the n-grams of one length; ``contexts`` and ``busy`` stay empty for pairs, whose contexts are words."""
 
-    counts: HashTable
-    frequent: HashTable
-    contexts: HashTable
-    busy: HashTable
+    counts: ShortKeyTable
+    frequent: ShortKeyTable
+    contexts: ShortKeyTable
+    busy: ShortKeyTable
 
     @classmethod
     def inside(cls, folder: str, shards: int) -> Level:
-        return cls(*(HashTable(f"{folder}/{name}", shards, dtypes, _SHARD_BITS) for name, dtypes in (
+        return cls(*(ShortKeyTable(f"{folder}/{name}", shards, dtypes, _SHARD_BITS) for name, dtypes in (
             ("counts", ("<u1",)), ("frequent", ("<i8",)), ("contexts", ("<u1",)), ("busy", ("<i8", "<u4", "<u4", "<u4")))))
 
     def write_counts(self, shard: int, keys: np.ndarray, n: np.ndarray) -> None:
@@ -166,13 +166,15 @@ def _gram_blocks(keys: np.ndarray, gram: list[np.ndarray], counts: list[np.ndarr
         number = rank[number].reshape(len(gram), b - a)
         order = np.argsort((number[0].astype(np.uint64) << np.uint64(32)) | number[1])
         digits = [(column[order] >> np.uint32(shift)).astype(np.uint8) for column in number for shift in (24, 16, 8, 0)]
-        rows.append((int(owner[a]), pack(tokens[by_count]), pack(*digits, *(c[a:b][order].astype(np.uint64) for c in counts))))
+        # Equally frequent tokens are in order, so the upper bytes of their differences are zero.
+        steps = np.diff(tokens[by_count], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+        rows.append((int(owner[a]), pack(*steps.T), pack(*digits, *(c[a:b][order].astype(np.uint64) for c in counts))))
     return rows
 
 
 def _read_grams(tokens: bytes, data: bytes, length: int) -> list[np.ndarray]:
     """The n-grams and both their counts from a block."""
-    (known,) = unpack(tokens, np.uint64)
+    known = np.cumsum(np.stack(unpack(tokens, *[np.uint8] * 8), axis=1).view("<u8")[:, 0], dtype=np.uint64)
     *digits, c, n = unpack(data, *[np.uint8] * (4 * length), np.uint64, np.uint64)
     return [*(known[np.stack(digits[i:i + 4][::-1], axis=1).view("<u4")[:, 0]] for i in range(0, 4 * length, 4)), c, n]
 

@@ -1,9 +1,11 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from firelens.llm import ngram_lm
+from firelens.llm.hash_tables import ShortKeyTable, shard_of
 from firelens.llm.ngram_lm import score, train
 
 TEXTS = ["the cat sat on the mat", "The cat sat", "a dog sat on a log", "the dog ran", "", None, "the the the the",
@@ -94,3 +96,20 @@ def test_untrained_model_and_empty_table(docs):
     assert score(docs([]), model).count() == 0
     row = score(docs(["a b"]), model).collect()[0]
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, pytest.approx(0.0))
+
+@pytest.mark.parametrize("n", [0, 1, 2, 9, 1000, 200_000])
+def test_short_keys_find_what_was_written(tmp_path, n):
+    rng = np.random.default_rng(n)
+    # A third of the keys share their first 20 bits, as n-grams of one frequent context do.
+    keys = rng.integers(0, 2**64, n, dtype=np.uint64)
+    keys[::3] = keys[::3] >> np.uint64(20)
+    keys = np.unique(keys)
+    shard, number = shard_of(keys, 12, 20), np.arange(len(keys))
+    table = ShortKeyTable(str(tmp_path), 12, ("<u1", "<i8"), 20)
+    for s in range(12):
+        table.write(s, keys[shard == s], keys[shard == s] % 250, number[shard == s])
+    asked = np.unique(np.r_[keys[::2], rng.integers(0, 2**64, 500, dtype=np.uint64)])
+    found, (small, place) = table.find(asked)
+    known = np.isin(asked, keys)
+    assert (found == known).all() and not place[~known].any()
+    assert (small[known] == asked[known] % 250).all() and (keys[place[known]] == asked[known]).all()
