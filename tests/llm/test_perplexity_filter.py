@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from firelens.llm.perplexity_filter import SPREAD_TOKENS, TOLERANCE, _training_ids, judge
 
@@ -39,6 +40,12 @@ def test_thresholds_see_every_trusted_document_outside_the_training_sample(spark
     assert min(r.threshold / TOLERANCE / r.perplexity for r in rows) == pytest.approx(1)
 
 
+def test_four_fifths_of_a_large_trusted_set_train_the_model(spark):
+    table = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"))
+    trusted = table.where("doc_id < 29000").select("doc_id")
+    assert _training_ids(table, trusted).count() == pytest.approx(0.8 * 29_000, rel=0.03)
+
+
 def test_threshold_falls_smoothly_with_length_and_follows_the_plain_formula(spark, docs):
     rng = random.Random(8)
     texts = [" ".join(rng.choice("the cat dog sat ran on a mat".split()) for _ in range(n)) for n in range(2, 202)]
