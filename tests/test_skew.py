@@ -9,7 +9,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
-from firelens.operators import components, composite, sampling
+from firelens.operators import components, composite, forest, sampling
 from firelens.operators import detections as det
 from tests.test_plans import plan_text
 
@@ -79,3 +79,9 @@ def test_links_of_a_large_star_are_split(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_few_training_rows_are_laid_out_in_few_partitions(spark):
+    rows = spark.range(0, 9_000, 1, 8)
+    assert forest.seeded_layout(rows.where("id < 100")).rdd.getNumPartitions() == 1
+    assert forest.seeded_layout(rows).rdd.getNumPartitions() == 3
