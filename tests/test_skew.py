@@ -85,3 +85,15 @@ def test_few_training_rows_are_laid_out_in_few_partitions(spark):
     rows = spark.range(0, 9_000, 1, 8)
     assert forest.seeded_layout(rows.where("id < 100")).rdd.getNumPartitions() == 1
     assert forest.seeded_layout(rows).rdd.getNumPartitions() == 3
+
+
+def test_links_between_pixel_days_cross_blocks_and_are_not_shuffled_one_by_one(spark):
+    cells = {(x, y, d) for x in range(-3, 20) for y in range(13, 19) for d in range(30, 35) if (x * 7 + y * 5 + d * 3) % 4 == 0}
+    ids = {c: i for i, c in enumerate(sorted(cells))}
+    links = components._spacetime_links(spark.createDataFrame([(*c, i) for c, i in ids.items()] + [(None, 1, 1, -1), (None, 1, 2, -2)],
+                                                              "x int, y int, d int, rid long"))
+    near = {frozenset((i, j)) for a, i in ids.items() for b, j in ids.items()
+            if a[:2] != b[:2] and all(abs(p - q) <= 1 for p, q in zip(a, b))}
+    got = [frozenset(r) for r in links.collect()]
+    assert len(got) == len(near) and set(got) == near
+    assert plan_text(links).count("Exchange hashpartitioning") <= 2
