@@ -365,6 +365,15 @@ def test_stream_restart_does_not_double_count(spark, sf001, tmp_path):
     assert_same_bag(read_fire_state(spark, state, str(tmp_path / "compact-2")), sql, sf001)
 
 
+def test_small_files_of_the_feed_share_a_batch(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/fire_obs.parquet").repartition(6).write.parquet(str(tmp_path / "feed"))
+    feed = str(tmp_path / "feed")
+    together = run_fire_stream(spark, feed, str(tmp_path / "ck-1"), str(tmp_path / "state-1"))
+    alone = run_fire_stream(spark, feed, str(tmp_path / "ck-2"), str(tmp_path / "state-2"), batch_bytes=1)
+    assert [len(list((tmp_path / s).glob("batch_id=*"))) for s in ("state-1", "state-2")] == [1, 6]
+    assert sorted(together.collect()) == sorted(alone.collect())
+
+
 def test_split_shares_are_near_one_fifth(spark):
     clean = sp.clean(spark, f"{data_root()}/sf0.1")
     row = sp.split_rows(clean).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("is_test").cast("double")).alias("s")).first()
