@@ -97,6 +97,15 @@ def test_untrained_model_and_empty_table(docs):
     row = score(docs(["a b"]), model).collect()[0]
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, pytest.approx(0.0))
 
+
+def test_more_shards_hardly_enlarge_what_is_sent():
+    rng = np.random.default_rng(3)
+    gram = [np.minimum(rng.zipf(1.2, 100_000), 2**31).astype(np.uint32) for _ in range(3)]
+    found = ngram_lm._distinct(gram, np.ones(100_000, np.uint8))
+    few, many = (sum(len(r[-1]) for r in ngram_lm._gram_blocks(*found, shards)) for shards in (1, 64))
+    assert many < 1.2 * few
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 9, 1000, 200_000])
 def test_short_keys_find_what_was_written(tmp_path, n):
     rng = np.random.default_rng(n)
