@@ -4,6 +4,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from firelens.llm import perplexity_filter
+from firelens.llm.hash_tables import StoredKeys
+from firelens.llm.ngram_lm import train
 from firelens.llm.perplexity_filter import SPREAD_TOKENS, TOLERANCE, _training_ids, judge
 
 
@@ -63,6 +66,22 @@ def test_threshold_falls_smoothly_with_length_and_follows_the_plain_formula(spar
             assert r.threshold == pytest.approx(TOLERANCE * 10 ** (median + distance * math.sqrt(1 + SPREAD_TOKENS / r.n_tokens)))
 
 
+def test_training_texts_are_chosen_where_they_lie(spark, docs, tmp_path):
+    table = docs(["a"] * 50).unionByName(docs(["b"] * 3)).unionByName(docs(["c"]).withColumn("doc_id", F.lit(None).cast("long")))
+    chosen = spark.createDataFrame([(i,) for i in (2, 2, 7, 49, 77)] + [(None,)], "doc_id int")
+    keys = StoredKeys.of(chosen, "doc_id", table.schema["doc_id"].dataType, str(tmp_path / "chosen"))
+    found = table.select("*", keys.key()).mapInArrow(keys.choose, "doc_id long, text string, key long")
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == [(2, "a"), (2, "b"), (7, "a"), (49, "a")]
+
+
+def test_no_text_is_shuffled_to_train_the_model(docs, monkeypatch):
+    seen = []
+    monkeypatch.setattr(perplexity_filter, "train", lambda rows, *args, **named: seen.append(rows) or train(rows, *args, **named))
+    table = docs(["the cat sat"] * 9, lang=["en"] * 9)
+    assert judge(table, table.select("doc_id")).count() == 9
+    assert "Join" not in seen[0]._jdf.queryExecution().toString()
+
+
 def test_without_trusted_documents_everything_stays(spark, docs):
     none = spark.createDataFrame([], "doc_id long")
     assert [r.kept for r in judge(docs(["a b", None], lang=["en", "en"]), none).collect()] == [True, True]
