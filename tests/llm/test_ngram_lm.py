@@ -98,12 +98,11 @@ def test_untrained_model_and_empty_table(docs):
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, pytest.approx(0.0))
 
 
-def test_more_shards_hardly_enlarge_what_is_sent():
+def test_n_grams_are_sent_in_a_quarter_of_the_room_of_their_hashes():
     rng = np.random.default_rng(3)
     gram = [np.minimum(rng.zipf(1.2, 100_000), 2**31).astype(np.uint32) for _ in range(3)]
-    found = ngram_lm._distinct(gram, np.ones(100_000, np.uint8))
-    few, many = (sum(len(r[-1]) for r in ngram_lm._gram_blocks(*found, shards)) for shards in (1, 64))
-    assert many < 1.2 * few
+    keys, gram, counts = ngram_lm._distinct(gram, np.ones(100_000, np.uint8))
+    assert sum(len(data) for _, data in ngram_lm._gram_blocks(keys, gram, counts, 64)) < 3 * keys.nbytes / 4
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 9, 1000, 200_000])
