@@ -11,7 +11,7 @@ import re
 import pytest
 
 from firelens.grid import calendar_months
-from firelens.operators import raster
+from firelens.operators import history, raster
 from firelens.plans import detections as dp
 from firelens.plans import extraction as ex
 from firelens.plans import samples as sp
@@ -148,3 +148,12 @@ def test_a_month_rebuilt_without_rows_is_empty(spark, tmp_path):
     assert stored() == [(3, 3), (4, 2)]
     write_month_partitions(rows((5, 1)), path, [(2010, 1)])
     assert stored() == [(3, 3), (4, 2), (5, 1)]
+
+
+def test_history_scans_fires_once_and_shuffles_samples_once(spark, sf001, tmp_path):
+    samples = ex.build_samples(spark, sf001, str(tmp_path / "samples"))
+    plan = plan_text(history.with_history(samples, ex.fire_composite(spark, sf001)))
+    assert len(scan_lines(plan, "fire_obs")) == 1
+    assert not re.search(r"^\(\d+\) \w*Join", plan, re.M)
+    shuffles = [b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Exchange")]
+    assert sum("precipitation" in b for b in shuffles) == 1

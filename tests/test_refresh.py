@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from firelens.operators import monthly_state
+from firelens.operators import history, monthly_state
 from firelens.operators.composite import WEATHER_BANDS, weather_composite
 from firelens.plans import extraction, forecast, merge, training
 from firelens.sources.layers import load_table
@@ -43,6 +43,19 @@ def test_history_samples(spark, request, folder):
     assert_same_bag(extraction.history_samples(spark, data_dir), extraction.HISTORY_SAMPLES_SQL, data_dir)
 
 
+def test_history_of_odd_rows(spark):
+    """A sample row that comes twice stays twice, and fires without a place or a month are nobody's neighbours."""
+    samples = spark.createDataFrame([(1, 1, 2020, 1, 5.0), (1, 1, 2020, 1, 5.0), (1, 1, 2020, 2, -9999.0), (1, None, 2020, 1, 3.0)],
+                                    "x int, y int, year int, month int, precipitation double")
+    fires = spark.createDataFrame([(1, 1, 2019, 12, 1), (2, 1, 2019, 12, 1), (0, 0, 2019, 12, 1), (2, 2, 2019, 12, 0), (2, 2, 2020, 1, 1),
+                                   (1, None, 2019, 12, 1), (2, None, 2019, 12, 1), (None, 1, 2019, 12, 1), (2, 2, None, None, 1)],
+                                  "x int, y int, year int, month int, fire int")
+    got = history.with_history(samples, fires).select("x", "y", "year", "month", *history.HISTORY).collect()
+    assert sorted(map(tuple, got), key=str) == [
+        (1, 1, 2020, 1, 1, 1, 2, -9999.0), (1, 1, 2020, 1, 1, 1, 2, -9999.0), (1, 1, 2020, 2, 2, 1, 1, 5.0),
+        (1, None, 2020, 1, 1, 1, 0, -9999.0)]
+
+
 def test_backtest_uses_earlier_years_only(spark, sf001):
     clean = training.clean_rows(spark, sf001).where("longitude is not null and year <= 2005").persist()
     scenario = {"temperature": 305.0, "precipitation": None, "wind_u": 3.5, "wind_v": 1.2}
