op4_language_id: find letters without a regular expression

Symptom: op4_language_id spent far more CPU time a GB in Python than its sums of weights need.
Evidence: timed on 6,000 texts, more than half of the time went into matching every word with a Unicode regular expression and testing it once more for letters, and a fifth into sorting trigrams to count them.
Fix: characters that are no letters become blanks with the built-in replace and translate, and trigrams are counted by bucket without sorting; trigrams, weights and scores stay the same to the last bit.
Effect: at 0.6 GB of input CPU 370 -> 179 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2073 -> 1017 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 46 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 257 -> 204 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,7 +12,6 @@ language, so the cost of training grows with the languages, not with their squar
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -41,7 +40,8 @@ TRAINING_DOCUMENTS = 1000
 COUNTEREXAMPLES = 8
 BUCKETS = 2048
 UNDETERMINED = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Keeps the letters and every byte of a longer character; all else in ASCII becomes a blank.
+_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
 class Duel(NamedTuple):
@@ -70,17 +70,20 @@ def _families(languages) -> dict[str, list[str]]:
 
 def _trigrams(text: bytes | None) -> np.ndarray:
     """Bucket of every letter trigram; words are set apart by a blank, and other characters or broken bytes are left out."""
-    words = _LETTERS.findall((text or b"").decode(errors="replace").lower())
-    if any(not w.isalpha() for w in words):  # fractions and other numbers that are no digits
-        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+    lower = (text or b"").decode(errors="replace").lower()
+    if not lower.isascii():
+        for c in set(lower):
+            if not (c.isascii() or c.isalpha()):
+                lower = lower.replace(c, " ")
+    words = lower.encode().translate(_LETTERS).split()
     if not words:
         return np.empty(0, np.int64)
-    x = np.frombuffer(f"  {' '.join(words)} ".encode(), np.uint8).astype(np.uint32)
+    x = np.frombuffer(b"  %b " % b" ".join(words), np.uint8).astype(np.uint32)
     mixed = (x[:-2] * np.uint32(0x9E3779B1) ^ x[1:-1] * np.uint32(0x85EBCA77) ^ x[2:] * np.uint32(0xC2B2AE3D)) * np.uint32(0x27D4EB2F)
     return (mixed >> np.uint32(21)).astype(np.int64)
 
 
-def _features(buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _features(buckets: np.ndarray | slice, counts: np.ndarray) -> np.ndarray:
     """Counts of the trigram buckets at unit length, and a constant."""
     x = np.zeros(BUCKETS + 1)
     x[buckets] = counts / np.linalg.norm(counts)
@@ -157,7 +160,7 @@ def _likeliest(margins: np.ndarray) -> tuple[int, float]:
     if len(margins) == 1:
         return 0, 1.0
     second, best = np.argsort(margins, kind="stable")[-2:]
-    return int(best), 1 / (1 + float(np.exp(-np.clip(margins[best] - margins[second], 0, 60))))
+    return int(best), 1 / (1 + float(np.exp(-min(margins[best] - margins[second], 60))))
 
 
 def _winner(classes: list[str], margins: dict[tuple[str, str], float]) -> tuple[str, float]:
@@ -166,7 +169,7 @@ def _winner(classes: list[str], margins: dict[tuple[str, str], float]) -> tuple[
         return classes[0], 1.0
     own = {c: [margins[c, d] for d in classes if d != c] for c in classes}
     best = max(classes, key=lambda c: (sum(m > 0 for m in own[c]), sum(own[c])))
-    return best, 1 / (1 + float(np.exp(-2 * np.clip(min(own[best]), -30, 30))))
+    return best, 1 / (1 + float(np.exp(-2 * max(-30, min(30, *own[best])))))
 
 
 def identify(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -189,7 +192,7 @@ def identify(docs: DataFrame, classifier: Classifier) -> DataFrame:
                 if not len(grams) or not families:
                     rows.append((UNDETERMINED, 0.0))
                     continue
-                sums = _features(*np.unique(grams, return_counts=True)) @ weights
+                sums = _features(slice(BUCKETS), np.bincount(grams, minlength=BUCKETS)) @ weights
                 family, sure = _likeliest(sums[:len(families)])
                 margins = {}
                 for duel, m in zip(duels, sums[len(families):]):

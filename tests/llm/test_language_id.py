@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from firelens.llm.language_id import identify, train
+from firelens.llm.language_id import _trigrams, identify, train
 
 # Short made-up vocabularies; three languages of two families and one outside them.
 WORDS = {"en": "the house with three windows stands near that river while birds sing through morning",
@@ -55,3 +55,13 @@ def test_bytes_that_are_not_utf8(spark, docs):
     model = train(docs([t for _, t in texts(5, 1)], lang=[x for x, _ in texts(5, 1)]))
     broken = spark.sql("select 1L as doc_id, cast(concat(unhex('ff'), cast(' the house with three windows ' as binary)) as string) as text")
     assert [r.lang_pred for r in identify(broken, model).collect()] == ["en"]
+
+
+def test_only_letters_make_trigrams():
+    """Signs, digits of any script, fractions and broken bytes set words apart as a blank does."""
+    plain = list(_trigrams("straße ñandú дом 家 the".encode()))
+    assert len(plain) == len("  straße ñandú дом 家 the ".encode()) - 2
+    for text in ("Straße—ÑANDÚ «дом» 家\u3000the", "1straße½ñandú٣дом²家_the\n", "\u00a0straße\u2028ñandú\tдом\U0001f525家, the!"):
+        assert list(_trigrams(text.encode())) == plain
+    assert list(_trigrams("straße\0ñandú дом".encode() + b"\xff" + "家 the".encode())) == plain
+    assert not len(_trigrams(None)) and not len(_trigrams("½ ٣ — 🔥".encode()))
