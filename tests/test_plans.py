@@ -157,3 +157,5 @@ def test_history_scans_fires_once_and_shuffles_samples_once(spark, sf001, tmp_pa
     assert not re.search(r"^\(\d+\) \w*Join", plan, re.M)
     shuffles = [b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Exchange")]
     assert sum("precipitation" in b for b in shuffles) == 1
+    # Monthly labels, the fires of each month, and sample rows with these: fires sent to neighbours are added up where they are.
+    assert len(shuffles) == 3
